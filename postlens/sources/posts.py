@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,26 +11,27 @@ from postlens.sources.tables import read_table
 ROW_KEY = "_row"
 
 
-def with_row_key(df: DataFrame) -> DataFrame:
-    """Adds ``_row``, a key unique per input row.
+def with_row_key(df: DataFrame, from_scan: bool = False) -> DataFrame:
+    """Adds ``_row``, a key unique per input row (kept when already present).
 
-    For a file scan it is the file's hash and the row's position in the file,
-    which a re-run task recomputes identically after an executor is lost.
-    Other inputs get Spark's partition-wise increasing id.
+    For a file scan (``from_scan``) it is the file's hash and the row's
+    position in the file, which a re-run task recomputes identically after an
+    executor is lost.  Other inputs get Spark's partition-wise increasing id,
+    which is stable when the input's order is (a sorted, capped selection for
+    instance); checkpoint other inputs first.
     """
     if ROW_KEY in df.columns:
         return df
-    try:
+    if from_scan:
         return df.withColumn(ROW_KEY, F.struct(F.xxhash64("_metadata.file_path").alias("f"),
                                                F.col("_metadata.row_index").alias("i")))
-    except AnalysisException:
-        return df.withColumn(ROW_KEY, F.struct(F.lit(0).cast("long").alias("f"),
-                                               F.monotonically_increasing_id().alias("i")))
+    return df.withColumn(ROW_KEY, F.struct(F.lit(0).cast("long").alias("f"),
+                                           F.monotonically_increasing_id().alias("i")))
 
 
 def read_posts(spark: SparkSession, root: str) -> DataFrame:
     """The wide post table with a row key."""
-    return with_row_key(read_table(spark, root, "posts"))
+    return with_row_key(read_table(spark, root, "posts"), from_scan=True)
 
 
 def read_shard(posts: DataFrame, shard: str) -> DataFrame:
