@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens import schemas
-from postlens.operators.entities import entity_mentions, entity_scores, kept_mentions, with_links
-from postlens.operators.sentiment import document_scores, sentence_scores
+from postlens.operators.entities import entity_lists, entity_rows, sentence_candidates
+from postlens.operators.sentiment import document_scores, sentence_rows, sentence_scores
 
 
 def empty_entities() -> Column:
@@ -18,22 +18,32 @@ def empty_entities() -> Column:
     return F.array().cast(T.ArrayType(schemas.ENTITY))
 
 
-def entity_list(entities: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key: ``entity``, sorted by salience descending, then name."""
-    item = F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.ENTITY.fields])
-    order = F.struct((-F.col("salience")).alias("k"), F.col("name").alias("n"), item.alias("e"))
-    return entities.groupBy(*keys).agg(
-        F.transform(F.sort_array(F.collect_list(order)), lambda x: x["e"]).alias("entity"))
+def entity_field(entities: Column) -> Column:
+    """The annotation's ``entity`` list: the six public fields of each entity."""
+    return F.transform(entities, lambda e: F.struct(
+        *[e[f.name].cast(f.dataType).alias(f.name) for f in schemas.ENTITY.fields]))
 
 
-def entity_table(docs: DataFrame, keys: Sequence[str], gazetteer: DataFrame,
-                 sentences: DataFrame) -> DataFrame:
-    """Flat entities: (keys, name, mentions, first, salience, score, magnitude,
-    wikipedia, mid)."""
-    men = kept_mentions(docs, keys, gazetteer)
-    em = entity_mentions(men, keys)
-    es = entity_scores(men, sentences, keys)
-    return with_links(em.join(es, [*keys, "name"]), gazetteer)
+def unscored_sentences(docs: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """Sentence rows without sentiment (for entity work that needs no scores)."""
+    return sentence_rows(docs, keys, carry).select(
+        *keys, *carry, "sentence", F.lit(0).alias("hits"), F.lit(None).cast("long").alias("m"))
+
+
+def entity_table(docs: DataFrame, keys: Sequence[str], lexicon: DataFrame | None,
+                 negators: DataFrame | None, gazetteer: DataFrame,
+                 carry: Sequence[str] = ()) -> DataFrame:
+    """Flat entities: (keys, carry, name, salience, magnitude, score,
+    wikipedia, mid, mentions, first).  Without a lexicon the sentiment fields
+    are 0.0."""
+    if lexicon is None:
+        sent = unscored_sentences(docs, keys)
+    else:
+        sent = sentence_scores(docs, keys, lexicon, negators)
+    ents = entity_rows(sent, sentence_candidates(docs, keys, gazetteer), keys)
+    if carry:
+        ents = ents.join(docs.select(*keys, *carry), list(keys))
+    return ents
 
 
 def annotate(docs: DataFrame, keys: Sequence[str], lexicon: DataFrame, negators: DataFrame,
@@ -47,9 +57,10 @@ def annotate(docs: DataFrame, keys: Sequence[str], lexicon: DataFrame, negators:
     doc = document_scores(sent, keys, carry)
     if gazetteer is None:
         return doc.withColumn("entity", empty_entities())
-    nested = entity_list(entity_table(docs, keys, gazetteer, sent), keys)
-    return doc.join(nested, list(keys), "left") \
-        .withColumn("entity", F.coalesce("entity", empty_entities()))
+    ents = entity_rows(sent.drop(*carry), sentence_candidates(docs, keys, gazetteer, carry), keys)
+    lists = entity_lists(ents, keys)
+    return doc.join(lists, list(keys), "left").withColumn(
+        "entity", F.coalesce(entity_field(F.col("entities")), empty_entities())).drop("entities")
 
 
 def annotation_columns(df: DataFrame) -> DataFrame:

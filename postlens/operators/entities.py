@@ -4,25 +4,31 @@ A mention is a run of one to three tokens of one sentence that equals a
 gazetteer alias (compared in lower case; accents must match).  Token rows are
 first semi-joined with the broadcast set of alias head words, so n-grams are
 built only where an alias can start, then joined with the broadcast alias
-table.  A mention inside a longer mention, or overlapping a longer one that
-starts earlier, is dropped.  An alias naming several entities resolves to the
-highest prior, then the smallest name.
-
-Candidates are grouped per post key, which also removes the duplicates that
-repeated rows produce; everything after that is partitioned by the post key
-and needs no further exchange.
+table, which also carries each entity's links.  The candidates of a sentence
+are gathered into one row (an aggregation over the sparse candidate rows
+only).
+
+Then, all on compact rows:
+
+* a candidate inside a longer one, or overlapping a longer one that starts
+  earlier in the same sentence, is dropped (array filter within the
+  sentence's row, bounded by the sentence's length);
+* an entity's weight is 2 per mention in sentence 0 (normally the title) and
+  1 elsewhere, and its salience is its share of the post's weight;
+* its score and magnitude follow the post rule over the distinct sentences
+  that mention it (a join with the sentence scores).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.text import tokens
-from postlens.operators.lookups import alias_table, bounded_broadcast, entity_links
-from postlens.operators.sentiment import post_measures, sentence_rows
+from postlens.operators.lookups import alias_table, bounded_broadcast
+from postlens.operators.sentiment import sentence_rows
 
 MAX_ALIAS_TOKENS = 3
 # Mention weight in the first sentence (normally the title) and elsewhere.
@@ -30,12 +36,22 @@ TITLE_WEIGHT = 2
 BODY_WEIGHT = 1
 
 
-def mention_candidates(docs: DataFrame, keys: Sequence[str], gazetteer: DataFrame) -> DataFrame:
-    """All alias matches: (keys, sentence, pos, n, name), duplicates possible."""
+def sentence_candidates(docs: DataFrame, keys: Sequence[str], gazetteer: DataFrame,
+                        carry: Sequence[str] = ()) -> DataFrame:
+    """Per (key, sentence) with an alias match: ``cands``, an array of
+    ``struct(pos, n, name, wikipedia, mid)``.
+
+    ``carry`` columns are read along with the text (and dropped): passing the
+    same ones as the sentiment pass keeps both reading identical input, so
+    Spark computes that input once.
+    """
     at = alias_table(gazetteer)
-    heads = bounded_broadcast(at.select(F.col("head").alias("term")).distinct())
-    aliases = bounded_broadcast(at.select(F.col("alias").alias("gram"), "name"))
-    s = sentence_rows(docs, keys)
+    heads = bounded_broadcast(at.select(F.col("head").alias("term")).distinct(), gazetteer)
+    aliases = bounded_broadcast(at.select(
+        F.col("alias").alias("gram"), "name",
+        F.try_element_at("metadata", F.lit("wikipedia_url")).alias("wikipedia"),
+        F.try_element_at("metadata", F.lit("mid")).alias("mid")), gazetteer)
+    s = sentence_rows(docs, keys, [*carry, "lang"] if "lang" in docs.columns else carry)
     t = s.select(*keys, "sentence", tokens("text").alias("toks"))
     e = t.select(*keys, "sentence", "toks", F.posexplode("toks").alias("pos", "term"))
     h = e.join(heads, "term", "left_semi")
@@ -44,43 +60,58 @@ def mention_candidates(docs: DataFrame, keys: Sequence[str], gazetteer: DataFram
     grams = F.transform(F.sequence(F.lit(1), longest),
                         lambda n: F.struct(n.alias("n"), F.array_join(F.slice("toks", pos + 1, n), " ").alias("gram")))
     g = h.select(*keys, "sentence", "pos", F.explode(grams).alias("c"))
-    return g.select(*keys, "sentence", "pos", "c.n", "c.gram").join(aliases, "gram") \
-        .select(*keys, "sentence", "pos", "n", "name")
-
-
-def kept_mentions(docs: DataFrame, keys: Sequence[str], gazetteer: DataFrame) -> DataFrame:
-    """Mentions left after removing nested and overlapped ones: (keys, sentence, pos, n, name)."""
-    c = mention_candidates(docs, keys, gazetteer)
-    grouped = c.groupBy(*keys).agg(F.collect_set(F.struct("sentence", "pos", "n", "name")).alias("c"))
-
-    def covered(x):
-        return F.exists("c", lambda y: (y.sentence == x.sentence) & (y.n > x.n)
-                        & (y.pos <= x.pos) & (y.pos + y.n > x.pos))
-
-    kept = F.filter("c", lambda x: ~covered(x))
-    return grouped.select(*keys, F.explode(kept).alias("x")) \
-        .select(*keys, "x.sentence", "x.pos", "x.n", "x.name")
-
-
-def entity_mentions(mentions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per (key, name): ``mentions``, ``first`` sentence, ``weight`` and ``salience``."""
-    weight = F.when(F.col("sentence") == 0, F.lit(TITLE_WEIGHT)).otherwise(F.lit(BODY_WEIGHT))
-    per = mentions.groupBy(*keys, "name").agg(
-        F.count(F.lit(1)).cast("int").alias("mentions"),
+    m = g.select(*keys, "sentence", "pos", "c.n", "c.gram").join(aliases, "gram")
+    return m.groupBy(*keys, "sentence").agg(
+        F.collect_list(F.struct("pos", "n", "name", "wikipedia", "mid")).alias("cands"))
+
+
+def _kept(cands: Column) -> Column:
+    """Candidates of one sentence that lie in no longer candidate and overlap
+    no longer candidate starting earlier."""
+    return F.filter(cands, lambda x: ~F.exists(
+        cands, lambda y: (y["n"] > x["n"]) & (y["pos"] <= x["pos"]) & (y["pos"] + y["n"] > x["pos"])))
+
+
+def _weight(sentence: Column) -> Column:
+    return F.when(sentence == 0, F.lit(TITLE_WEIGHT)).otherwise(F.lit(BODY_WEIGHT))
+
+
+def entity_rows(sentences: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per (key, entity): ``name, salience, magnitude, score,
+    wikipedia, mid, mentions, first``.
+
+    ``sentences`` has (keys, sentence, hits, m) and ``candidates`` (keys,
+    sentence, cands).  Mentions are counted per (key, name, sentence) first,
+    so a sentence mentioning an entity twice enters its sentiment once.
+    """
+    c = candidates.select(*keys, "sentence", F.explode(_kept(F.col("cands"))).alias("x"))
+    c = c.select(*keys, "sentence", "x.name", "x.wikipedia", "x.mid")
+    per_sentence = c.groupBy(*keys, "name", "wikipedia", "mid", "sentence").agg(
+        F.count(F.lit(1)).alias("k"))
+    j = per_sentence.join(sentences.select(*keys, "sentence", "hits", "m"), [*keys, "sentence"], "left")
+    m = F.when(F.col("hits") > 0, F.col("m"))
+    per = j.groupBy(*keys, "name", "wikipedia", "mid").agg(
+        F.sum("k").cast("int").alias("mentions"),
         F.min("sentence").cast("int").alias("first"),
-        F.sum(weight).alias("weight"))
+        F.sum(F.col("k") * _weight(F.col("sentence"))).alias("weight"),
+        F.coalesce(F.sum(m) / (F.lit(1e6) * F.count(m)), F.lit(0.0)).alias("score"),
+        F.coalesce(F.sum(F.abs(m)) / F.lit(1e6), F.lit(0.0)).alias("magnitude"))
     total = F.sum("weight").over(Window.partitionBy(*keys))
-    return per.withColumn("salience", F.col("weight") / total)
+    return per.withColumn("salience", F.col("weight") / total).select(
+        *keys, "name", "salience", "magnitude", "score", "wikipedia", "mid", "mentions", "first")
 
 
-def entity_scores(mentions: DataFrame, sentence_scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per (key, name): ``score`` and ``magnitude`` over the distinct sentences
-    mentioning the entity."""
-    ms = mentions.select(*keys, "name", "sentence").distinct()
-    j = ms.join(sentence_scores.select(*keys, "sentence", "m"), [*keys, "sentence"], "left")
-    return j.groupBy(*keys, "name").agg(*post_measures(F.col("m")))
+def entity_lists(entities: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key with entities: ``entities`` sorted by salience descending, then name."""
+    fields = ["name", "salience", "magnitude", "score", "wikipedia", "mid", "mentions", "first"]
+    order = F.struct((-F.col("salience")).alias("k"), F.col("name").alias("n"),
+                     F.struct(*fields).alias("e"))
+    return entities.groupBy(*keys).agg(
+        F.transform(F.sort_array(F.collect_list(order)), lambda x: x["e"]).alias("entities"))
 
 
-def with_links(entities: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Adds ``wikipedia`` and ``mid`` from the gazetteer metadata of each name."""
-    return entities.join(bounded_broadcast(entity_links(gazetteer)), "name", "left")
+def kept_mentions(docs: DataFrame, keys: Sequence[str], gazetteer: DataFrame) -> DataFrame:
+    """Kept mentions as rows: (keys, sentence, pos, n, name)."""
+    c = sentence_candidates(docs, keys, gazetteer)
+    return c.select(*keys, "sentence", F.explode(_kept(F.col("cands"))).alias("x")) \
+        .select(*keys, "sentence", "x.pos", "x.n", "x.name")

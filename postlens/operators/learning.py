@@ -25,8 +25,8 @@ def learn_valences(labelled: DataFrame, lexicon: DataFrame, stopwords: DataFrame
     ``(lang, term, valence, posts, mean_label)`` proposals for ``lang``."""
     docs = labelled.where(F.col("lang") == lang)
     terms = docs.select("id", "label", F.explode(F.array_distinct(tokens("body"))).alias("term"))
-    known = bounded_broadcast(lexicon_terms(lexicon).where(F.col("lang") == lang).select("term"))
-    stops = bounded_broadcast(stopword_terms(stopwords).where(F.col("lang") == lang).select("term"))
+    known = bounded_broadcast(lexicon_terms(lexicon).where(F.col("lang") == lang).select("term"), lexicon)
+    stops = bounded_broadcast(stopword_terms(stopwords).where(F.col("lang") == lang).select("term"), stopwords)
     fresh = terms.join(known, "term", "left_anti").join(stops, "term", "left_anti")
     per = fresh.where(~F.col("term").rlike(r"^\p{N}+$")).groupBy("term").agg(
         F.count(F.lit(1)).alias("posts"), F.sum("label").alias("total"), F.avg("label").alias("mean_label"))

@@ -19,11 +19,28 @@ def max_broadcast_rows(df: DataFrame) -> int:
     return int(conf) if conf else DEFAULT_MAX_BROADCAST_ROWS
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows."""
+_COUNTS: dict = {}
+
+
+def _bounded_rows(df: DataFrame, limit: int) -> int:
+    """Row count of ``df``, capped at ``limit + 1`` and remembered per plan."""
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), limit)
+    if key not in _COUNTS:
+        _COUNTS[key] = df.limit(limit + 1).count()
+    return _COUNTS[key]
+
+
+def bounded_broadcast(df: DataFrame, bound: DataFrame | None = None,
+                      max_rows: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    ``bound`` is a table with at least as many rows as ``df`` (the stored
+    table a lookup is derived from); counting it is a metadata-only scan,
+    cheaper than evaluating the lookup itself.  Counts are remembered per
+    plan for the life of the application.
+    """
     limit = max_broadcast_rows(df) if max_rows is None else max_rows
-    # Counting one row past the bound is enough to decide.
-    n = df.limit(limit + 1).count()
+    n = _bounded_rows(bound if bound is not None else df, limit)
     return F.broadcast(df) if n <= limit else df
 
 

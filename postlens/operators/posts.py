@@ -88,3 +88,18 @@ def newest_first(df: DataFrame, n: int) -> DataFrame:
     """The ``n`` newest rows by ``created_utc``, then id ascending."""
     tie = [F.col(c).asc_nulls_first() for c in df.columns if c not in ("id", "created_utc")]
     return first_rows(df, n, [F.col("created_utc").desc(), F.col("id").asc(), *tie])
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` when it has fewer partitions than the
+    cluster has cores.
+
+    A large table scans into many more partitions than cores and is left
+    alone (no shuffle).  A small one, such as a single row group, would
+    otherwise be analysed by one task; spreading it by its row key also lets
+    the later per-key aggregations reuse that partitioning.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)

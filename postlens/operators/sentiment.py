@@ -65,22 +65,26 @@ def _finish(agg: DataFrame, cols: Sequence[str]) -> DataFrame:
                       F.when(hits > 0, sentence_m(F.col("v"))).alias("m"))
 
 
+def _lookup_with_negators(lexicon: DataFrame, negators: DataFrame) -> DataFrame:
+    """Lexicon rows carrying the negation words of their language, broadcast."""
+    return bounded_broadcast(lexicon_terms(lexicon).join(negator_sets(negators), "lang", "left"), lexicon)
+
+
 def sentence_scores(docs: DataFrame, keys: Sequence[str], lexicon: DataFrame,
                     negators: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Every sentence of every doc in the doc's own language.
 
     ``docs`` has ``keys``, ``lang`` and ``body``.  Returns
     ``(keys, carry, sentence, hits, v, m)``; ``m`` is null when ``hits`` is 0.
-    ``carry`` columns (constant per key) ride along through the aggregation.
+    ``carry`` columns are constant per key and ride along as grouping keys,
+    which keeps the aggregation a hash aggregation with fixed-width buffers.
     """
-    lex = bounded_broadcast(lexicon_terms(lexicon))
-    negs = bounded_broadcast(negator_sets(negators))
-    d = docs.select(*keys, *carry, "lang", "body").join(negs, "lang", "left")
-    j = _token_rows(d, keys, [*carry, "lang", "negs"]).join(lex, ["lang", "term"], "left")
+    lex = _lookup_with_negators(lexicon, negators)
+    d = docs.select(*keys, *carry, "lang", "body")
+    j = _token_rows(d, keys, [*carry, "lang"]).join(lex, ["lang", "term"], "left")
     rows = j.select(*keys, *carry, "sentence", _signed(F.col("valence"), F.col("negs")).alias("signed"))
-    agg = rows.groupBy(*keys, "sentence").agg(
-        F.coalesce(F.sum("signed"), F.lit(0)).alias("v"), F.count("signed").alias("hits"),
-        *[F.first(c).alias(c) for c in carry])
+    agg = rows.groupBy(*keys, *carry, "sentence").agg(
+        F.coalesce(F.sum("signed"), F.lit(0)).alias("v"), F.count("signed").alias("hits"))
     return _finish(agg, [*keys, *carry])
 
 
@@ -94,8 +98,7 @@ def sentence_scores_by_language(docs: DataFrame, keys: Sequence[str], lexicon: D
     compact rows.  Returns ``(keys, lang, sentence, hits, v, m)`` for
     sentences with at least one hit in ``lang``.
     """
-    lex = lexicon_terms(lexicon).join(negator_sets(negators), "lang", "left")
-    lex = bounded_broadcast(lex)
+    lex = _lookup_with_negators(lexicon, negators)
     j = _token_rows(docs.select(*keys, "body"), keys).join(lex, "term")
     rows = j.select(*keys, "lang", "sentence", _signed(F.col("valence"), F.col("negs")).alias("signed"))
     agg = rows.groupBy(*keys, "lang", "sentence").agg(
@@ -114,8 +117,7 @@ def post_measures(m: Column) -> list[Column]:
 def document_scores(sentences: DataFrame, keys: Sequence[str],
                     carry: Sequence[str] = ()) -> DataFrame:
     """Per key: ``score`` and ``magnitude`` from its sentence scores."""
-    return sentences.groupBy(*keys).agg(*post_measures(F.col("m")),
-                                        *[F.first(c).alias(c) for c in carry])
+    return sentences.groupBy(*keys, *carry).agg(*post_measures(F.col("m")))
 
 
 def score_docs(docs: DataFrame, keys: Sequence[str], lexicon: DataFrame,

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens import schemas
-from postlens.operators import entities as E
+from postlens.operators.entities import kept_mentions
 from postlens.operators.annotate import empty_entities, entity_table
 from postlens.operators.language import detect_language, with_support
 from postlens.operators.names import unlinked_name_occurrences
@@ -80,26 +79,23 @@ def fill_failure_sentinel(spark: SparkSession, root: str, shard: str = DEFAULT_S
                     empty_entities().alias("entity"))
 
 
-def _entities(t: Tables, lang: str = "en") -> DataFrame:
+def _entities(t: Tables, lang: str = "en", scored: bool = True) -> DataFrame:
+    """Flat entities of current versions: (id, name, salience, magnitude,
+    score, wikipedia, mid, mentions, first)."""
     docs = _current_docs(t, lang)
-    sent = sentence_scores(docs, ["id"], t.lexicon, t.negators)
-    return entity_table(docs, ["id"], t.gazetteer, sent)
+    if scored:
+        return entity_table(docs, ["id"], t.lexicon, t.negators, t.gazetteer)
+    return entity_table(docs, ["id"], None, None, t.gazetteer)
 
 
 def extract_entities(spark: SparkSession, root: str) -> DataFrame:
     """Gazetteer entities of the current version of every post."""
-    t = Tables(spark, root)
-    docs = _current_docs(t, "en")
-    em = E.entity_mentions(E.kept_mentions(docs, ["id"], t.gazetteer), ["id"])
-    return em.select("id", "name", "mentions", "first")
+    return _entities(Tables(spark, root), scored=False).select("id", "name", "mentions", "first")
 
 
 def entity_salience(spark: SparkSession, root: str) -> DataFrame:
     """Share of each post's mention weight that each of its entities holds."""
-    t = Tables(spark, root)
-    docs = _current_docs(t, "en")
-    em = E.entity_mentions(E.kept_mentions(docs, ["id"], t.gazetteer), ["id"])
-    return em.select("id", "name", "salience")
+    return _entities(Tables(spark, root), scored=False).select("id", "name", "salience")
 
 
 def entity_sentiment(spark: SparkSession, root: str, lang: str = "en") -> DataFrame:
@@ -109,17 +105,14 @@ def entity_sentiment(spark: SparkSession, root: str, lang: str = "en") -> DataFr
 
 def link_entities(spark: SparkSession, root: str) -> DataFrame:
     """Knowledge-base links of every found entity."""
-    t = Tables(spark, root)
-    docs = _current_docs(t, "en")
-    em = E.entity_mentions(E.kept_mentions(docs, ["id"], t.gazetteer), ["id"])
-    return E.with_links(em.select("id", "name"), t.gazetteer).select("id", "name", "wikipedia", "mid")
+    return _entities(Tables(spark, root), scored=False).select("id", "name", "wikipedia", "mid")
 
 
 def find_unlinked_names(spark: SparkSession, root: str) -> DataFrame:
     """Capitalised names in posts that the gazetteer does not know."""
     t = Tables(spark, root)
     docs = _current_docs(t, "en")
-    men = E.kept_mentions(docs, ["id"], t.gazetteer)
+    men = kept_mentions(docs, ["id"], t.gazetteer)
     occ = unlinked_name_occurrences(docs, men)
     return occ.groupBy("name").agg(F.count_distinct("id").alias("posts"),
                                    F.count(F.lit(1)).alias("occurrences"))
@@ -127,4 +120,4 @@ def find_unlinked_names(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = ["document_sentiment", "sentence_sentiment", "resolve_language", "filter_supported_language",
            "split_rejects", "fill_failure_sentinel", "extract_entities", "entity_salience",
-           "entity_sentiment", "link_entities", "find_unlinked_names", "schemas"]
+           "entity_sentiment", "link_entities", "find_unlinked_names"]

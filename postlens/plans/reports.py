@@ -19,7 +19,6 @@ from postlens.operators.language import detect_language, with_support
 from postlens.operators.lookups import bounded_broadcast, lexicon_terms, stopword_terms
 from postlens.operators.posts import current_posts, with_body
 from postlens.operators.scored import score_latest_versions
-from postlens.operators.sentiment import sentence_scores
 from postlens.plans.common import Tables
 from postlens.sources.posts import ROW_KEY
 
@@ -37,11 +36,9 @@ def post_entities(t: Tables, lang: str = "en") -> DataFrame:
     """Entities of current versions with ``month`` of the post:
     (id, month, name, mentions, first, salience, score, magnitude, wikipedia, mid)."""
     cur = current_posts(t.posts.drop(ROW_KEY))
-    docs = cur.where(~F.col("empty")).select("id", F.lit(lang).alias("lang"), "body")
-    sent = sentence_scores(docs, ["id"], t.lexicon, t.negators)
-    ents = entity_table(docs, ["id"], t.gazetteer, sent)
-    months = cur.select("id", month_of("created_utc").alias("month"))
-    return ents.join(months, "id")
+    docs = cur.where(~F.col("empty")).select("id", F.lit(lang).alias("lang"), "body",
+                                             month_of("created_utc").alias("month"))
+    return entity_table(docs, ["id"], t.lexicon, t.negators, t.gazetteer, carry=["month"])
 
 
 def _share(cond) -> F.Column:
@@ -247,8 +244,8 @@ def lexicon_coverage(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     per_row = b.select(ROW_KEY, F.explode(tokens("body")).alias("term")) \
         .groupBy(ROW_KEY, "term").agg(F.count(F.lit(1)).alias("c"))
     per_lang = per_row.join(langs, ROW_KEY).groupBy("lang", "term").agg(F.sum("c").alias("occurrences"))
-    lex = bounded_broadcast(lexicon_terms(t.lexicon).select("lang", "term", F.lit(True).alias("in_lex")))
-    sw = bounded_broadcast(stopword_terms(t.stopwords).withColumn("in_sw", F.lit(True)))
+    lex = bounded_broadcast(lexicon_terms(t.lexicon).select("lang", "term", F.lit(True).alias("in_lex")), t.lexicon)
+    sw = bounded_broadcast(stopword_terms(t.stopwords).withColumn("in_sw", F.lit(True)), t.stopwords)
     j = per_lang.join(lex, ["lang", "term"], "left").join(sw, ["lang", "term"], "left")
     covered = F.coalesce("in_lex", F.lit(False))
     share = F.sum(F.when(covered, F.col("occurrences")).otherwise(F.lit(0))).over(Window.partitionBy("lang")) \

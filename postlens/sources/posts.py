@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators.posts import project_posts
+from postlens.operators.posts import project_posts, spread
 from postlens.sources.tables import read_table
 
 ROW_KEY = "_row"
@@ -30,8 +30,9 @@ def with_row_key(df: DataFrame, from_scan: bool = False) -> DataFrame:
 
 
 def read_posts(spark: SparkSession, root: str) -> DataFrame:
-    """The wide post table with a row key."""
-    return with_row_key(read_table(spark, root, "posts"), from_scan=True)
+    """The wide post table with a row key, spread over the cores when the
+    stored table is too small to split on its own."""
+    return spread(with_row_key(read_table(spark, root, "posts"), from_scan=True), ROW_KEY)
 
 
 def read_shard(posts: DataFrame, shard: str) -> DataFrame:
