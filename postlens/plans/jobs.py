@@ -56,10 +56,11 @@ def _rejects(df: DataFrame) -> DataFrame:
                      F.lit(None).cast("binary").alias("payload"))
 
 
-def _annotated_rows(rows: DataFrame, lexicon: DataFrame, negators: DataFrame,
-                    gazetteer: DataFrame | None, lang: str) -> tuple[DataFrame, DataFrame]:
-    """Annotations (one per accepted row) and rejects of rows with a row key."""
-    b = with_body(rows.select(ROW_KEY, "id", "title", "selftext"))
+def annotated_rows(rows: DataFrame, lexicon: DataFrame, negators: DataFrame,
+                   gazetteer: DataFrame | None, lang: str,
+                   keys: tuple[str, ...] = (ROW_KEY,)) -> tuple[DataFrame, DataFrame]:
+    """Annotations (one per accepted row) and rejects of rows with unique ``keys``."""
+    b = with_body(rows.select(*keys, "id", "title", "selftext"))
     empty = _rejects(b.where(F.col("empty")).withColumn("error", F.lit(schemas.EMPTY_BODY)))
     ok = b.where(~F.col("empty")).withColumn("lang", F.lit(lang))
     if not language_supported(lexicon, lang):
@@ -68,7 +69,7 @@ def _annotated_rows(rows: DataFrame, lexicon: DataFrame, negators: DataFrame,
                                                      F.lit(0.0).alias("magnitude"),
                                                      empty_entities().alias("entity"))), \
             empty.unionByName(unsupported)
-    ann = annotate(ok, [ROW_KEY], lexicon, negators, gazetteer, carry=["id"])
+    ann = annotate(ok, list(keys), lexicon, negators, gazetteer, carry=["id"])
     return annotation_columns(ann), empty
 
 
@@ -82,7 +83,7 @@ def annotate_posts(spark: SparkSession, posts: DataFrame, lexicon: DataFrame, ne
     the table is created when missing.
     """
     run = run or new_run("annotate")
-    ann, rej = _annotated_rows(with_row_key(posts), lexicon, negators, gazetteer, lang)
+    ann, rej = annotated_rows(with_row_key(posts), lexicon, negators, gazetteer, lang)
     n_out = _write_counted(ann, f"out-{run}", lambda d: K.append_run(d, output, run, schemas.ANNOTATION))
     n_rej = _write_counted(rej, f"rej-{run}", lambda d: K.append_run(d, rejects, run, schemas.REJECTS))
     out = K.read_output(spark, output, schemas.ANNOTATION).where(F.col("run") == run)
