@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators.entities import kept_mentions
+from postlens.operators.report import entity_report as report_of
+from postlens.plans.jobs import annotated_rows
 from postlens.operators.annotate import empty_entities, entity_table
 from postlens.operators.language import detect_language, with_support
 from postlens.operators.names import unlinked_name_occurrences
@@ -121,3 +123,11 @@ def find_unlinked_names(spark: SparkSession, root: str) -> DataFrame:
 __all__ = ["document_sentiment", "sentence_sentiment", "resolve_language", "filter_supported_language",
            "split_rejects", "fill_failure_sentinel", "extract_entities", "entity_salience",
            "entity_sentiment", "link_entities", "find_unlinked_names"]
+
+
+def entity_report(spark: SparkSession, root: str) -> DataFrame:
+    """The annotation of every post row reshaped into name-keyed maps and a
+    JSON report."""
+    t = Tables(spark, root)
+    ann, _ = annotated_rows(t.posts, t.lexicon, t.negators, t.gazetteer, "en")
+    return report_of(ann)

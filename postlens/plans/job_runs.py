@@ -13,19 +13,22 @@ from postlens import schemas
 from postlens.operators.annotate import annotation_columns
 from postlens.operators.messages import encode_messages
 from postlens.operators.models import annotate_with_model as run_model
-from postlens.operators.polarity import PolarityModel, lexicon_model_factory, train_thresholds
-from postlens.operators.posts import current_posts, latest_post_version, with_body
+from postlens.operators.polarity import lexicon_model_factory, train_thresholds
+from postlens.operators.posts import current_posts, latest_post_version, skip_processed
 from postlens.operators.ratings import consensus
 from postlens.operators.scored import score_latest_versions
 from postlens.operators.learning import learn_valences
 from postlens.operators.language import detect_language
 from postlens.plans import jobs as J
 from postlens.plans.common import Tables
-from postlens.plans.ratings import polarity
 from postlens.session import fresh_dir
+from postlens.plans.upsert import upsert_months
 from postlens.sinks import tables as K
+from postlens.sinks.topic import publish
 from postlens.sources.messages import read_messages
-from postlens.sources.posts import ROW_KEY, read_shard
+from postlens.streaming.common import run_to_completion
+from postlens.streaming.jobs import start_annotation_stream
+from postlens.sources.posts import ROW_KEY, read_shard, read_shard_wildcard
 
 DEFAULT_SHARD = J.DEFAULT_SHARD
 DEFAULT_PREFIX = J.DEFAULT_PREFIX
@@ -106,7 +109,6 @@ def publish_messages(spark: SparkSession, root: str, shard: str = DEFAULT_SHARD)
     t = Tables(spark, root)
     topic = fresh_dir(spark, "topic")
     rows = read_shard(t.posts, shard).select("id", "title", "selftext")
-    from postlens.sinks.topic import publish
     publish(encode_messages(rows), topic, J.new_run("publish"))
     return read_messages(spark, topic).select(F.col("value").cast("string").alias("value"))
 
@@ -176,13 +178,37 @@ def learn_lexicon_valences(spark: SparkSession, root: str, lang: str = "en",
 
 def upsert_post_sentiment(spark: SparkSession, root: str, lang: str = "en") -> DataFrame:
     """Current sentiment per post id, kept by upserting month after month."""
-    from postlens.plans.upsert import upsert_months
     t = Tables(spark, root)
     return upsert_months(spark, t.posts, t.lexicon, t.negators, fresh_dir(spark, "post-sentiment"), lang)
 
 
-__all__ = ["annotate_posts", "write_append_checked", "backfill_sentiment", "rebuild_shard_sentiment",
-           "backfill_until_done", "replay_backlog", "replay_newest_backlog", "publish_messages",
-           "retry_rejected_posts", "annotate_with_model", "train_polarity_classifier",
-           "score_with_trained_model", "learn_lexicon_valences", "upsert_post_sentiment",
-           "with_body", "PolarityModel", "polarity"]
+
+
+def drain_backlog(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX,
+                  n: int = J.REPLAY_CAP, max_rounds: int | None = None) -> DataFrame:
+    """Replay, stream-annotate and repeat until a replay publishes nothing.
+
+    Each round publishes the unscored posts of the prefix months that are
+    neither in the output nor in the recorded rejects yet, then drains the
+    topic through the annotation stream (its checkpoint persists across
+    rounds, so every message is processed once).
+    """
+    t = Tables(spark, root)
+    work = fresh_dir(spark, "drain")
+    topic, output, rejects = f"{work}/topic", f"{work}/output", f"{work}/rejects"
+    rounds = 0
+    limit = max_rounds
+    if limit is None:
+        backlog = skip_processed(read_shard_wildcard(t.posts, prefix), t.scored_ids).count()
+        limit = backlog // max(n, 1) + 2
+    while rounds < limit:
+        done = (t.scored_ids, K.read_output(spark, output, schemas.ANNOTATION),
+                K.read_output(spark, rejects, schemas.REJECTS))
+        taken = J.select_backlog(t.posts, prefix, n, *done, whole_ids=True)
+        published = publish(encode_messages(taken), topic, J.new_run("replay"))
+        rounds += 1
+        if published == 0:
+            break
+        run_to_completion(start_annotation_stream(spark, topic, output, rejects, f"{work}/checkpoint",
+                                                  t.lexicon, t.negators, t.gazetteer, stream="drain"))
+    return _out(K.read_output(spark, output, schemas.ANNOTATION))

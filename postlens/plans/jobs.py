@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from postlens import schemas
 from postlens.operators.annotate import annotate, annotation_columns, empty_entities
-from postlens.operators.messages import encode_messages
+from postlens.operators.messages import decode_messages, encode_messages
 from postlens.operators.posts import done_ids, limit_batch, newest_first, skip_processed
 from postlens.operators.posts import with_body
 from postlens.operators.scored import language_supported, score_latest_versions, score_rows
@@ -170,12 +170,39 @@ def rebuild_shard_sentiment(spark: SparkSession, posts: DataFrame, lexicon: Data
     return JobResult(run, out, rj, {"scored": n_out, "rejected": n_rej})
 
 
-def select_backlog(posts: DataFrame, prefix: str, n: int, *done: DataFrame, newest: bool = False) -> DataFrame:
-    """The rows to replay: prefix shards, ids in none of ``done``, capped at ``n``."""
+def select_backlog(posts: DataFrame, prefix: str, n: int, *done: DataFrame, newest: bool = False,
+                   whole_ids: bool = False) -> DataFrame:
+    """The rows to replay: prefix shards, ids in none of ``done``, capped at ``n``.
+
+    With ``whole_ids`` the cap never splits the rows of one id between two
+    replays: an id cut by the cap waits for the next replay (or, when it is
+    the only id, is taken whole), so excluding replayed ids later loses no row.
+    """
     rows = skip_processed(read_shard_wildcard(posts, prefix), *done)
     if newest:
         return newest_first(rows.select("id", "created_utc", "title", "selftext"), n)
-    return limit_batch(rows.select("id", "title", "selftext"), n)
+    taken = limit_batch(rows.select("id", "title", "selftext"), n + 1 if whole_ids else n)
+    if not whole_ids:
+        return taken
+    edge = taken.orderBy(F.col("id").desc()).limit(1).collect()
+    total = taken.count()
+    if total <= n or not edge:
+        return taken
+    last = edge[0]["id"]
+    kept = limit_batch(rows.select("id", "title", "selftext"), n).where(F.col("id") != last)
+    if kept.limit(1).count() == 0:
+        return rows.select("id", "title", "selftext").where(F.col("id") == last)
+    return kept
+
+
+def decode_and_record(messages: DataFrame, rejects: str, run: str | None = None) -> JobResult:
+    """Decode stored messages, record the rejected ones (with raw bytes) as a
+    new run of ``rejects`` and count both outcomes while writing."""
+    run = run or new_run("decode")
+    decoded = decode_messages(messages).select("msg_id", "id", "title", "selftext", "error", "payload")
+    bad = decoded.where(F.col("error").isNotNull()).select("id", "error", "payload")
+    n_bad = _write_counted(bad, f"rej-{run}", lambda d: K.append_run(d, rejects, run, schemas.REJECTS))
+    return JobResult(run, decoded, None, {"rejected": n_bad})
 
 
 def replay_backlog(spark: SparkSession, posts: DataFrame, scored_ids: DataFrame, topic: str,

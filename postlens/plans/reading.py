@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from postlens.functions.time import month_of, month_start_seconds
 from postlens.operators import posts as P
+from postlens.operators.messages import encode_value
 from postlens.plans.common import Tables
+from postlens.plans.jobs import decode_and_record
+from postlens.session import fresh_dir
 from postlens.sources import posts as S
+from postlens.sources.messages import read_messages
+from postlens.sources.tables import table_path
 
 DEFAULT_SHARD = "2017_04"
 DEFAULT_PREFIX = "2017"
@@ -160,3 +165,16 @@ def gazetteer_ambiguity(spark: SparkSession, root: str) -> DataFrame:
         F.collect_list(F.struct("name", "prior")).alias("all"))
     tied = F.size(F.filter("all", lambda x: x["prior"] == F.col("top"))) > 1
     return agg.where(F.col("candidates") >= 2).select("alias", "candidates", "chosen", tied.alias("tied"))
+
+
+def decode_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored message decoded into a post or rejected with a reason;
+    the rejected ones are also recorded in a new rejects table."""
+    msgs = read_messages(spark, table_path(root, "post_messages"))
+    result = decode_and_record(msgs, fresh_dir(spark, "message-rejects"))
+    return result.output
+
+
+def encode_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The JSON message payload of every post row."""
+    return Tables(spark, root).posts.select("id", encode_value().alias("value"))
