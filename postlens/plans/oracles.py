@@ -1,17 +1,321 @@
-"""Reference SQL stating what some queries return.
+"""Reference SQL stating what queries return, for DuckDB over the stored
+tables registered as views under their own names.
 
-Each ``sql/<query>.sql`` file is a DuckDB query over the stored tables
-registered as views under their own names; the tests compare the Spark
-query with it.
+The tests run each statement next to its Spark query and compare the rows.
+Statements are assembled from the shared pieces below (body, current
+versions, tokens, language vote, scoring), so each rule is written once.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
+# Title and selftext joined by a blank line, null only when both are null.
+BODY = ("CASE WHEN title IS NULL AND selftext IS NULL THEN NULL "
+        "ELSE concat_ws(E'\\n\\n', title, selftext) END")
+HAS_WORD = "coalesce(regexp_matches({0}, '[\\p{{L}}\\p{{N}}]'), false)"
 
-SQL_DIR = Path(__file__).with_name("sql")
+READ_SHARD = "SELECT id, title, selftext FROM posts WHERE shard = '2017_04'"
+
+READ_SHARD_WILDCARD = "SELECT shard, id, title, selftext FROM posts WHERE starts_with(shard, '2017')"
+
+PROJECT_POSTS = "SELECT id, title, selftext FROM posts"
+
+COMPOSE_BODY = f"""
+SELECT id, body, NOT {HAS_WORD.format('body')} AS empty
+FROM (SELECT id, {BODY} AS body FROM posts)
+"""
+
+SKIP_PROCESSED = """
+SELECT id, shard, title, selftext FROM posts p
+WHERE NOT EXISTS (SELECT 1 FROM scored_ids s WHERE s.id = p.id)
+"""
+
+LIMIT_BATCH = """
+SELECT id, title, selftext FROM posts p
+WHERE shard = '2017_04' AND NOT EXISTS (SELECT 1 FROM scored_ids s WHERE s.id = p.id)
+ORDER BY id, title NULLS FIRST, selftext NULLS FIRST
+LIMIT 100000
+"""
+
+NEWEST_FIRST = """
+SELECT id, created_utc, title, selftext FROM posts p
+WHERE starts_with(shard, '2017') AND NOT EXISTS (SELECT 1 FROM scored_ids s WHERE s.id = p.id)
+ORDER BY created_utc DESC, id, title NULLS FIRST, selftext NULLS FIRST
+LIMIT 1000
+"""
+
+LATEST_POST_VERSION = """
+SELECT id, shard, created_utc, retrieved_on, community, author, title, selftext, url,
+       num_comments, ups, over_18, versions
+FROM (
+  SELECT *, count(*) OVER (PARTITION BY id) AS versions,
+         row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC, num_comments DESC,
+                            ups DESC, selftext ASC NULLS LAST) AS rn
+  FROM posts WHERE id IS NOT NULL)
+WHERE rn = 1
+"""
+
+DUPLICATE_POSTS_REPORT = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC, num_comments DESC,
+                               ups DESC, selftext ASC NULLS LAST) AS rn
+  FROM posts WHERE id IS NOT NULL
+)
+SELECT id, count(*) AS rows,
+       count(DISTINCT (shard, created_utc, retrieved_on, community, author, title, selftext,
+                       url, num_comments, ups, over_18)) AS distinct_rows,
+       count(DISTINCT shard) AS shards,
+       count(DISTINCT coalesce(selftext, chr(1) || 'null')) > 1 AS body_changed,
+       coalesce(bool_or(rn = 1 AND selftext IN ('[deleted]', '[removed]')), false)
+         AND bool_or(coalesce(selftext NOT IN ('[deleted]', '[removed]'), true)) AS deleted_later
+FROM ranked GROUP BY id HAVING count(*) >= 2
+"""
+
+LATE_LOADED_POSTS = """
+SELECT shard, created_month, count(*) AS rows, CAST(greatest(max(delay), 0) AS BIGINT) AS max_delay_days
+FROM (
+  SELECT shard, strftime(make_timestamp(created_utc * 1000000), '%Y_%m') AS created_month,
+         floor((epoch(make_date(CAST(substr(shard, 1, 4) AS INT), CAST(substr(shard, 6, 2) AS INT), 1))
+                - created_utc) / 86400) AS delay
+  FROM posts)
+WHERE shard <> created_month
+GROUP BY shard, created_month
+"""
+
+BACKLOG_BY_SHARD = """
+WITH ids AS (SELECT DISTINCT shard, id FROM posts WHERE id IS NOT NULL),
+     s AS (SELECT DISTINCT id FROM scored_ids WHERE id IS NOT NULL),
+     r AS (SELECT DISTINCT id FROM prior_rejects WHERE id IS NOT NULL),
+     flags AS (
+       SELECT ids.shard, s.id IS NOT NULL AS scored, s.id IS NULL AND r.id IS NOT NULL AS rejected
+       FROM ids LEFT JOIN s ON s.id = ids.id LEFT JOIN r ON r.id = ids.id)
+SELECT shard, count(*) AS posts, count(*) FILTER (WHERE scored) AS scored,
+       count(*) FILTER (WHERE rejected) AS rejected,
+       count(*) - count(*) FILTER (WHERE scored) - count(*) FILTER (WHERE rejected) AS waiting
+FROM flags GROUP BY shard
+"""
+
+AUDIT_SCORED_IDS = """
+WITH overall AS (SELECT id, count(*) AS n FROM scored_ids WHERE id IS NOT NULL GROUP BY id),
+     per AS (SELECT shard, count(*) AS rows, count(*) FILTER (WHERE id IS NULL) AS null_ids
+             FROM scored_ids GROUP BY shard),
+     ids AS (SELECT DISTINCT shard, id FROM scored_ids WHERE id IS NOT NULL),
+     flags AS (
+       SELECT i.shard,
+              o.n > 1 AS repeated,
+              NOT EXISTS (SELECT 1 FROM posts p WHERE p.id = i.id) AS orphan,
+              EXISTS (SELECT 1 FROM posts p WHERE p.id = i.id)
+                AND NOT EXISTS (SELECT 1 FROM posts p WHERE p.id = i.id AND p.shard = i.shard) AS other
+       FROM ids i JOIN overall o ON o.id = i.id)
+SELECT per.shard, per.rows, per.null_ids,
+       coalesce(sum(CASE WHEN repeated THEN 1 ELSE 0 END), 0)::BIGINT AS repeated,
+       coalesce(sum(CASE WHEN orphan THEN 1 ELSE 0 END), 0)::BIGINT AS orphans,
+       coalesce(sum(CASE WHEN other THEN 1 ELSE 0 END), 0)::BIGINT AS other_month
+FROM per LEFT JOIN flags f ON f.shard = per.shard
+GROUP BY per.shard, per.rows, per.null_ids
+"""
+
+REJECT_SUMMARY = """
+WITH runs AS (SELECT id, count(DISTINCT run) AS runs FROM prior_rejects GROUP BY id)
+SELECT run, error, count(*) AS rejects, count(DISTINCT r.id) AS ids,
+       count(DISTINCT CASE WHEN runs > 1 THEN r.id END) AS repeat_ids,
+       min(rejected_at) AS first_at, max(rejected_at) AS last_at
+FROM prior_rejects r LEFT JOIN runs USING (id)
+GROUP BY run, error
+"""
+
+GAZETTEER_AMBIGUITY = """
+WITH pairs AS (SELECT alias, name, max(prior) AS prior FROM gazetteer
+               WHERE alias IS NOT NULL AND name IS NOT NULL GROUP BY alias, name),
+     ranked AS (SELECT *, row_number() OVER (PARTITION BY alias ORDER BY prior DESC, name) AS rn,
+                       max(prior) OVER (PARTITION BY alias) AS top FROM pairs)
+SELECT alias, count(*) AS candidates, max(CASE WHEN rn = 1 THEN name END) AS chosen,
+       count(*) FILTER (WHERE prior = top) > 1 AS tied
+FROM ranked GROUP BY alias HAVING count(*) >= 2
+"""
+
+# One rating per (id, rater): latest rated_at, then the smallest polarity.
+CURRENT_RATINGS = """
+current_ratings AS (
+  SELECT id, rater, polarity FROM (
+    SELECT id, rater, polarity,
+           row_number() OVER (PARTITION BY id, rater ORDER BY rated_at DESC, polarity) AS rn
+    FROM post_ratings WHERE id IS NOT NULL AND rater IS NOT NULL AND polarity IS NOT NULL)
+  WHERE rn = 1)
+"""
+
+RATING_CONSENSUS = f"""
+WITH {CURRENT_RATINGS},
+votes AS (SELECT id, polarity, count(*) AS n FROM current_ratings GROUP BY id, polarity),
+ranked AS (SELECT *, max(n) OVER (PARTITION BY id) AS top, sum(n) OVER (PARTITION BY id) AS raters
+           FROM votes)
+SELECT id, CAST(max(raters) AS BIGINT) AS raters,
+       CASE WHEN count(*) FILTER (WHERE n = top) = 1 THEN CAST(max(CASE WHEN n = top THEN polarity END) AS INT) END AS label,
+       CASE WHEN count(*) FILTER (WHERE n = top) = 1 THEN max(top) / max(raters) END AS agreement
+FROM ranked GROUP BY id
+"""
+
+RATER_ACCURACY = f"""
+WITH {CURRENT_RATINGS},
+others AS (
+  SELECT a.id, a.rater, a.polarity AS own, b.polarity AS p, count(*) AS n
+  FROM current_ratings a JOIN current_ratings b ON a.id = b.id AND a.rater <> b.rater
+  GROUP BY a.id, a.rater, a.polarity, b.polarity),
+best AS (
+  SELECT id, rater, own, p, n, max(n) OVER (PARTITION BY id, rater) AS top FROM others),
+refs AS (
+  SELECT id, rater, own,
+         CASE WHEN count(*) FILTER (WHERE n = top) = 1 THEN max(CASE WHEN n = top THEN p END) END AS ref
+  FROM best GROUP BY id, rater, own),
+rated AS (
+  SELECT c.rater, c.polarity, r.ref FROM current_ratings c
+  LEFT JOIN refs r ON r.id = c.id AND r.rater = c.rater)
+SELECT rater, count(*) AS ratings, count(ref) AS compared,
+       CASE WHEN count(ref) > 0 THEN count(*) FILTER (WHERE ref = polarity) / count(ref) END AS agreement
+FROM rated GROUP BY rater
+"""
+
+# Every posts row with a row number, its body and whether the body has a word.
+ROWS = f"""
+rows AS (
+  SELECT row_number() OVER () AS rid, *, {BODY} AS body FROM posts),
+ok_rows AS (SELECT * FROM rows WHERE {HAS_WORD.format('body')})
+"""
+
+# Stop-word vote over the raw body tokens of ``ok_rows``; rid -> lang (or null).
+VOTES = """
+vote_tokens AS (
+  SELECT rid, lower(unnest(regexp_extract_all(body, '[\\p{L}\\p{N}]+'))) AS term FROM ok_rows),
+vote_counts AS (
+  SELECT v.rid, s.lang, count(*) AS n
+  FROM vote_tokens v JOIN (SELECT DISTINCT lang, term FROM stopwords) s ON s.term = v.term
+  GROUP BY v.rid, s.lang),
+votes AS (
+  SELECT rid, arg_min(lang, (-n, lang)) AS lang FROM vote_counts GROUP BY rid)
+"""
+
+SUPPORTED = "(SELECT DISTINCT lang FROM lexicon)"
+
+
+def _languages(fallback: str) -> str:
+    return f"""
+WITH {ROWS}, {VOTES},
+langs AS (
+  SELECT r.rid, r.id, r.shard, coalesce(v.lang, '{fallback}') AS lang
+  FROM rows r LEFT JOIN votes v ON v.rid = r.rid)
+"""
+
+
+RESOLVE_LANGUAGE = _languages("und") + f"""
+SELECT id, lang, lang IN {SUPPORTED} AS supported FROM langs
+"""
+
+FILTER_SUPPORTED_LANGUAGE = _languages("en") + f"""
+SELECT id, lang, lang IN {SUPPORTED} AS kept FROM langs
+"""
+
+LANGUAGE_MIX_BY_SHARD = _languages("und") + f"""
+SELECT shard, lang, count(*) AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY shard) AS share,
+       lang IN {SUPPORTED} AS supported
+FROM langs GROUP BY shard, lang
+"""
+
+# Sentence scores of docs(rid, lang, body): one row per sentence with a token.
+SENTENCE_SCORES = """
+sentences AS (
+  SELECT rid, lang, unnest(list_transform(list_filter(
+           string_split_regex(regexp_replace(body, '[nN][''’][tT]', ' not', 'g'), '[.!?\\n]+'),
+           lambda s: regexp_matches(s, '[\\p{L}\\p{N}]')), lambda s, i: {'i': i, 's': s})) AS x
+  FROM docs),
+numbered AS (
+  SELECT rid, lang, x.i - 1 AS sentence,
+         list_transform(regexp_extract_all(x.s, '[\\p{L}\\p{N}]+'), lambda t: lower(t)) AS toks
+  FROM sentences),
+tokens AS (
+  SELECT rid, lang, sentence, toks, generate_subscripts(toks, 1) AS pos FROM numbered),
+neg_sets AS (SELECT lang, list(DISTINCT term) AS negs FROM negators GROUP BY lang),
+signed AS (
+  SELECT t.rid, t.sentence,
+         CASE WHEN list_has_any(list_slice(t.toks, greatest(t.pos - 3, 1), t.pos - 1),
+                                coalesce(n.negs, []))
+              THEN -l.valence ELSE l.valence END AS s
+  FROM tokens t
+  JOIN (SELECT DISTINCT lang, term, valence FROM lexicon) l ON l.lang = t.lang AND l.term = t.toks[t.pos]
+  LEFT JOIN neg_sets n ON n.lang = t.lang),
+per_sentence AS (
+  SELECT n.rid, n.sentence, count(s.s) AS hits, coalesce(sum(s.s), 0) AS v
+  FROM numbered n LEFT JOIN signed s ON s.rid = n.rid AND s.sentence = n.sentence
+  GROUP BY n.rid, n.sentence),
+sentence_scores AS (
+  SELECT rid, sentence, hits, v,
+         CASE WHEN hits > 0 THEN CAST(round(1e6 * v / sqrt(v * v + 15)) AS BIGINT) END AS m
+  FROM per_sentence),
+doc_scores AS (
+  SELECT rid, coalesce(sum(m) / (1e6 * count(m)), 0.0) AS score,
+         coalesce(sum(abs(m)) / 1e6, 0.0) AS magnitude
+  FROM sentence_scores GROUP BY rid)
+"""
+
+DOCUMENT_SENTIMENT = f"""
+WITH {ROWS},
+docs AS (SELECT rid, 'en' AS lang, body FROM ok_rows),
+{SENTENCE_SCORES}
+SELECT r.id, d.score, d.magnitude FROM ok_rows r JOIN doc_scores d ON d.rid = r.rid
+"""
+
+# Current version of each id for text work: newest crawl, ties to the smallest body.
+CURRENT = f"""
+current AS (
+  SELECT row_number() OVER () AS rid, * FROM (
+    SELECT *, {BODY} AS body FROM posts WHERE id IS NOT NULL)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC, body ASC NULLS LAST) = 1)
+"""
+
+SENTENCE_SENTIMENT = f"""
+WITH {CURRENT},
+docs AS (SELECT rid, 'en' AS lang, body FROM current WHERE {HAS_WORD.format('body')}),
+{SENTENCE_SCORES}
+SELECT c.id, CAST(s.sentence AS INT) AS sentence, CAST(s.hits AS INT) AS hits,
+       CAST(s.v AS INT) AS v, s.m
+FROM sentence_scores s JOIN current c ON c.rid = s.rid
+"""
+
+SPLIT_REJECTS = _languages("en").rstrip() + f""",
+docs AS (SELECT l.rid, l.lang, r.body FROM langs l JOIN ok_rows r ON r.rid = l.rid
+         WHERE l.lang IN {SUPPORTED}),
+{SENTENCE_SCORES}
+SELECT r.id,
+       CASE WHEN NOT {HAS_WORD.format('r.body')} THEN 'empty_body'
+            WHEN l.lang NOT IN {SUPPORTED} THEN 'unsupported_language' END AS error,
+       d.score, d.magnitude
+FROM rows r JOIN langs l ON l.rid = r.rid LEFT JOIN doc_scores d ON d.rid = r.rid
+"""
 
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL text."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    return {
+        "read_shard": READ_SHARD,
+        "read_shard_wildcard": READ_SHARD_WILDCARD,
+        "read_query": READ_SHARD,
+        "project_posts": PROJECT_POSTS,
+        "compose_body": COMPOSE_BODY,
+        "skip_processed": SKIP_PROCESSED,
+        "limit_batch": LIMIT_BATCH,
+        "newest_first": NEWEST_FIRST,
+        "latest_post_version": LATEST_POST_VERSION,
+        "duplicate_posts_report": DUPLICATE_POSTS_REPORT,
+        "late_loaded_posts": LATE_LOADED_POSTS,
+        "backlog_by_shard": BACKLOG_BY_SHARD,
+        "audit_scored_ids": AUDIT_SCORED_IDS,
+        "reject_summary": REJECT_SUMMARY,
+        "gazetteer_ambiguity": GAZETTEER_AMBIGUITY,
+        "rating_consensus": RATING_CONSENSUS,
+        "rater_accuracy": RATER_ACCURACY,
+        "resolve_language": RESOLVE_LANGUAGE,
+        "filter_supported_language": FILTER_SUPPORTED_LANGUAGE,
+        "language_mix_by_shard": LANGUAGE_MIX_BY_SHARD,
+        "document_sentiment": DOCUMENT_SENTIMENT,
+        "sentence_sentiment": SENTENCE_SENTIMENT,
+        "split_rejects": SPLIT_REJECTS,
+    }
