@@ -292,6 +292,199 @@ FROM rows r JOIN langs l ON l.rid = r.rid LEFT JOIN doc_scores d ON d.rid = r.ri
 """
 
 
+# Kept gazetteer mentions of docs(rid, lang, body) (uses SENTENCE_SCORES' ``tokens``).
+MENTIONS = """
+grams AS (
+  SELECT rid, sentence, pos, g.n, array_to_string(list_slice(toks, pos, pos + g.n - 1), ' ') AS gram
+  FROM tokens, (VALUES (1), (2), (3)) g(n) WHERE pos + g.n - 1 <= len(toks)),
+aliases AS (
+  SELECT alias, arg_min(name, (-prior, name)) AS name
+  FROM (SELECT lower(alias) AS alias, name, prior FROM gazetteer
+        WHERE alias IS NOT NULL AND name IS NOT NULL)
+  GROUP BY alias),
+cands AS (SELECT g.rid, g.sentence, g.pos, g.n, a.name FROM grams g JOIN aliases a ON a.alias = g.gram),
+kept AS (
+  SELECT * FROM cands c WHERE NOT EXISTS (
+    SELECT 1 FROM cands d WHERE d.rid = c.rid AND d.sentence = c.sentence AND d.n > c.n
+                            AND d.pos <= c.pos AND d.pos + d.n > c.pos)),
+entities AS (
+  SELECT rid, name, count(*) AS mentions, min(sentence) AS first,
+         sum(CASE WHEN sentence = 0 THEN 2 ELSE 1 END) AS weight
+  FROM kept GROUP BY rid, name),
+salience AS (
+  SELECT rid, name, weight / sum(weight) OVER (PARTITION BY rid) AS salience FROM entities),
+entity_scores AS (
+  SELECT k.rid, k.name, coalesce(sum(s.m) / (1e6 * count(s.m)), 0.0) AS score,
+         coalesce(sum(abs(s.m)) / 1e6, 0.0) AS magnitude
+  FROM (SELECT DISTINCT rid, name, sentence FROM kept) k
+  JOIN sentence_scores s ON s.rid = k.rid AND s.sentence = k.sentence
+  GROUP BY k.rid, k.name),
+links AS (
+  SELECT name, first(map_extract_value(metadata, 'wikipedia_url')) AS wikipedia,
+         first(map_extract_value(metadata, 'mid')) AS mid
+  FROM gazetteer GROUP BY name)
+"""
+
+CURRENT_DOCS = f"""
+WITH {CURRENT},
+docs AS (SELECT rid, 'en' AS lang, body FROM current WHERE {HAS_WORD.format('body')}),
+{SENTENCE_SCORES}, {MENTIONS}
+"""
+
+EXTRACT_ENTITIES = CURRENT_DOCS + """
+SELECT c.id, e.name, CAST(e.mentions AS INT) AS mentions, CAST(e.first AS INT) AS first
+FROM entities e JOIN current c ON c.rid = e.rid
+"""
+
+ENTITY_SALIENCE = CURRENT_DOCS + """
+SELECT c.id, e.name, e.salience FROM salience e JOIN current c ON c.rid = e.rid
+"""
+
+ENTITY_SENTIMENT = CURRENT_DOCS + """
+SELECT c.id, e.name, e.score, e.magnitude FROM entity_scores e JOIN current c ON c.rid = e.rid
+"""
+
+LINK_ENTITIES = CURRENT_DOCS + """
+SELECT c.id, e.name, l.wikipedia, l.mid
+FROM entities e JOIN current c ON c.rid = e.rid LEFT JOIN links l ON l.name = e.name
+"""
+
+
+# Latest versions scored with the detected language (fallback en); rejects left out.
+SCORED = f"""
+WITH latest AS (
+  SELECT row_number() OVER () AS rid, *, {BODY} AS body FROM (
+    SELECT * FROM posts WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC, num_comments DESC,
+                               ups DESC, selftext ASC NULLS LAST) = 1)),
+ok_rows AS (SELECT * FROM latest WHERE {HAS_WORD.format('body')}),
+{VOTES},
+docs AS (
+  SELECT o.rid, coalesce(v.lang, 'en') AS lang, o.body
+  FROM ok_rows o LEFT JOIN votes v ON v.rid = o.rid
+  WHERE coalesce(v.lang, 'en') IN {SUPPORTED}),
+{SENTENCE_SCORES},
+scored AS (
+  SELECT l.id, l.shard, l.created_utc, l.community, l.author, l.num_comments, l.ups, l.over_18,
+         strftime(make_timestamp(l.created_utc * 1000000), '%Y_%m') AS month,
+         CAST(make_timestamp(l.created_utc * 1000000) AS DATE) AS day,
+         d.score, d.magnitude
+  FROM latest l JOIN doc_scores d ON d.rid = l.rid)
+"""
+
+COMMUNITY_SENTIMENT_MONTHLY = SCORED + """
+SELECT community, month, count(*) AS posts, avg(score) AS mean_score, avg(magnitude) AS mean_magnitude,
+       avg(CASE WHEN score > 0.05 THEN 1.0 ELSE 0.0 END) AS positive,
+       avg(CASE WHEN score < -0.05 THEN 1.0 ELSE 0.0 END) AS negative
+FROM scored GROUP BY community, month
+"""
+
+DAILY_SENTIMENT_TREND = SCORED + """,
+daily AS (SELECT day, count(*) AS posts, sum(score) AS total FROM scored GROUP BY day),
+days AS (SELECT CAST(unnest(range(min(day), max(day) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS day
+         FROM daily)
+SELECT d.day, coalesce(y.posts, 0) AS posts, y.total / y.posts AS mean_score,
+       (SELECT sum(total) / sum(posts) FROM daily w WHERE w.day BETWEEN d.day - 6 AND d.day) AS avg7
+FROM days d LEFT JOIN daily y ON y.day = d.day
+"""
+
+MOST_NEGATIVE_POSTS_PER_COMMUNITY = SCORED + """
+SELECT community, CAST(rank AS INT) AS rank, id, score, magnitude FROM (
+  SELECT *, row_number() OVER (PARTITION BY community ORDER BY score, magnitude DESC, id) AS rank
+  FROM scored WHERE score < 0)
+WHERE rank <= 10
+"""
+
+CONTROVERSIAL_POSTS = SCORED + """
+SELECT id, community, score, magnitude, num_comments FROM scored
+WHERE magnitude >= 2.0 AND abs(score) <= 0.1
+"""
+
+AUTHOR_SENTIMENT_PROFILE = SCORED + """
+SELECT author, count(*) AS posts, count(DISTINCT community) AS communities, avg(score) AS mean_score,
+       avg(CASE WHEN score < -0.05 THEN 1.0 ELSE 0.0 END) AS negative_share,
+       min(created_utc) AS first_post
+FROM scored WHERE author <> '[deleted]' GROUP BY author
+"""
+
+SENTIMENT_VS_ENGAGEMENT = SCORED + """
+SELECT band, over_18, count(*) AS posts, avg(num_comments) AS mean_comments, avg(ups) AS mean_ups,
+       CAST(quantile_disc(num_comments, 0.5) AS BIGINT) AS median_comments
+FROM (SELECT *, CASE WHEN magnitude = 0 THEN 'none' WHEN score < -0.05 THEN 'negative'
+                     WHEN score > 0.05 THEN 'positive' ELSE 'neutral' END AS band FROM scored)
+GROUP BY band, over_18
+"""
+
+EVALUATE_SCORER_AGAINST_RATINGS = SCORED + f""",
+{CURRENT_RATINGS},
+votes_r AS (SELECT id, polarity, count(*) AS n FROM current_ratings GROUP BY id, polarity),
+ranked AS (SELECT *, max(n) OVER (PARTITION BY id) AS top FROM votes_r),
+labels AS (
+  SELECT id, max(CASE WHEN n = top THEN polarity END) AS label FROM ranked GROUP BY id
+  HAVING count(*) FILTER (WHERE n = top) = 1),
+pairs AS (
+  SELECT CAST(l.label AS INT) AS label,
+         CAST(CASE WHEN s.score > 0.05 THEN 1 WHEN s.score < -0.05 THEN -1 ELSE 0 END AS INT) AS predicted
+  FROM labels l JOIN scored s ON s.id = l.id)
+SELECT label, predicted, count(*) AS posts, count(*) / sum(count(*)) OVER () AS share
+FROM pairs GROUP BY label, predicted
+"""
+
+ENTITY_ROWS = CURRENT_DOCS + """,
+entity_rows AS (
+  SELECT c.id, strftime(make_timestamp(c.created_utc * 1000000), '%Y_%m') AS month, e.name,
+         e.mentions, a.salience, s.score, s.magnitude
+  FROM entities e JOIN current c ON c.rid = e.rid
+  JOIN salience a ON a.rid = e.rid AND a.name = e.name
+  JOIN entity_scores s ON s.rid = e.rid AND s.name = e.name)
+"""
+
+TOP_ENTITIES_BY_MONTH = ENTITY_ROWS + """
+SELECT month, CAST(rank AS INT) AS rank, name, posts, mentions FROM (
+  SELECT month, name, count(*) AS posts, CAST(sum(mentions) AS BIGINT) AS mentions,
+         row_number() OVER (PARTITION BY month ORDER BY count(*) DESC, sum(mentions) DESC, name) AS rank
+  FROM entity_rows GROUP BY month, name)
+WHERE rank <= 20
+"""
+
+ENTITY_SENTIMENT_BY_MONTH = ENTITY_ROWS + """
+SELECT name, month, count(*) AS posts, sum(salience * score) / sum(salience) AS weighted_score,
+       avg(magnitude) AS mean_magnitude
+FROM entity_rows GROUP BY name, month
+"""
+
+ENTITY_COOCCURRENCE = ENTITY_ROWS + """,
+counts AS (SELECT name, count(*) AS n FROM entity_rows GROUP BY name),
+pairs AS (
+  SELECT a.name AS a, b.name AS b, count(*) AS together
+  FROM entity_rows a JOIN entity_rows b ON a.id = b.id AND a.name < b.name
+  GROUP BY a.name, b.name HAVING count(*) >= 3)
+SELECT p.a, p.b, p.together, ca.n AS a_posts, cb.n AS b_posts,
+       p.together / (ca.n + cb.n - p.together) AS jaccard
+FROM pairs p JOIN counts ca ON ca.name = p.a JOIN counts cb ON cb.name = p.b
+"""
+
+LEXICON_COVERAGE = _languages("und").rstrip() + f""",
+toks AS (
+  SELECT l.lang, lower(unnest(regexp_extract_all(r.body, '[\\p{{L}}\\p{{N}}]+'))) AS term
+  FROM langs l JOIN ok_rows r ON r.rid = l.rid),
+per AS (SELECT lang, term, count(*) AS occurrences FROM toks GROUP BY lang, term),
+flagged AS (
+  SELECT p.*, x.term IS NOT NULL AS covered, s.term IS NOT NULL AS stop
+  FROM per p
+  LEFT JOIN (SELECT DISTINCT lang, term FROM lexicon) x ON x.lang = p.lang AND x.term = p.term
+  LEFT JOIN (SELECT DISTINCT lang, term FROM stopwords) s ON s.lang = p.lang AND s.term = p.term),
+shares AS (
+  SELECT lang, sum(CASE WHEN covered THEN occurrences ELSE 0 END) / sum(occurrences) AS share
+  FROM flagged GROUP BY lang)
+SELECT lang, term, occurrences, share FROM (
+  SELECT f.lang, f.term, f.occurrences, s.share,
+         row_number() OVER (PARTITION BY f.lang ORDER BY f.occurrences DESC, f.term) AS r
+  FROM flagged f JOIN shares s ON s.lang = f.lang WHERE NOT f.covered AND NOT f.stop)
+WHERE r <= 50
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL text."""
     return {
@@ -318,4 +511,19 @@ def oracle_queries() -> dict[str, str]:
         "document_sentiment": DOCUMENT_SENTIMENT,
         "sentence_sentiment": SENTENCE_SENTIMENT,
         "split_rejects": SPLIT_REJECTS,
+        "extract_entities": EXTRACT_ENTITIES,
+        "entity_salience": ENTITY_SALIENCE,
+        "entity_sentiment": ENTITY_SENTIMENT,
+        "link_entities": LINK_ENTITIES,
+        "community_sentiment_monthly": COMMUNITY_SENTIMENT_MONTHLY,
+        "daily_sentiment_trend": DAILY_SENTIMENT_TREND,
+        "most_negative_posts_per_community": MOST_NEGATIVE_POSTS_PER_COMMUNITY,
+        "controversial_posts": CONTROVERSIAL_POSTS,
+        "author_sentiment_profile": AUTHOR_SENTIMENT_PROFILE,
+        "sentiment_vs_engagement": SENTIMENT_VS_ENGAGEMENT,
+        "evaluate_scorer_against_ratings": EVALUATE_SCORER_AGAINST_RATINGS,
+        "top_entities_by_month": TOP_ENTITIES_BY_MONTH,
+        "entity_sentiment_by_month": ENTITY_SENTIMENT_BY_MONTH,
+        "entity_cooccurrence": ENTITY_COOCCURRENCE,
+        "lexicon_coverage": LEXICON_COVERAGE,
     }
