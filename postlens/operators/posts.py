@@ -91,14 +91,17 @@ def newest_first(df: DataFrame, n: int) -> DataFrame:
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` by ``key`` when it has fewer partitions than the
-    cluster has cores.
+    """Hash-partition scanned rows by ``key`` when they are fewer partitions
+    than the cluster has cores.
 
     A large table scans into many more partitions than cores and is left
-    alone (no shuffle).  A small one, such as a single row group, would
-    otherwise be analysed by one task; spreading it by its row key also lets
-    the later per-key aggregations reuse that partitioning.
+    alone (no shuffle), as is anything already shuffled.  A small table, such
+    as a single row group, would otherwise be analysed by one task;
+    spreading it by its row key also lets the later per-key aggregations
+    reuse that partitioning.
     """
+    if "Exchange" in df._jdf.queryExecution().sparkPlan().toString():
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df

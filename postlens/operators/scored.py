@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from postlens import schemas
 from postlens.operators.language import detect_language, with_support
-from postlens.operators.posts import current_posts, latest_post_version, with_body
+from postlens.operators.posts import current_posts, latest_post_version, spread, with_body
 from postlens.operators.sentiment import score_docs, score_docs_detected
 from postlens.sources.posts import ROW_KEY, with_row_key
 
@@ -42,7 +42,7 @@ def score_rows(rows: DataFrame, keys: Sequence[str], lexicon: DataFrame, negator
     ``empty_body`` or ``unsupported_language``), ``score`` and ``magnitude``
     (null when rejected).
     """
-    b = with_body(rows.select(*keys, *carry, "title", "selftext"))
+    b = with_body(spread(rows.select(*keys, *carry, "title", "selftext"), keys[0]))
     ok = b.where(~F.col("empty"))
     empty = b.where(F.col("empty")).select(
         *keys, *carry, F.lit(lang if lang else None).cast("string").alias("lang"),

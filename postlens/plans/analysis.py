@@ -11,7 +11,7 @@ from postlens.plans.jobs import annotated_rows
 from postlens.operators.annotate import empty_entities, entity_table
 from postlens.operators.language import detect_language, with_support
 from postlens.operators.names import unlinked_name_occurrences
-from postlens.operators.posts import current_posts, done_ids, with_body
+from postlens.operators.posts import current_posts, done_ids, spread, with_body
 from postlens.operators.scored import score_every_row
 from postlens.operators.sentiment import score_docs, sentence_scores
 from postlens.plans.common import Tables
@@ -24,7 +24,7 @@ SENTINEL = 9999.0
 def document_sentiment(spark: SparkSession, root: str, lang: str = "en") -> DataFrame:
     """Score and magnitude of every post row with a letter or digit, repeats kept."""
     t = Tables(spark, root)
-    b = with_body(t.posts.select(ROW_KEY, "id", "title", "selftext")).where(~F.col("empty"))
+    b = with_body(spread(t.posts.select(ROW_KEY, "id", "title", "selftext"), ROW_KEY)).where(~F.col("empty"))
     docs = b.withColumn("lang", F.lit(lang))
     return score_docs(docs, [ROW_KEY], t.lexicon, t.negators, carry=["id"]) \
         .select("id", "score", "magnitude")
@@ -44,7 +44,7 @@ def sentence_sentiment(spark: SparkSession, root: str, lang: str = "en") -> Data
 
 
 def _languages(t: Tables, fallback: str) -> DataFrame:
-    b = with_body(t.posts.select(ROW_KEY, "id", "title", "selftext"))
+    b = with_body(spread(t.posts.select(ROW_KEY, "id", "title", "selftext"), ROW_KEY))
     found = detect_language(b.where(~F.col("empty")), [ROW_KEY], t.stopwords, fallback, carry=["id"])
     blank = b.where(F.col("empty")).select(ROW_KEY, "id", F.lit(fallback).alias("lang"))
     return with_support(found.unionByName(blank), t.lexicon)

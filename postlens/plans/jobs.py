@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from postlens import schemas
 from postlens.operators.annotate import annotate, annotation_columns, empty_entities
 from postlens.operators.messages import decode_messages, encode_messages
-from postlens.operators.posts import done_ids, limit_batch, newest_first, skip_processed
+from postlens.operators.posts import done_ids, limit_batch, newest_first, skip_processed, spread
 from postlens.operators.posts import with_body
 from postlens.operators.scored import language_supported, score_latest_versions, score_rows
 from postlens.sinks import tables as K
@@ -60,7 +60,7 @@ def annotated_rows(rows: DataFrame, lexicon: DataFrame, negators: DataFrame,
                    gazetteer: DataFrame | None, lang: str,
                    keys: tuple[str, ...] = (ROW_KEY,)) -> tuple[DataFrame, DataFrame]:
     """Annotations (one per accepted row) and rejects of rows with unique ``keys``."""
-    b = with_body(rows.select(*keys, "id", "title", "selftext"))
+    b = with_body(spread(rows.select(*keys, "id", "title", "selftext"), keys[0]))
     empty = _rejects(b.where(F.col("empty")).withColumn("error", F.lit(schemas.EMPTY_BODY)))
     ok = b.where(~F.col("empty")).withColumn("lang", F.lit(lang))
     if not language_supported(lexicon, lang):

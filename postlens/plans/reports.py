@@ -17,7 +17,7 @@ from postlens.functions.time import day_of, month_of
 from postlens.operators.annotate import entity_table
 from postlens.operators.language import detect_language, with_support
 from postlens.operators.lookups import bounded_broadcast, lexicon_terms, stopword_terms
-from postlens.operators.posts import current_posts, with_body
+from postlens.operators.posts import current_posts, spread, with_body
 from postlens.operators.scored import score_latest_versions
 from postlens.plans.common import Tables
 from postlens.sources.posts import ROW_KEY
@@ -65,10 +65,10 @@ def daily_sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
     full = days.join(daily, "day", "left").select(
         "day", F.coalesce("posts", F.lit(0)).cast("long").alias("posts"), F.col("total"))
     # Each day's totals also count towards the six following days.
-    spread = daily.select(F.explode(F.sequence(F.lit(0), F.lit(6))).alias("k"), "day", "posts", "total") \
+    carried = daily.select(F.explode(F.sequence(F.lit(0), F.lit(6))).alias("k"), "day", "posts", "total") \
         .select(F.date_add("day", F.col("k")).alias("day"), "posts", "total") \
         .groupBy("day").agg(F.sum("posts").alias("n7"), F.sum("total").alias("t7"))
-    return full.join(spread, "day", "left").select(
+    return full.join(carried, "day", "left").select(
         "day", "posts", (F.col("total") / F.col("posts")).alias("mean_score"),
         (F.col("t7") / F.col("n7")).alias("avg7"))
 
@@ -143,7 +143,7 @@ def author_sentiment_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def row_languages(t: Tables, fallback: str, carry=("id",)) -> DataFrame:
     """Detected language of every post row (repeats kept), blank bodies at ``fallback``."""
-    b = with_body(t.posts.select(ROW_KEY, *carry, "title", "selftext"))
+    b = with_body(spread(t.posts.select(ROW_KEY, *carry, "title", "selftext"), ROW_KEY))
     found = detect_language(b.where(~F.col("empty")), [ROW_KEY], t.stopwords, fallback, carry=list(carry))
     blank = b.where(F.col("empty")).select(ROW_KEY, *carry, F.lit(fallback).alias("lang"))
     return found.unionByName(blank)
@@ -239,7 +239,7 @@ def lexicon_coverage(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     """Per language: the share of tokens the lexicon covers and the ``k``
     commonest tokens that are neither lexicon terms nor stop words."""
     t = Tables(spark, root)
-    b = with_body(t.posts.select(ROW_KEY, "title", "selftext")).where(~F.col("empty"))
+    b = with_body(spread(t.posts.select(ROW_KEY, "title", "selftext"), ROW_KEY)).where(~F.col("empty"))
     langs = detect_language(b, [ROW_KEY], t.stopwords, "und")
     per_row = b.select(ROW_KEY, F.explode(tokens("body")).alias("term")) \
         .groupBy(ROW_KEY, "term").agg(F.count(F.lit(1)).alias("c"))
