@@ -37,11 +37,16 @@ def bounded_broadcast(df: DataFrame, bound: DataFrame | None = None,
     ``bound`` is a table with at least as many rows as ``df`` (the stored
     table a lookup is derived from); counting it is a metadata-only scan,
     cheaper than evaluating the lookup itself.  Counts are remembered per
-    plan for the life of the application.
+    plan for the life of the application, and a lookup within the bound is
+    cached so that repeated queries build it once.
     """
     limit = max_broadcast_rows(df) if max_rows is None else max_rows
     n = _bounded_rows(bound if bound is not None else df, limit)
-    return F.broadcast(df) if n <= limit else df
+    if n > limit:
+        return df
+    # A small lookup is kept in memory once built: later queries of the
+    # session that derive the same lookup read it from the cache.
+    return F.broadcast(df.cache())
 
 
 def lexicon_terms(lexicon: DataFrame) -> DataFrame:
