@@ -485,6 +485,69 @@ WHERE r <= 50
 """
 
 
+LATEST_ROWS = f"""
+latest AS (
+  SELECT row_number() OVER () AS rid, *, {BODY} AS body FROM (
+    SELECT * FROM posts WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC, num_comments DESC,
+                               ups DESC, selftext ASC NULLS LAST) = 1))
+"""
+
+UPSERT_POST_SENTIMENT = f"""
+WITH {LATEST_ROWS},
+docs AS (SELECT rid, 'en' AS lang, body FROM latest WHERE {HAS_WORD.format('body')}),
+{SENTENCE_SCORES}
+-- Months merge in name order and an equal crawl with an equal body does not
+-- replace the stored row, so the kept month is the first one holding the newest crawl.
+, first_month AS (
+  SELECT p.id, min(p.shard) AS shard FROM posts p
+  JOIN (SELECT id, max(retrieved_on) AS r FROM posts GROUP BY id) m ON m.id = p.id AND m.r = p.retrieved_on
+  GROUP BY p.id)
+SELECT l.id, f.shard, l.retrieved_on, d.score, d.magnitude
+FROM latest l JOIN first_month f ON f.id = l.id LEFT JOIN doc_scores d ON d.rid = l.rid
+"""
+
+RETRY_REJECTED_POSTS = f"""
+WITH candidates AS (
+  SELECT DISTINCT id FROM prior_rejects
+  WHERE error = 'model_error' AND id IS NOT NULL
+    AND id NOT IN (SELECT id FROM scored_ids WHERE id IS NOT NULL)),
+{LATEST_ROWS.replace("WHERE id IS NOT NULL", "WHERE id IN (SELECT id FROM candidates)")},
+ok_rows AS (SELECT * FROM latest WHERE {HAS_WORD.format('body')}),
+{VOTES},
+langs AS (SELECT o.rid, coalesce(v.lang, 'en') AS lang FROM ok_rows o LEFT JOIN votes v ON v.rid = o.rid),
+docs AS (SELECT o.rid, l.lang, o.body FROM ok_rows o JOIN langs l ON l.rid = o.rid
+         WHERE l.lang IN {SUPPORTED}),
+{SENTENCE_SCORES}
+SELECT l.id,
+       CASE WHEN NOT {HAS_WORD.format('l.body')} THEN 'empty_body'
+            WHEN g.lang NOT IN {SUPPORTED} THEN 'unsupported_language' END AS error,
+       d.score, d.magnitude
+FROM latest l LEFT JOIN langs g ON g.rid = l.rid LEFT JOIN doc_scores d ON d.rid = l.rid
+"""
+
+# Post-level scores written by the monthly jobs (their entity lists are empty).
+MONTH_ROWS = f"""
+WITH rows AS (
+  SELECT row_number() OVER () AS rid, *, {BODY} AS body FROM posts WHERE {{where}}),
+ok_rows AS (SELECT * FROM rows WHERE {HAS_WORD.format('body')}),
+{VOTES},
+docs AS (
+  SELECT o.rid, coalesce(v.lang, 'en') AS lang, o.body
+  FROM ok_rows o LEFT JOIN votes v ON v.rid = o.rid
+  WHERE coalesce(v.lang, 'en') IN {SUPPORTED}),
+{SENTENCE_SCORES}
+SELECT r.id, d.score, d.magnitude FROM rows r JOIN doc_scores d ON d.rid = r.rid
+"""
+
+# Unscored, unrejected rows of April 2017 (the default month; fewer than the default cap).
+BACKFILL_SENTIMENT_SCORES = MONTH_ROWS.replace("{where}", """shard = '2017_04'
+    AND id NOT IN (SELECT id FROM scored_ids WHERE id IS NOT NULL)
+    AND id NOT IN (SELECT id FROM prior_rejects WHERE id IS NOT NULL)""")
+
+REBUILD_SHARD_SENTIMENT_SCORES = MONTH_ROWS.replace("{where}", "shard = '2017_04'")
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL text."""
     return {
@@ -526,4 +589,6 @@ def oracle_queries() -> dict[str, str]:
         "entity_sentiment_by_month": ENTITY_SENTIMENT_BY_MONTH,
         "entity_cooccurrence": ENTITY_COOCCURRENCE,
         "lexicon_coverage": LEXICON_COVERAGE,
+        "upsert_post_sentiment": UPSERT_POST_SENTIMENT,
+        "retry_rejected_posts": RETRY_REJECTED_POSTS,
     }
