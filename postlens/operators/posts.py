@@ -72,22 +72,53 @@ def skip_processed(posts: DataFrame, *done: DataFrame) -> DataFrame:
     return out
 
 
-def first_rows(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
-    """The first ``n`` rows of ``df`` in ``order`` (a run cap chosen repeatably)."""
-    return df.orderBy(*order).limit(int(n))
+# Sort keys sampled to place the cut of a large capped selection.
+CUT_SAMPLE_ROWS = 200_000
+
+
+def _row_digest(df: DataFrame, exclude: Sequence[str]) -> Column:
+    cols = [F.coalesce(F.col(c).cast("string"), F.lit("\u0001")) for c in df.columns if c not in exclude]
+    return F.sha2(F.concat_ws("\u0000", *cols), 256) if cols else F.lit("")
+
+
+def first_rows(df: DataFrame, n: int, key: Column) -> DataFrame:
+    """The first ``n`` rows of ``df`` in ascending order of ``key`` (a struct).
+
+    When there are more than ``n`` candidates, a sample of the sort keys
+    places a cut a little past the ``n``-th key, and only rows before the cut
+    reach the final top-``n`` selection; so the last, single-task merge sees
+    about ``n`` rows instead of ``n`` per partition.
+    """
+    n = int(n)
+    keyed = df.withColumn("_key", key)
+    total = keyed.count()
+    if total <= n:
+        return df
+    fraction = min(1.0, CUT_SAMPLE_ROWS / total)
+    rank = int(n * fraction * 1.05) + 20
+    cut = keyed.select("_key").sample(fraction=fraction, seed=17).orderBy("_key").limit(rank)
+    last = cut.orderBy(F.col("_key").desc()).limit(1).collect()
+    if last and cut.count() >= rank:
+        bound = F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
+                           for v, f in zip(last[0]["_key"], keyed.schema["_key"].dataType.fields)])
+        near = keyed.where(F.col("_key") <= bound)
+        if near.count() >= n:
+            keyed = near
+    return keyed.orderBy("_key").limit(n).drop("_key")
 
 
 def limit_batch(df: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` rows by id ascending; further columns only break ties
-    between different rows of one id so that runs repeat exactly."""
-    tie = [F.col(c).asc_nulls_first() for c in df.columns if c != "id"]
-    return first_rows(df, n, [F.col("id").asc(), *tie])
+    """The first ``n`` rows by id ascending (binary order); a digest of the
+    other columns only breaks ties between different rows of one id, so that
+    runs repeat exactly."""
+    return first_rows(df, n, F.struct(F.col("id").alias("id"), _row_digest(df, ["id"]).alias("d")))
 
 
 def newest_first(df: DataFrame, n: int) -> DataFrame:
     """The ``n`` newest rows by ``created_utc``, then id ascending."""
-    tie = [F.col(c).asc_nulls_first() for c in df.columns if c not in ("id", "created_utc")]
-    return first_rows(df, n, [F.col("created_utc").desc(), F.col("id").asc(), *tie])
+    key = F.struct(F.bitwise_not("created_utc").alias("t"), F.col("id").alias("id"),
+                   _row_digest(df, ["id", "created_utc"]).alias("d"))
+    return first_rows(df, n, key)
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:

@@ -248,10 +248,9 @@ def lexicon_coverage(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     sw = bounded_broadcast(stopword_terms(t.stopwords).withColumn("in_sw", F.lit(True)), t.stopwords)
     j = per_lang.join(lex, ["lang", "term"], "left").join(sw, ["lang", "term"], "left")
     covered = F.coalesce("in_lex", F.lit(False))
-    share = F.sum(F.when(covered, F.col("occurrences")).otherwise(F.lit(0))).over(Window.partitionBy("lang")) \
-        / F.sum("occurrences").over(Window.partitionBy("lang"))
-    j = j.withColumn("share", share)
+    shares = j.groupBy("lang").agg(
+        (F.sum(F.when(covered, F.col("occurrences")).otherwise(F.lit(0))) / F.sum("occurrences")).alias("share"))
     gaps = j.where(~covered & F.col("in_sw").isNull())
     w = Window.partitionBy("lang").orderBy(F.desc("occurrences"), F.asc("term"))
-    top = gaps.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k)
+    top = gaps.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k).join(shares, "lang")
     return top.select("lang", "term", F.col("occurrences").cast("long").alias("occurrences"), "share")
