@@ -99,3 +99,20 @@ def current_text(posts: DataFrame) -> DataFrame:
     """One row per id for entity work (newest crawl, ties to the smallest
     body), with ``body`` and ``created_utc``; blank bodies kept."""
     return current_posts(posts)
+
+
+# Score and magnitude written for a post whose model failed, so that later
+# backfills, which skip ids already in the output, do not select it again.
+SENTINEL = 9999.0
+
+
+def fill_failures(scored: DataFrame, failed_ids: DataFrame) -> DataFrame:
+    """Annotation rows (``id, score, magnitude, entity``) where posts whose id
+    is in ``failed_ids`` carry the sentinel 9999 instead of their scores."""
+    failed = failed_ids.select("id").distinct().withColumn("failed", F.lit(True))
+    j = scored.join(failed, "id", "left")
+    f = F.coalesce("failed", F.lit(False))
+    return j.select("id", F.when(f, F.lit(SENTINEL)).otherwise(F.col("score")).alias("score"),
+                    F.when(f, F.lit(SENTINEL)).otherwise(F.col("magnitude")).alias("magnitude"),
+                    F.array().cast("array<struct<name:string,salience:double,magnitude:double,"
+                                   "score:double,wikipedia:string,mid:string>>").alias("entity"))

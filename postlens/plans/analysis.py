@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators.entities import kept_mentions
+from postlens.operators.scored import fill_failures
 from postlens.operators.report import entity_report as report_of
 from postlens.plans.jobs import annotated_rows
 from postlens.operators.annotate import empty_entities, entity_table
@@ -18,7 +19,6 @@ from postlens.plans.common import Tables
 from postlens.sources.posts import ROW_KEY, read_shard
 
 DEFAULT_SHARD = "2017_04"
-SENTINEL = 9999.0
 
 
 def document_sentiment(spark: SparkSession, root: str, lang: str = "en") -> DataFrame:
@@ -73,12 +73,7 @@ def fill_failure_sentinel(spark: SparkSession, root: str, shard: str = DEFAULT_S
     t = Tables(spark, root)
     rows = read_shard(t.posts, shard)
     out = score_every_row(rows, t.lexicon, t.negators, t.stopwords, lang=None, fallback="en")
-    failed = done_ids(t.prior_rejects).withColumn("failed", F.lit(True))
-    j = out.where(F.col("error").isNull()).join(failed, "id", "left")
-    f = F.coalesce("failed", F.lit(False))
-    return j.select("id", F.when(f, F.lit(SENTINEL)).otherwise(F.col("score")).alias("score"),
-                    F.when(f, F.lit(SENTINEL)).otherwise(F.col("magnitude")).alias("magnitude"),
-                    empty_entities().alias("entity"))
+    return fill_failures(out.where(F.col("error").isNull()), done_ids(t.prior_rejects))
 
 
 def _entities(t: Tables, lang: str = "en", scored: bool = True) -> DataFrame:

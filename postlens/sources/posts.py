@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.operators.messages import decode_messages
 from postlens.operators.posts import project_posts
+from postlens.sources.messages import read_message_stream
 from postlens.sources.tables import read_table
 
 ROW_KEY = "_row"
@@ -58,3 +60,24 @@ def read_query(spark: SparkSession, sql: str, tables: dict[str, DataFrame] | Non
     for name, df in (tables or {}).items():
         df.createOrReplaceTempView(name)
     return project_posts(spark.sql(sql))
+
+
+def read_post_source(spark: SparkSession, query: str | None = None, topic: str | None = None,
+                     tables: dict[str, DataFrame] | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """One post source for batch and streaming jobs.
+
+    A non-empty ``query`` wins and gives a batch DataFrame of posts
+    (``id, title, selftext``).  Otherwise ``topic`` gives a streaming
+    DataFrame of decoded messages (``msg_id, publish_time, id, title,
+    selftext, error, payload``) in which rejected messages are kept with their
+    reason for the caller to route.  Callers tell the two apart with
+    ``df.isStreaming``.  Naming neither is an error.
+    """
+    if query and query.strip():
+        return read_query(spark, query, tables)
+    if topic:
+        stream = read_message_stream(spark, topic, max_files_per_trigger)
+        return decode_messages(stream).select("msg_id", "publish_time", "id", "title", "selftext",
+                                              "error", "payload")
+    raise ValueError("name a query or a topic to read posts from")

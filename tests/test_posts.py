@@ -53,3 +53,18 @@ def test_stored_tables_read_with_fixed_schemas(spark, small):
     posts = read_table(spark, small, "posts")
     assert posts.schema["created_utc"].dataType.simpleString() == "bigint"
     assert read_table(spark, small, "gazetteer").schema["metadata"].dataType.simpleString() == "map<string,string>"
+
+
+def test_post_source_needs_a_query_or_a_topic(spark, small):
+    import pytest
+
+    from postlens.sources.posts import read_post_source
+    from postlens.sources.tables import table_path
+
+    with pytest.raises(ValueError):
+        read_post_source(spark)
+    posts = read_table(spark, small, "posts")
+    batch = read_post_source(spark, "SELECT * FROM posts WHERE shard = '2017_01'", tables={"posts": posts})
+    assert not batch.isStreaming and batch.columns == ["id", "title", "selftext"]
+    stream = read_post_source(spark, "  ", topic=table_path(small, "post_messages"))
+    assert stream.isStreaming and "error" in stream.columns
