@@ -1,10 +1,11 @@
 """Post messages: JSON payloads on the post stream.
 
 Decoding is strict and built from Spark's JSON functions only.  The payload
-must be valid UTF-8 holding exactly one JSON object: it is parsed inside a
-two-element array whose second element is a fixed marker, so truncated
-payloads, trailing text, several values, ``null``, arrays and scalars all fail
-to produce ``[<object>, marker]`` and are rejected as ``malformed_json``.  The
+must be valid UTF-8 holding exactly one JSON object: it is parsed once,
+inside a two-element array whose second element is a fixed marker object, so
+truncated payloads, trailing text, several values, ``null``, arrays and
+scalars all fail to produce ``[<object>, marker]`` and are rejected as
+``malformed_json``.  The
 object must carry a non-null ``id`` (key names are case-sensitive), else
 ``missing_id``.  Scalars become their JSON text and nested values their JSON
 text; other keys are ignored.
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 
 from postlens import schemas
 
-# Marker closing the wrapping array; any payload that parses as exactly one
-# value before it is a single JSON value.
-END_MARKER = "postlens-end-of-payload"
-POST_JSON_SCHEMA = "id string, title string, selftext string"
+# Marker object closing the wrapping array; a payload that parses as exactly
+# one value before it is a single JSON value.
+END_KEY = "postlens_end_of_payload"
+POST_FIELDS = "id string, title string, selftext string"
 
 
 def payload_text(value: Column) -> Column:
@@ -28,11 +29,14 @@ def payload_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def _single_object(text: Column) -> Column:
-    """JSON text of the payload's only value when that value is an object, else null."""
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]')), "array<string>")
+def _parse(text: Column) -> Column:
+    """The payload's object as ``struct(id, title, selftext)``, parsed once;
+    null unless the payload is exactly one JSON object."""
+    schema = f"array<struct<{POST_FIELDS.replace(' string', ':string')},{END_KEY}:int>>"
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_KEY}":1}}]')), schema)
     first = F.get(wrapped, 0)
-    ok = (F.size(wrapped) == 2) & (F.get(wrapped, 1) == F.lit(END_MARKER)) & first.startswith("{")
+    ok = (F.size(wrapped) == 2) & (F.get(wrapped, 1)[END_KEY] == 1) & first.isNotNull() \
+        & first[END_KEY].isNull()
     return F.when(F.coalesce(ok, F.lit(False)), first)
 
 
@@ -43,11 +47,9 @@ def decode_messages(messages: DataFrame, value: str = "value") -> DataFrame:
     fields and keep the raw bytes in ``payload``.
     """
     text = payload_text(F.col(value))
-    obj = _single_object(text)
-    post = F.from_json(obj, POST_JSON_SCHEMA)
-    d = messages.withColumn("_text", text).withColumn("_obj", obj).withColumn("_post", post)
+    d = messages.withColumn("_text", text).withColumn("_post", _parse(F.col("_text")))
     err = F.when(F.col("_text").isNull(), F.lit(schemas.INVALID_UTF8)) \
-        .when(F.col("_obj").isNull(), F.lit(schemas.MALFORMED_JSON)) \
+        .when(F.col("_post").isNull(), F.lit(schemas.MALFORMED_JSON)) \
         .when(F.col("_post.id").isNull(), F.lit(schemas.MISSING_ID))
     d = d.withColumn("error", err)
     ok = F.col("error").isNull()
@@ -55,7 +57,7 @@ def decode_messages(messages: DataFrame, value: str = "value") -> DataFrame:
         .withColumn("title", F.when(ok, F.col("_post.title"))) \
         .withColumn("selftext", F.when(ok, F.col("_post.selftext"))) \
         .withColumn("payload", F.when(~ok, F.col(value).cast("binary")))
-    return out.drop("_text", "_obj", "_post")
+    return out.drop("_text", "_post")
 
 
 def encode_value(id_col="id", title="title", selftext="selftext") -> Column:

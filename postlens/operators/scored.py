@@ -26,9 +26,16 @@ from postlens.operators.sentiment import score_docs, score_docs_detected
 from postlens.sources.posts import ROW_KEY, with_row_key
 
 
+_SUPPORTED: dict = {}
+
+
 def language_supported(lexicon: DataFrame, lang: str) -> bool:
-    """True when the lexicon has at least one row for ``lang``."""
-    return lexicon.where(F.col("lang") == F.lit(lang)).limit(1).count() > 0
+    """True when the lexicon has at least one row for ``lang`` (remembered per
+    lexicon plan for the life of the application)."""
+    key = (lexicon.sparkSession.sparkContext.applicationId, lexicon.semanticHash(), lang)
+    if key not in _SUPPORTED:
+        _SUPPORTED[key] = lexicon.where(F.col("lang") == F.lit(lang)).limit(1).count() > 0
+    return _SUPPORTED[key]
 
 
 def score_rows(rows: DataFrame, keys: Sequence[str], lexicon: DataFrame, negators: DataFrame,
