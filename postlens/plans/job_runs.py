@@ -6,6 +6,8 @@ Each function writes into fresh folders below the session's shared folder
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ from postlens.streaming.common import run_to_completion
 from postlens.streaming.jobs import start_annotation_stream
 from postlens.sources.posts import ROW_KEY, read_shard, read_shard_wildcard
 
+LOG = logging.getLogger(__name__)
 DEFAULT_SHARD = J.DEFAULT_SHARD
 DEFAULT_PREFIX = J.DEFAULT_PREFIX
 # Share of rated posts used for training; the rest is held out.
@@ -143,15 +146,20 @@ def _training_set(t: Tables) -> DataFrame:
 
 
 def train_polarity_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Train the polarity model on 80% of the rated posts, save it, and
-    return its predictions on the held-out 20%."""
+    """Train the polarity model on 80% of the rated posts, save it next to the
+    session's other outputs, log its held-out accuracy, and return its
+    predictions on the held-out 20%."""
     t = Tables(spark, root)
     data = _training_set(t).checkpoint()
     model = train_thresholds(data.where(F.col("train")))
-    model.to_frame(spark).write.mode("overwrite").parquet(fresh_dir(spark, "polarity-model"))
-    test = data.where(~F.col("train"))
-    return test.select("id", F.col("label").cast("int").alias("label"),
-                       model.predict("score").alias("predicted"))
+    location = fresh_dir(spark, "polarity-model")
+    model.to_frame(spark).write.mode("errorifexists").parquet(location)
+    test = data.where(~F.col("train")).select(
+        "id", F.col("label").cast("int").alias("label"), model.predict("score").alias("predicted"))
+    accuracy = test.agg(F.avg((F.col("label") == F.col("predicted")).cast("double"))).first()[0]
+    LOG.info("polarity model saved to %s; thresholds %s/%s; held-out accuracy %s",
+             location, model.negative, model.positive, accuracy)
+    return test
 
 
 def score_with_trained_model(spark: SparkSession, root: str) -> DataFrame:

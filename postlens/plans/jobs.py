@@ -197,12 +197,18 @@ def select_backlog(posts: DataFrame, prefix: str, n: int, *done: DataFrame, newe
 
 def decode_and_record(messages: DataFrame, rejects: str, run: str | None = None) -> JobResult:
     """Decode stored messages, record the rejected ones (with raw bytes) as a
-    new run of ``rejects`` and count both outcomes while writing."""
+    new run of ``rejects`` and count valid and rejected messages while
+    writing."""
     run = run or new_run("decode")
     decoded = decode_messages(messages).select("msg_id", "id", "title", "selftext", "error", "payload")
-    bad = decoded.where(F.col("error").isNotNull()).select("id", "error", "payload")
-    n_bad = _write_counted(bad, f"rej-{run}", lambda d: K.append_run(d, rejects, run, schemas.REJECTS))
-    return JobResult(run, decoded, None, {"rejected": n_bad})
+    seen = Observation(f"decode-{run}")
+    counted = decoded.observe(seen, F.count(F.lit(1)).alias("messages"),
+                              F.count(F.col("error")).alias("rejected"))
+    bad = counted.where(F.col("error").isNotNull()).select("id", "error", "payload")
+    K.append_run(bad, rejects, run, schemas.REJECTS)
+    stats = seen.get
+    n, n_bad = int(stats.get("messages") or 0), int(stats.get("rejected") or 0)
+    return JobResult(run, decoded, None, {"valid": n - n_bad, "rejected": n_bad})
 
 
 def replay_backlog(spark: SparkSession, posts: DataFrame, scored_ids: DataFrame, topic: str,

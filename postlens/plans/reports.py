@@ -17,7 +17,7 @@ from postlens.functions.time import day_of, month_of
 from postlens.operators.annotate import entity_table
 from postlens.operators.language import detect_language, with_support
 from postlens.operators.lookups import bounded_broadcast, lexicon_terms, stopword_terms
-from postlens.operators.posts import current_posts, spread, with_body
+from postlens.operators.posts import current_posts, latest_post_version, spread, with_body
 from postlens.operators.scored import score_latest_versions
 from postlens.plans.common import Tables
 from postlens.sources.posts import ROW_KEY
@@ -229,8 +229,8 @@ def sample_posts_for_rating(spark: SparkSession, root: str, fraction: float = 0.
     sampled at the same rate.
     """
     t = Tables(spark, root)
-    cur = current_posts(t.posts.drop(ROW_KEY)).where(~F.col("empty"))
-    langs = detect_language(cur, ["id"], t.stopwords, "und", carry=["community"])
+    latest = with_body(latest_post_version(t.posts.drop(ROW_KEY))).where(~F.col("empty"))
+    langs = detect_language(latest, ["id"], t.stopwords, "und", carry=["community"])
     u = F.xxhash64(F.lit(int(seed)), F.col("id")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2 ** 63))
     return langs.where(u < F.lit(float(fraction))).select("id", "community", "lang")
 

@@ -88,3 +88,12 @@ def test_upsert_equals_scores_of_latest_versions(spark, small):
 def test_other_jobs_run(spark, small, name):
     df = getattr(job_runs, name)(spark, small)
     assert df.count() >= 0
+
+
+def test_failed_publish_fails_the_job(spark, small, fresh):
+    t = Tables(spark, small)
+    blocked = f"{fresh}/file"
+    with open(blocked, "w") as fh:
+        fh.write("not a folder")
+    with pytest.raises(Exception):
+        J.replay_backlog(spark, t.posts, t.scored_ids, f"{blocked}/topic", n=5)
