@@ -12,11 +12,11 @@ from postlens.plans.jobs import annotated_rows
 from postlens.operators.annotate import empty_entities, entity_table
 from postlens.operators.language import detect_language, with_support
 from postlens.operators.names import unlinked_name_occurrences
-from postlens.operators.posts import current_posts, done_ids, spread, with_body
+from postlens.operators.posts import current_posts, done_ids, limit_batch, skip_processed, spread, with_body
 from postlens.operators.scored import score_every_row
 from postlens.operators.sentiment import score_docs, sentence_scores
 from postlens.plans.common import Tables
-from postlens.sources.posts import ROW_KEY, read_shard
+from postlens.sources.posts import ROW_KEY, read_shard, with_row_key
 
 DEFAULT_SHARD = "2017_04"
 
@@ -126,3 +126,15 @@ def entity_report(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     ann, _ = annotated_rows(t.posts, t.lexicon, t.negators, t.gazetteer, "en")
     return report_of(ann)
+
+
+def unscored_month_sentiment(spark: SparkSession, root: str, shard: str = DEFAULT_SHARD,
+                             n: int = 100000, lang: str = "en") -> DataFrame:
+    """Sentiment of the next capped run of unscored posts of one month, without
+    writing it: the month's rows whose id is not yet scored, the first ``n``
+    by id, scored in a fixed language; blank bodies are left out."""
+    t = Tables(spark, root)
+    rows = skip_processed(read_shard(t.posts, shard), t.scored_ids)
+    taken = with_row_key(limit_batch(rows.select("id", "title", "selftext"), n))
+    b = with_body(spread(taken, ROW_KEY)).where(~F.col("empty")).withColumn("lang", F.lit(lang))
+    return score_docs(b, [ROW_KEY], t.lexicon, t.negators, carry=["id"]).select("id", "score", "magnitude")

@@ -23,7 +23,7 @@ from postlens.operators.learning import learn_valences
 from postlens.operators.language import detect_language
 from postlens.plans import jobs as J
 from postlens.plans.common import Tables
-from postlens.session import fresh_dir
+from postlens.session import checkpointed, fresh_dir
 from postlens.plans.upsert import upsert_months
 from postlens.sinks import tables as K
 from postlens.sinks.topic import publish
@@ -150,7 +150,7 @@ def train_polarity_classifier(spark: SparkSession, root: str) -> DataFrame:
     session's other outputs, log its held-out accuracy, and return its
     predictions on the held-out 20%."""
     t = Tables(spark, root)
-    data = _training_set(t).checkpoint()
+    data = checkpointed(_training_set(t))
     model = train_thresholds(data.where(F.col("train")))
     location = fresh_dir(spark, "polarity-model")
     model.to_frame(spark).write.mode("errorifexists").parquet(location)

@@ -548,6 +548,17 @@ BACKFILL_SENTIMENT_SCORES = MONTH_ROWS.replace("{where}", """shard = '2017_04'
 REBUILD_SHARD_SENTIMENT_SCORES = MONTH_ROWS.replace("{where}", "shard = '2017_04'")
 
 
+UNSCORED_MONTH_SENTIMENT = f"""
+WITH rows AS (
+  SELECT row_number() OVER () AS rid, *, {BODY} AS body FROM posts p
+  WHERE shard = '2017_04' AND NOT EXISTS (SELECT 1 FROM scored_ids s WHERE s.id = p.id)),
+ok_rows AS (SELECT * FROM rows WHERE {HAS_WORD.format('body')}),
+docs AS (SELECT rid, 'en' AS lang, body FROM ok_rows),
+{SENTENCE_SCORES}
+SELECT r.id, d.score, d.magnitude FROM ok_rows r JOIN doc_scores d ON d.rid = r.rid
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL text."""
     return {
@@ -591,4 +602,5 @@ def oracle_queries() -> dict[str, str]:
         "lexicon_coverage": LEXICON_COVERAGE,
         "upsert_post_sentiment": UPSERT_POST_SENTIMENT,
         "retry_rejected_posts": RETRY_REJECTED_POSTS,
+        "unscored_month_sentiment": UNSCORED_MONTH_SENTIMENT,
     }

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -54,3 +54,10 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared folder for one run's output."""
     return f"{shared_dir(spark)}/postlens/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back, cutting its lineage
+    (a lost executor then re-reads the files instead of recomputing)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
