@@ -4,3 +4,5 @@ from postlens.functions.text import (
     compose_body, has_text, split_sentences, tokens, content_key,
 )
 from postlens.functions.time import month_of, day_of
+
+__all__ = ["compose_body", "has_text", "split_sentences", "tokens", "content_key", "month_of", "day_of"]

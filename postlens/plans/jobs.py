@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from postlens import schemas
 from postlens.operators.annotate import annotate, annotation_columns, empty_entities
 from postlens.operators.messages import decode_messages, encode_messages
-from postlens.operators.posts import done_ids, limit_batch, newest_first, skip_processed, spread
-from postlens.operators.posts import with_body
+from postlens.operators.posts import (done_ids, limit_batch, newest_first, skip_processed, spread,
+                                      with_body)
 from postlens.operators.scored import language_supported, score_latest_versions, score_rows
 from postlens.sinks import tables as K
 from postlens.sinks.topic import publish
