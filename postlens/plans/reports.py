@@ -69,7 +69,7 @@ def daily_sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
         .select(F.date_add("day", F.col("k")).alias("day"), "posts", "total") \
         .groupBy("day").agg(F.sum("posts").alias("n7"), F.sum("total").alias("t7"))
     return full.join(carried, "day", "left").select(
-        "day", "posts", (F.col("total") / F.col("posts")).alias("mean_score"),
+        "day", "posts", F.try_divide("total", "posts").alias("mean_score"),
         (F.col("t7") / F.col("n7")).alias("avg7"))
 
 
