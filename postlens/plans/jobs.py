@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from postlens import schemas
 from postlens.operators.annotate import annotate, annotation_columns, empty_entities
 from postlens.operators.messages import decode_messages, encode_messages
+from postlens.operators.models import annotate_with_model
 from postlens.operators.posts import (done_ids, limit_batch, newest_first, skip_processed, spread,
                                       with_body)
 from postlens.operators.scored import language_supported, score_latest_versions, score_rows
+from postlens.session import checkpointed
 from postlens.sinks import tables as K
 from postlens.sinks.topic import publish
 from postlens.sources.posts import ROW_KEY, read_shard, read_shard_wildcard, with_row_key
@@ -247,3 +249,24 @@ def retry_rejected(spark: SparkSession, posts: DataFrame, prior_rejects: DataFra
     failed = K.read_output(spark, rejects, schemas.REJECTS).where(F.col("run") == run) \
         .select("id", "error", F.lit(None).cast("double").alias("score"), F.lit(None).cast("double").alias("magnitude"))
     return JobResult(run, written.unionByName(failed), None, {"scored": n_out, "rejected": n_rej})
+
+
+def annotate_posts_with_model(spark: SparkSession, posts: DataFrame, model_factory, output: str,
+                              rejects: str, max_attempts: int = 1, delay: float = 0.0,
+                              retry_on: tuple = (Exception,), run: str | None = None) -> JobResult:
+    """Annotate posts with a caller's model and append results and rejects.
+
+    The model's output is checkpointed to the shared folder before it is
+    split, so each post is sent to the model once (per attempt) even though
+    two tables are written from it.
+    """
+    run = run or new_run("model")
+    scored = checkpointed(annotate_with_model(posts.select("id", "title", "selftext"), model_factory,
+                                              max_attempts, delay, retry_on))
+    ok = annotation_columns(scored.where(F.col("error").isNull()))
+    rej = _rejects(scored.where(F.col("error").isNotNull()))
+    n_out = _write_counted(ok, f"out-{run}", lambda d: K.append_run(d, output, run, schemas.ANNOTATION))
+    n_rej = _write_counted(rej, f"rej-{run}", lambda d: K.append_run(d, rejects, run, schemas.REJECTS))
+    out = K.read_output(spark, output, schemas.ANNOTATION).where(F.col("run") == run)
+    rj = K.read_output(spark, rejects, schemas.REJECTS).where(F.col("run") == run)
+    return JobResult(run, out, rj, {"annotated": n_out, "rejected": n_rej})

@@ -75,3 +75,13 @@ def test_trained_model_meets_the_quality_bar(spark, data_root):
     assert acc >= 0.45
     overall = lexicon.where("label = predicted").agg(F.sum("share")).first()[0]
     assert acc >= overall - 0.1
+
+
+def test_model_job_writes_results_and_rejects(spark, fresh):
+    from postlens.plans.jobs import annotate_posts_with_model
+
+    posts = spark.createDataFrame([(str(i), "t", None) for i in range(12)], "id string, title string, selftext string")
+    r = annotate_posts_with_model(spark, posts, FlakyModel, f"{fresh}/o", f"{fresh}/r", max_attempts=3)
+    assert r.counts == {"annotated": 9, "rejected": 3}
+    assert sorted(x["id"] for x in r.rejects.collect()) == ["11", "3", "7"]
+    assert {x["error"] for x in r.rejects.collect()} == {"model_error"}
