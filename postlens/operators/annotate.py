@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens import schemas
-from postlens.operators.entities import entity_lists, entity_rows, sentence_candidates
-from postlens.operators.sentiment import document_scores, sentence_rows, sentence_scores
+from postlens.operators.entities import analysed_sentences, post_analysis
+from postlens.operators.sentiment import document_scores, sentence_scores
 
 
 def empty_entities() -> Column:
@@ -24,10 +24,12 @@ def entity_field(entities: Column) -> Column:
         *[e[f.name].cast(f.dataType).alias(f.name) for f in schemas.ENTITY.fields]))
 
 
-def unscored_sentences(docs: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    """Sentence rows without sentiment (for entity work that needs no scores)."""
-    return sentence_rows(docs, keys, carry).select(
-        *keys, *carry, "sentence", F.lit(0).alias("hits"), F.lit(None).cast("long").alias("m"))
+def analysed_posts(docs: DataFrame, keys: Sequence[str], lexicon: DataFrame | None,
+                   negators: DataFrame | None, gazetteer: DataFrame,
+                   carry: Sequence[str] = ()) -> DataFrame:
+    """Per key: ``score``, ``magnitude`` and the full ``entities`` array, from
+    one pass over the text."""
+    return post_analysis(analysed_sentences(docs, keys, lexicon, negators, gazetteer, carry), keys, carry)
 
 
 def entity_table(docs: DataFrame, keys: Sequence[str], lexicon: DataFrame | None,
@@ -36,14 +38,10 @@ def entity_table(docs: DataFrame, keys: Sequence[str], lexicon: DataFrame | None
     """Flat entities: (keys, carry, name, salience, magnitude, score,
     wikipedia, mid, mentions, first).  Without a lexicon the sentiment fields
     are 0.0."""
-    if lexicon is None:
-        sent = unscored_sentences(docs, keys)
-    else:
-        sent = sentence_scores(docs, keys, lexicon, negators)
-    ents = entity_rows(sent, sentence_candidates(docs, keys, gazetteer), keys)
-    if carry:
-        ents = ents.join(docs.select(*keys, *carry), list(keys))
-    return ents
+    per = analysed_posts(docs, keys, lexicon, negators, gazetteer, carry)
+    return per.select(*keys, *carry, F.explode("entities").alias("e")).select(
+        *keys, *carry, "e.name", "e.salience", "e.magnitude", "e.score", "e.wikipedia", "e.mid",
+        "e.mentions", "e.first")
 
 
 def annotate(docs: DataFrame, keys: Sequence[str], lexicon: DataFrame, negators: DataFrame,
@@ -53,14 +51,11 @@ def annotate(docs: DataFrame, keys: Sequence[str], lexicon: DataFrame, negators:
     ``docs`` has unique ``keys``, ``lang`` and ``body``.  Without a gazetteer
     (post-level scoring) the entity list is empty.
     """
-    sent = sentence_scores(docs, keys, lexicon, negators, carry)
-    doc = document_scores(sent, keys, carry)
     if gazetteer is None:
-        return doc.withColumn("entity", empty_entities())
-    ents = entity_rows(sent.drop(*carry), sentence_candidates(docs, keys, gazetteer, carry), keys)
-    lists = entity_lists(ents, keys)
-    return doc.join(lists, list(keys), "left").withColumn(
-        "entity", F.coalesce(entity_field(F.col("entities")), empty_entities())).drop("entities")
+        sent = sentence_scores(docs, keys, lexicon, negators, carry)
+        return document_scores(sent, keys, carry).withColumn("entity", empty_entities())
+    per = analysed_posts(docs, keys, lexicon, negators, gazetteer, carry)
+    return per.withColumn("entity", entity_field(F.col("entities"))).drop("entities")
 
 
 def annotation_columns(df: DataFrame) -> DataFrame:

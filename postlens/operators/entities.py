@@ -1,22 +1,24 @@
 """Gazetteer entities: mentions, salience, per-entity sentiment and links.
 
 A mention is a run of one to three tokens of one sentence that equals a
-gazetteer alias (compared in lower case; accents must match).  Token rows are
-first semi-joined with the broadcast set of alias head words, so n-grams are
-built only where an alias can start, then joined with the broadcast alias
-table, which also carries each entity's links.  The candidates of a sentence
-are gathered into one row (an aggregation over the sparse candidate rows
-only).
+gazetteer alias (compared in lower case; accents must match).  In the same
+pass over the text that scores sentences, each token is looked up in the
+broadcast set of alias head words; only head tokens fan out into n-grams,
+which meet the broadcast alias table (carrying each entity's links), and the
+candidates of a sentence are gathered into its row.
 
-Then, all on compact rows:
+Then, on compact rows:
 
 * a candidate inside a longer one, or overlapping a longer one that starts
-  earlier in the same sentence, is dropped (array filter within the
+  earlier in the same sentence, is dropped (an array filter within the
   sentence's row, bounded by the sentence's length);
 * an entity's weight is 2 per mention in sentence 0 (normally the title) and
   1 elsewhere, and its salience is its share of the post's weight;
 * its score and magnitude follow the post rule over the distinct sentences
-  that mention it (a join with the sentence scores).
+  that mention it.
+
+A post's sentences meet once, by post key; everything after that reuses the
+partitioning, so the whole annotation needs two shuffles of compact rows.
 """
 
 from __future__ import annotations
@@ -26,9 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.functions.text import tokens
 from postlens.operators.lookups import alias_table, bounded_broadcast
-from postlens.operators.sentiment import sentence_rows
+from postlens.operators.sentiment import lookup_with_negators, sentence_m, signed_valence, token_rows
 
 MAX_ALIAS_TOKENS = 3
 # Mention weight in the first sentence (normally the title) and elsewhere.
@@ -36,35 +37,6 @@ TITLE_WEIGHT = 2
 BODY_WEIGHT = 1
 
 
-def sentence_candidates(docs: DataFrame, keys: Sequence[str], gazetteer: DataFrame,
-                        carry: Sequence[str] = ()) -> DataFrame:
-    """Per (key, sentence) with an alias match: ``cands``, an array of
-    ``struct(pos, n, name, wikipedia, mid)``.
-
-    ``carry`` columns are read along with the text (and dropped): passing the
-    same ones as the sentiment pass keeps both reading identical input, so
-    Spark computes that input once.
-    """
-    at = alias_table(gazetteer)
-    heads = bounded_broadcast(at.select(F.col("head").alias("term")).distinct(), gazetteer)
-    aliases = bounded_broadcast(at.select(
-        F.col("alias").alias("gram"), "name",
-        F.try_element_at("metadata", F.lit("wikipedia_url")).alias("wikipedia"),
-        F.try_element_at("metadata", F.lit("mid")).alias("mid")), gazetteer)
-    s = sentence_rows(docs, keys, [*carry, "lang"] if "lang" in docs.columns else carry)
-    t = s.select(*keys, "sentence", tokens("text").alias("toks"))
-    e = t.select(*keys, "sentence", "toks", F.posexplode("toks").alias("pos", "term"))
-    h = e.join(heads, "term", "left_semi")
-    pos = F.col("pos")
-    longest = F.least(F.lit(MAX_ALIAS_TOKENS), F.size("toks") - pos)
-    grams = F.transform(F.sequence(F.lit(1), longest),
-                        lambda n: F.struct(n.alias("n"), F.array_join(F.slice("toks", pos + 1, n), " ").alias("gram")))
-    g = h.select(*keys, "sentence", "pos", F.explode(grams).alias("c"))
-    m = g.select(*keys, "sentence", "pos", "c.n", "c.gram").join(aliases, "gram")
-    return m.groupBy(*keys, "sentence").agg(
-        F.collect_list(F.struct("pos", "n", "name", "wikipedia", "mid")).alias("cands"))
-
-
 def _kept(cands: Column) -> Column:
     """Candidates of one sentence that lie in no longer candidate and overlap
     no longer candidate starting earlier."""
@@ -76,42 +48,98 @@ def _weight(sentence: Column) -> Column:
     return F.when(sentence == 0, F.lit(TITLE_WEIGHT)).otherwise(F.lit(BODY_WEIGHT))
 
 
-def entity_rows(sentences: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per (key, entity): ``name, salience, magnitude, score,
-    wikipedia, mid, mentions, first``.
-
-    ``sentences`` has (keys, sentence, hits, m) and ``candidates`` (keys,
-    sentence, cands).  Mentions are counted per (key, name, sentence) first,
-    so a sentence mentioning an entity twice enters its sentiment once.
-    """
-    c = candidates.select(*keys, "sentence", F.explode(_kept(F.col("cands"))).alias("x"))
-    c = c.select(*keys, "sentence", "x.name", "x.wikipedia", "x.mid")
-    per_sentence = c.groupBy(*keys, "name", "wikipedia", "mid", "sentence").agg(
-        F.count(F.lit(1)).alias("k"))
-    j = per_sentence.join(sentences.select(*keys, "sentence", "hits", "m"), [*keys, "sentence"], "left")
-    m = F.when(F.col("hits") > 0, F.col("m"))
-    per = j.groupBy(*keys, "name", "wikipedia", "mid").agg(
-        F.sum("k").cast("int").alias("mentions"),
-        F.min("sentence").cast("int").alias("first"),
-        F.sum(F.col("k") * _weight(F.col("sentence"))).alias("weight"),
-        F.coalesce(F.sum(m) / (F.lit(1e6) * F.count(m)), F.lit(0.0)).alias("score"),
-        F.coalesce(F.sum(F.abs(m)) / F.lit(1e6), F.lit(0.0)).alias("magnitude"))
-    total = F.sum("weight").over(Window.partitionBy(*keys))
-    return per.withColumn("salience", F.col("weight") / total).select(
-        *keys, "name", "salience", "magnitude", "score", "wikipedia", "mid", "mentions", "first")
-
-
-def entity_lists(entities: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key with entities: ``entities`` sorted by salience descending, then name."""
-    fields = ["name", "salience", "magnitude", "score", "wikipedia", "mid", "mentions", "first"]
-    order = F.struct((-F.col("salience")).alias("k"), F.col("name").alias("n"),
-                     F.struct(*fields).alias("e"))
-    return entities.groupBy(*keys).agg(
-        F.transform(F.sort_array(F.collect_list(order)), lambda x: x["e"]).alias("entities"))
-
-
 def kept_mentions(docs: DataFrame, keys: Sequence[str], gazetteer: DataFrame) -> DataFrame:
     """Kept mentions as rows: (keys, sentence, pos, n, name)."""
-    c = sentence_candidates(docs, keys, gazetteer)
+    c = analysed_sentences(docs, keys, None, None, gazetteer)
     return c.select(*keys, "sentence", F.explode(_kept(F.col("cands"))).alias("x")) \
         .select(*keys, "sentence", "x.pos", "x.n", "x.name")
+
+
+def analysed_sentences(docs: DataFrame, keys: Sequence[str], lexicon: DataFrame | None,
+                       negators: DataFrame | None, gazetteer: DataFrame,
+                       carry: Sequence[str] = ()) -> DataFrame:
+    """Sentiment and alias candidates of every sentence in one pass over the text.
+
+    Each token is looked up in the broadcast lexicon (with its language's
+    negation words) and in the broadcast set of alias head words; only head
+    tokens fan out into their 1-3-token n-grams, which meet the broadcast
+    alias table.  One aggregation per (key, sentence) then yields ``hits``,
+    ``v``, ``m`` and ``cands`` (struct(pos, n, name, wikipedia, mid)).
+    Without a lexicon every sentence has 0 hits.
+    """
+    at = alias_table(gazetteer)
+    heads = bounded_broadcast(at.select(F.col("head").alias("term")).distinct()
+                              .withColumn("is_head", F.lit(True)), gazetteer)
+    aliases = bounded_broadcast(at.select(
+        F.col("alias").alias("gram"), "name",
+        F.try_element_at("metadata", F.lit("wikipedia_url")).alias("wikipedia"),
+        F.try_element_at("metadata", F.lit("mid")).alias("mid")), gazetteer)
+    tok = token_rows(docs.select(*keys, *carry, "lang", "body"), keys, [*carry, "lang"])
+    if lexicon is not None:
+        tok = tok.join(lookup_with_negators(lexicon, negators), ["lang", "term"], "left")
+        signed = signed_valence(F.col("valence"), F.col("negs"))
+    else:
+        signed = F.lit(None).cast("int")
+    tok = tok.join(heads, "term", "left")
+    pos = F.col("pos")
+    longest = F.least(F.lit(MAX_ALIAS_TOKENS), F.size("toks") - pos)
+    grams = F.when(F.col("is_head"), F.transform(F.sequence(F.lit(1), longest), lambda n: F.struct(
+        n.alias("n"), F.array_join(F.slice("toks", pos + 1, n), " ").alias("gram"))))
+    g = tok.select(*keys, *carry, "sentence", "pos", signed.alias("signed"), F.explode_outer(grams).alias("c"))
+    g = g.select(*keys, *carry, "sentence", "pos", "signed", F.col("c.n").alias("n"), F.col("c.gram").alias("gram"))
+    m = g.join(aliases, "gram", "left")
+    once = F.col("n").isNull() | (F.col("n") == 1)
+    agg = m.groupBy(*keys, *carry, "sentence").agg(
+        F.coalesce(F.sum(F.when(once, F.col("signed"))), F.lit(0)).alias("v"),
+        F.count(F.when(once, F.col("signed"))).cast("int").alias("hits"),
+        F.collect_list(F.when(F.col("name").isNotNull(),
+                              F.struct("pos", "n", "name", "wikipedia", "mid"))).alias("cands"))
+    return agg.select(*keys, *carry, "sentence", "hits", F.col("v").cast("int").alias("v"),
+                      F.when(F.col("hits") > 0, sentence_m(F.col("v"))).alias("m"), "cands")
+
+
+def post_analysis(sentences: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """Per key: ``score``, ``magnitude`` and ``entities`` (sorted by salience
+    descending, then name; each with salience, magnitude, score, wikipedia,
+    mid, mentions and first) from :func:`analysed_sentences` rows.
+
+    The sentences of a post are brought together once (by key); the entity
+    grouping and the post's totals are then computed without another
+    shuffle.
+    """
+    kept = _kept(F.col("cands"))
+    names = F.array_distinct(F.transform(kept, lambda x: F.struct(
+        x["name"].alias("name"), x["wikipedia"].alias("wikipedia"), x["mid"].alias("mid"))))
+    per_name = F.transform(names, lambda e: F.struct(
+        e["name"].alias("name"), e["wikipedia"].alias("wikipedia"), e["mid"].alias("mid"),
+        F.size(F.filter(kept, lambda x: x["name"] == e["name"])).alias("k")))
+    rows = sentences.select(*keys, *carry, "sentence", "hits", "m",
+                            F.posexplode_outer(per_name).alias("i", "e"))
+    # Each sentence counts once towards the post, whatever its mentions.
+    m_doc = F.when(F.col("i").isNull() | (F.col("i") == 0), F.col("m"))
+    weight = F.col("e.k") * _weight(F.col("sentence"))
+    w = Window.partitionBy(*keys)
+    rows = rows.select("*", F.sum(m_doc).over(w).alias("doc_sum"), F.count(m_doc).over(w).alias("doc_n"),
+                       F.sum(F.abs(m_doc)).over(w).alias("doc_abs"), F.sum(weight).over(w).alias("total_w"),
+                       weight.alias("weight"))
+    m = F.when(F.col("hits") > 0, F.col("m"))
+    doc_cols = ["doc_sum", "doc_n", "doc_abs", "total_w"]
+    per = rows.groupBy(*keys, *carry, *doc_cols, F.col("e.name").alias("name"),
+                       F.col("e.wikipedia").alias("wikipedia"), F.col("e.mid").alias("mid")).agg(
+        F.sum("e.k").cast("int").alias("mentions"),
+        F.min("sentence").cast("int").alias("first"),
+        F.sum("weight").alias("weight"),
+        F.coalesce(F.sum(m) / (F.lit(1e6) * F.count(m)), F.lit(0.0)).alias("escore"),
+        F.coalesce(F.sum(F.abs(m)) / F.lit(1e6), F.lit(0.0)).alias("emagnitude"))
+    entity = F.struct(F.col("name"), (F.col("weight") / F.col("total_w")).alias("salience"),
+                      F.col("emagnitude").alias("magnitude"), F.col("escore").alias("score"),
+                      "wikipedia", "mid", "mentions", "first")
+    order = F.struct((-(F.col("weight") / F.col("total_w"))).alias("k"), F.col("name").alias("n"),
+                     entity.alias("e"))
+    out = per.groupBy(*keys, *carry, *doc_cols).agg(
+        F.collect_list(F.when(F.col("name").isNotNull(), order)).alias("ents"))
+    return out.select(
+        *keys, *carry,
+        F.coalesce(F.col("doc_sum") / (F.lit(1e6) * F.col("doc_n")), F.lit(0.0)).alias("score"),
+        F.coalesce(F.col("doc_abs") / F.lit(1e6), F.lit(0.0)).alias("magnitude"),
+        F.transform(F.sort_array("ents"), lambda x: x["e"]).alias("entities"))

@@ -38,13 +38,16 @@ def sentence_rows(docs: DataFrame, keys: Sequence[str], extra: Sequence[str] = (
                        F.posexplode(split_sentences("body")).alias("sentence", "text"))
 
 
-def _token_rows(docs: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+def token_rows(docs: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+    """One row per token: ``sentence``, the sentence's ``toks``, ``pos`` and ``term``."""
     s = sentence_rows(docs, keys, extra)
     t = s.select(*keys, *extra, "sentence", tokens("text").alias("toks"))
     return t.select(*keys, *extra, "sentence", "toks", F.posexplode("toks").alias("pos", "term"))
 
 
-def _signed(valence: Column, negs: Column) -> Column:
+def signed_valence(valence: Column, negs: Column) -> Column:
+    """The valence, negated when a word of ``negs`` is among the three tokens
+    before position ``pos`` of ``toks`` (null when the token has no valence)."""
     pos = F.col("pos")
     before = F.slice("toks", F.greatest(pos - (NEGATION_WINDOW - 1), F.lit(1)),
                      F.least(pos, F.lit(NEGATION_WINDOW)))
@@ -65,7 +68,7 @@ def _finish(agg: DataFrame, cols: Sequence[str]) -> DataFrame:
                       F.when(hits > 0, sentence_m(F.col("v"))).alias("m"))
 
 
-def _lookup_with_negators(lexicon: DataFrame, negators: DataFrame) -> DataFrame:
+def lookup_with_negators(lexicon: DataFrame, negators: DataFrame) -> DataFrame:
     """Lexicon rows carrying the negation words of their language, broadcast."""
     return bounded_broadcast(lexicon_terms(lexicon).join(negator_sets(negators), "lang", "left"), lexicon)
 
@@ -79,10 +82,10 @@ def sentence_scores(docs: DataFrame, keys: Sequence[str], lexicon: DataFrame,
     ``carry`` columns are constant per key and ride along as grouping keys,
     which keeps the aggregation a hash aggregation with fixed-width buffers.
     """
-    lex = _lookup_with_negators(lexicon, negators)
+    lex = lookup_with_negators(lexicon, negators)
     d = docs.select(*keys, *carry, "lang", "body")
-    j = _token_rows(d, keys, [*carry, "lang"]).join(lex, ["lang", "term"], "left")
-    rows = j.select(*keys, *carry, "sentence", _signed(F.col("valence"), F.col("negs")).alias("signed"))
+    j = token_rows(d, keys, [*carry, "lang"]).join(lex, ["lang", "term"], "left")
+    rows = j.select(*keys, *carry, "sentence", signed_valence(F.col("valence"), F.col("negs")).alias("signed"))
     agg = rows.groupBy(*keys, *carry, "sentence").agg(
         F.coalesce(F.sum("signed"), F.lit(0)).alias("v"), F.count("signed").alias("hits"))
     return _finish(agg, [*keys, *carry])
@@ -98,9 +101,9 @@ def sentence_scores_by_language(docs: DataFrame, keys: Sequence[str], lexicon: D
     compact rows.  Returns ``(keys, lang, sentence, hits, v, m)`` for
     sentences with at least one hit in ``lang``.
     """
-    lex = _lookup_with_negators(lexicon, negators)
-    j = _token_rows(docs.select(*keys, "body"), keys).join(lex, "term")
-    rows = j.select(*keys, "lang", "sentence", _signed(F.col("valence"), F.col("negs")).alias("signed"))
+    lex = lookup_with_negators(lexicon, negators)
+    j = token_rows(docs.select(*keys, "body"), keys).join(lex, "term")
+    rows = j.select(*keys, "lang", "sentence", signed_valence(F.col("valence"), F.col("negs")).alias("signed"))
     agg = rows.groupBy(*keys, "lang", "sentence").agg(
         F.sum("signed").alias("v"), F.count("signed").alias("hits"))
     return _finish(agg, [*keys, "lang"])
