@@ -98,7 +98,8 @@ def entity_cooccurrence(spark: SparkSession, root: str, min_posts: int = 3) -> D
     An entity in fewer than ``min_posts`` posts cannot be in such a pair, so
     mentions are pruned to frequent entities before pairing; the pairs of a
     post are then produced by a join on the post id, counted with map-side
-    partial aggregation.
+    partial aggregation.  A post's pairs are bounded by the entities its own
+    text names, so no group grows with the size of the data.
     """
     e = post_entities(Tables(spark, root)).select("id", "name")
     counts = e.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
