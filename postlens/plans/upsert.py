@@ -2,10 +2,14 @@
 
 Months are merged in name order, each as one batch.  Within a batch an id
 takes its latest version; the batch inserts new ids and replaces a stored id
-when its crawl is newer (an equal crawl replaces only when the body differs),
-so replaying a batch changes nothing.  Only inserted or replaced posts are
-scored.  Each merge writes a new version of the table and reads only the
-previous one, so no job overwrites the data it reads.
+when its crawl is newer (an equal crawl replaces only when the body differs).
+Only inserted or replaced posts are scored.
+
+The table is kept as a log of changes partitioned by batch: a batch writes
+only its own changed rows, into its own partition (so a replayed batch
+overwrites exactly what it wrote before and changes nothing), and the
+current table is the latest change of each id.  No batch rewrites the rows
+of another, and nothing overwrites what it reads.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from pyspark.sql import types as T
 from postlens.functions.text import content_key
 from postlens.operators.posts import latest_post_version, with_body
 from postlens.operators.sentiment import score_docs
+from postlens.sinks import tables as K
 from postlens.sources.posts import ROW_KEY
 
 TABLE = T.StructType([
@@ -29,9 +34,19 @@ TABLE = T.StructType([
 ])
 
 
+def current_table(spark: SparkSession, log: str, before: str | None = None) -> DataFrame:
+    """The keyed table: the latest change of each id, over the batches
+    written so far (or only those named before ``before``)."""
+    changes = K.read_output(spark, log, TABLE)
+    if before is not None:
+        changes = changes.where(F.col("run") < F.lit(before))
+    latest = changes.groupBy("id").agg(F.max_by(F.struct(*TABLE.fieldNames()), "run").alias("row"))
+    return latest.select(*[F.col("row." + c).alias(c) for c in TABLE.fieldNames()])
+
+
 def merge_batch(table: DataFrame, batch: DataFrame, lexicon: DataFrame, negators: DataFrame,
                 lang: str) -> DataFrame:
-    """The keyed table after merging one batch of post rows into it."""
+    """The rows a batch inserts or replaces in the keyed table, scored."""
     latest = with_body(latest_post_version(batch)).withColumn("digest", content_key("body"))
     old = table.select("id", F.col("retrieved_on").alias("old_r"), F.col("digest").alias("old_d"))
     cand = latest.join(old, "id", "left")
@@ -41,21 +56,20 @@ def merge_batch(table: DataFrame, batch: DataFrame, lexicon: DataFrame, negators
     docs = changed.where(~F.col("empty")).select("id", F.lit(lang).alias("lang"), "body")
     scores = score_docs(docs, ["id"], lexicon, negators)
     fresh = changed.select("id", "shard", "retrieved_on", "digest").join(scores, "id", "left")
-    kept = table.join(changed.select("id"), "id", "left_anti")
-    return kept.unionByName(fresh.select(*TABLE.fieldNames()))
+    return fresh.select(*TABLE.fieldNames())
 
 
 def upsert_months(spark: SparkSession, posts: DataFrame, lexicon: DataFrame, negators: DataFrame,
                   location: str, lang: str = "en") -> DataFrame:
-    """Merge every month of ``posts`` in name order into a keyed table under
+    """Merge every month of ``posts`` in name order into the keyed table at
     ``location``; returns the final table (id, shard, retrieved_on, score,
     magnitude)."""
     posts = posts.drop(ROW_KEY)
     months = [r["shard"] for r in posts.select("shard").distinct().orderBy("shard").collect()]
-    table = spark.createDataFrame([], TABLE)
+    log = f"{location}/changes"
     for i, month in enumerate(months):
-        merged = merge_batch(table, posts.where(F.col("shard") == month), lexicon, negators, lang)
-        path = f"{location}/version={i:05d}"
-        merged.write.mode("errorifexists").parquet(path)
-        table = spark.read.schema(TABLE).parquet(path)
-    return table.select("id", "shard", "retrieved_on", "score", "magnitude")
+        run = f"batch-{i:06d}"
+        state = current_table(spark, log, before=run)
+        changes = merge_batch(state, posts.where(F.col("shard") == month), lexicon, negators, lang)
+        K.overwrite_run(changes, log, run, TABLE)
+    return current_table(spark, log).select("id", "shard", "retrieved_on", "score", "magnitude")

@@ -10,6 +10,7 @@ from postlens.operators.posts import skip_processed
 from postlens.plans import jobs as J
 from postlens.plans import job_runs
 from postlens.plans.common import Tables
+from postlens.plans.upsert import TABLE, current_table, merge_batch
 from postlens.sinks import tables as K
 from postlens.sources.posts import read_shard
 
@@ -97,3 +98,21 @@ def test_failed_publish_fails_the_job(spark, small, fresh):
         fh.write("not a folder")
     with pytest.raises(Exception):
         J.replay_backlog(spark, t.posts, t.scored_ids, f"{blocked}/topic", n=5)
+
+
+def test_replaying_an_upsert_batch_changes_nothing(spark, small, fresh):
+    t = Tables(spark, small)
+    posts = t.posts.drop("_row")
+    log = f"{fresh}/changes"
+    for i, month in enumerate(["2016_12", "2017_01"]):
+        state = current_table(spark, log, before=f"batch-{i:06d}")
+        K.overwrite_run(merge_batch(state, posts.where(F.col("shard") == month), t.lexicon, t.negators, "en"),
+                         log, f"batch-{i:06d}", TABLE)
+    before = _sorted(current_table(spark, log), ("id", "shard", "retrieved_on", "score"))
+    state = current_table(spark, log, before="batch-000001")
+    K.overwrite_run(merge_batch(state, posts.where(F.col("shard") == "2017_01"), t.lexicon, t.negators, "en"),
+                     log, "batch-000001", TABLE)
+    assert _sorted(current_table(spark, log), ("id", "shard", "retrieved_on", "score")) == before
+    again = merge_batch(current_table(spark, log), posts.where(F.col("shard") == "2017_01"),
+                        t.lexicon, t.negators, "en")
+    assert again.count() == 0
