@@ -1,4 +1,4 @@
-"""Reference SQL stating what queries return, for DuckDB over the stored
+"""Oracle SQL stating what queries return, for DuckDB over the stored
 tables registered as views under their own names.
 
 The tests run each statement next to its Spark query and compare the rows.
