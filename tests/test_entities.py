@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from fixtures import GAZETTEER_SCHEMA, lookups, worked_posts
 from postlens.operators.annotate import annotate, entity_table
+from postlens.operators.entities import kept_mentions
+from postlens.operators.names import unlinked_name_occurrences
 from postlens.operators.posts import with_body
 
 
@@ -67,3 +69,16 @@ def test_case_is_ignored_but_accents_must_match(spark):
                                   "id string, title string, selftext string")
     rows = entity_table(_docs(posts), ["id"], None, None, gaz).collect()
     assert [(r["id"], r["mentions"]) for r in rows] == [("u", 1)]
+
+
+def test_unlinked_names(spark):
+    _, _, gaz = lookups(spark)
+    posts = spark.createDataFrame(
+        [("n1", "Today Big Red Fox met Acme Co at Blue Lake Park Area Now", "and Kim")],
+        "id string, title string, selftext string")
+    docs = _docs(posts)
+    got = sorted((r["start"], r["name"]) for r in
+                 unlinked_name_occurrences(docs, kept_mentions(docs, ["id"], gaz)).collect())
+    # a run opening its sentence and a run touching a gazetteer mention are not names;
+    # a five-token run is cut into pieces of three from its start
+    assert got == [(1, "Kim"), (8, "Blue Lake Park"), (11, "Area Now")]
