@@ -2,13 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+
+from postlens.llm.byte_pairs import encode_documents
 from postlens.llm.exact_dedup import mark_exact_duplicates
 from postlens.llm.mixing import letter_share, mix_sources, n_words
+from postlens.llm.quality import FactorisationMachine, score_quality, train_quality
 from postlens.llm.similarity import similar_documents
 from postlens.sources.tables import read_table
 
+METADATA = ("n_chars",)
+GOOD = 0.3
+
+
+def tokenizer_file(name: str) -> str:
+    """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def remainder(key: Column) -> Column:
+    """One of five parts that a document belongs to, for holding parts out of training."""
+    return F.crc32(key.cast("string").cast("binary")) % 5
+
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the one that stays of its group of equal texts."""
@@ -27,3 +44,27 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the group of near-duplicates that it belongs to."""
     return similar_documents(read_table(spark, root, "documents"))
+
+
+def quality_model(spark: SparkSession, root: str) -> FactorisationMachine:
+    """The quality classifier, fitted to the labelled documents that are not held out."""
+    labels = read_table(spark, root, "labels").where(remainder(F.col("doc_id")) != 0)
+    labels = labels.select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
+    docs = read_table(spark, root, "documents").select(F.col("doc_id").alias("id"), "text", *METADATA)
+    return train_quality(docs.join(labels, "id"), METADATA)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality score and whether it passes."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", *METADATA)
+    scored = score_quality(docs, quality_model(spark, root), metadata=METADATA)
+    return scored.select("doc_id", F.coalesce(remainder(F.col("doc_id")) == 0, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def byte_pair_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again, as digests."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    coded = encode_documents(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return coded.select("doc_id", (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("tokens.ids", 256).alias("ids_sha256"), F.sha2("tokens.decoded", 256).alias("decoded_sha256"))

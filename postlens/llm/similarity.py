@@ -192,3 +192,14 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     out = profiles.select("id", "n_shingles", "low", "high").join(named, ["low", "high"], "left")
     component = F.when(F.col("n_shingles") > 0, F.when(F.col("id").isNotNull(), F.col("component_id"))).otherwise(F.col("id"))
     return out.select(F.col("id").alias(key), "n_shingles", component.alias("component_id"))
+
+
+def drop_similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` without those that link to a document of a smaller key, directly or over others.
+
+    The first document of each group stays, and so do documents without a key
+    or without words.  All columns are unchanged.
+    """
+    groups = similar_documents(docs, key, text)
+    later = stored(groups.where(F.col(key) > F.col("component_id")).select(F.col(key).alias("later id")).distinct(), "later")
+    return docs.join(later, docs[key] == later["later id"], "left_anti")
