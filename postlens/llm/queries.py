@@ -7,10 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from postlens.llm.byte_pairs import encode_documents
+from postlens.llm.chats import render_conversations
+from postlens.llm.embeddings import similar_vectors
 from postlens.llm.exact_dedup import mark_exact_duplicates
+from postlens.llm.language_model import score_texts, train_language_model
 from postlens.llm.mixing import letter_share, mix_sources, n_words
 from postlens.llm.quality import FactorisationMachine, score_quality, train_quality
 from postlens.llm.similarity import similar_documents
+from postlens.llm.token_files import read_token_files, write_token_files
+from postlens.llm.url_filter import judge_urls
+from postlens.session import fresh_dir
 from postlens.sources.tables import read_table
 
 METADATA = ("n_chars",)
@@ -68,3 +74,35 @@ def byte_pair_encoding(spark: SparkSession, root: str) -> DataFrame:
     coded = encode_documents(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     return coded.select("doc_id", (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("tokens.ids", 256).alias("ids_sha256"), F.sha2("tokens.decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding with its number of links and the group it belongs to."""
+    return similar_vectors(read_table(spark, root, "embeddings"))
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's token ids, written to binary files and read back, as digests."""
+    folder = fresh_dir(spark, "tokens")
+    parts = write_token_files(read_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"), folder, end=2)
+    return read_token_files(spark, folder, parts).select(
+        F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's url with the rule that fits it and whether it is allowed."""
+    return judge_urls(read_table(spark, root, "pages"))
+
+
+def rendered_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation that is not the beginning of a longer one, as training text."""
+    return render_conversations(read_table(spark, root, "conversations"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log probability under a model learned from four fifths of them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.coalesce(remainder(F.col("doc_id")) == 1, F.lit(False))
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
