@@ -9,7 +9,9 @@ Candidates are verified on whole shingle sets, so no false link remains.
 Documents with equal shingle sets count as one.  Large groups are joined up in
 two steps, because only the connected groups are asked for.  First every
 document is verified against a few leaders of its groups.  Then only documents
-that are still in different components are compared with each other.
+that are still in different components are compared with each other, by the
+parities of their shingles in 4096 buckets: sets differ in at least as many
+shingles as parities, so a pair with too many different parities cannot link.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from postlens.llm.words import mix, shingles, text_chunks
 
 TOGETHER, TRIPLES = 3, 32
 LEADERS = 4
-AGREE = 47  # of 96 orders; a pair at the threshold agrees under fewer with a probability of about 1e-8
+PARITIES = 4096
 _rng = np.random.default_rng(11)
 _SHIFTS = _rng.integers(0, 2**32, TOGETHER * TRIPLES, dtype=np.uint32)
 _FACTORS = _rng.integers(0, 2**31, TOGETHER * TRIPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -65,7 +67,7 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = len(batch)
         size, low, high = np.zeros(n, np.int64), np.zeros(n, np.uint64), np.zeros(n, np.uint64)
         keys = np.zeros((n, TRIPLES), np.uint64)
-        first = np.zeros((n, len(_FACTORS)), np.uint32)
+        parities = np.zeros((n, PARITIES // 8), np.uint8)
         for rows, h, ends in shingle_sets(batch.column("text")):
             count = np.diff(ends)
             size[rows] = count
@@ -77,17 +79,19 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             low[at] = np.add.reduceat(h, starts)
             high[at] = np.add.reduceat(mix(h), starts)
             p = _prefixes(h, starts)
-            first[at] = p.T
             p = p.astype(np.uint64)
+            for k, a, b in zip(at, starts, ends[1:][full]):
+                odd = np.bincount((h[a:b] & np.uint64(PARITIES - 1)).astype(np.int64), minlength=PARITIES) & 1
+                parities[k] = np.packbits(odd.astype(bool))
             for k in range(TRIPLES):
                 a, b, c = p[k * TOGETHER:(k + 1) * TOGETHER]
                 keys[at, k] = mix(mix((a << np.uint64(32)) | b) + (c << np.uint64(8)) + np.uint64(k))
         lists = pa.ListArray.from_arrays(
             np.concatenate([[0], np.cumsum((size > 0) * TRIPLES)]).astype(np.int32), keys[size > 0].ravel().view(np.int64))
-        fixed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(first.itemsize * first.shape[1]), n, [None, pa.py_buffer(first)])
+        fixed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(PARITIES // 8), n, [None, pa.py_buffer(parities)])
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), pa.array(size), pa.array(low.view(np.int64)), pa.array(high.view(np.int64)), lists, fixed.cast(pa.binary())],
-            names=["id", "n_shingles", "low", "high", "triples", "prefixes"])
+            names=["id", "n_shingles", "low", "high", "triples", "parities"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +127,7 @@ def verified_links(pairs: DataFrame, docs: DataFrame, threshold: int = 75) -> Da
 
 
 def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of one group that are in different components and agree under enough orders.
+    """Pairs of one group that are in different components and have few enough different parities.
 
     A pair that shares several groups is given by the first one only.
     """
@@ -132,16 +136,16 @@ def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = batch.column("members")
         flat, ends = members.flatten(), np.concatenate([[0], np.cumsum(pc.list_value_length(members).to_numpy())])
         block, ids, component, size = (flat.field(c).to_numpy(zero_copy_only=False) for c in ("block", "id", "component", "n"))
-        prefixes = np.frombuffer(b"".join(flat.field("prefixes").to_pylist()), np.uint32).reshape(len(flat), -1)
+        parities = np.frombuffer(b"".join(flat.field("parities").to_pylist()), np.uint64).reshape(len(flat), -1)
+        triples = flat.field("triples").flatten().to_numpy().reshape(len(flat), -1)
         for row, (triple, i, j) in enumerate(zip(*(batch.column(c).to_numpy() for c in ("triple", "i", "j")))):
             lo, hi = ends[row], ends[row + 1]
             for x in range(lo, hi - 1):
                 y = np.arange(x + 1, hi)
                 y = y[(component[y] != component[x]) & ((block[y] != block[x]) if i != j else True)]
                 y = y[4 * np.minimum(size[y], size[x]) >= 3 * np.maximum(size[y], size[x])]
-                same = prefixes[y] == prefixes[x]
-                shared = same.reshape(len(y), TRIPLES, TOGETHER).all(axis=2).argmax(axis=1)
-                y = y[(same.sum(axis=1) >= AGREE) & (shared == triple)]
+                y = y[7 * np.bitwise_count(parities[y] ^ parities[x]).sum(axis=1, dtype=np.int64) <= size[y] + size[x]]
+                y = y[(triples[y] == triples[x]).argmax(axis=1) == triple]
                 found.append(np.column_stack([np.full(len(y), ids[x]), ids[y]]))
         a, b = np.concatenate(found).T
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
@@ -159,10 +163,10 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     profiles = stored(docs.mapInArrow(
-        _profile, "id long, n_shingles long, low long, high long, triples array<long>, prefixes binary"), "profiles")
+        _profile, "id long, n_shingles long, low long, high long, triples array<long>, parities binary"), "profiles")
     sets = stored(profiles.where("n_shingles > 0 and id is not null").groupBy("low", "high").agg(F.min("id").alias("first_id")), "sets")
     single = profiles.join(sets, ["low", "high"]).where("id = first_id").dropDuplicates(["id"])
-    single = stored(single.select("id", F.col("n_shingles").alias("n"), "triples", "prefixes"), "single")
+    single = stored(single.select("id", F.col("n_shingles").alias("n"), "triples", "parities"), "single")
 
     entries = single.select("id", "n", F.posexplode("triples").alias("triple", "group"))
     leaders = [F.min(F.struct(F.xxhash64(F.lit(k), "id").alias("order"), "id", "n")).alias(f"leader{k}") for k in range(LEADERS)]
@@ -181,7 +185,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     known = known.withColumn("component", F.coalesce("component", "id"))
     split = known.groupBy("triple", "group").agg(F.min("component").alias("lowest"), F.max("component").alias("highest"))
     apart = known.join(split.where("lowest <> highest").select("triple", "group"), ["triple", "group"])
-    apart = apart.join(single.select("id", "prefixes"), "id")
+    apart = apart.join(single.select("id", "triples", "parities"), "id")
     rest = stored(member_blocks(apart, ["triple", "group"], "id", "size").mapInArrow(_apart, "a long, b long"), "apart")
     more = verified_links(rest, docs)
     merged = stored(more.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b"))), "links")
