@@ -21,6 +21,8 @@ from postlens import schemas
 # Marker object closing the wrapping array; a payload that parses as exactly
 # one value before it is a single JSON value.
 END_KEY = "postlens_end_of_payload"
+# JSON as the standard has it: no single quotes, NaN or Infinity.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 POST_FIELDS = "id string, title string, selftext string"
 
 
@@ -32,11 +34,10 @@ def payload_text(value: Column) -> Column:
 def _parse(text: Column) -> Column:
     """The payload's object as ``struct(id, title, selftext)``, parsed once;
     null unless the payload is exactly one JSON object."""
-    schema = f"array<struct<{POST_FIELDS.replace(' string', ':string')},{END_KEY}:int>>"
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_KEY}":1}}]')), schema)
+    schema = f"array<struct<{POST_FIELDS.replace(' string', ':string')},{END_KEY}:string>>"
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_KEY}":1}}]')), schema, STRICT)
     first = F.get(wrapped, 0)
-    ok = (F.size(wrapped) == 2) & (F.get(wrapped, 1)[END_KEY] == 1) & first.isNotNull() \
-        & first[END_KEY].isNull()
+    ok = (F.size(wrapped) == 2) & (F.get(wrapped, 1)[END_KEY] == "1") & first.isNotNull()
     return F.when(F.coalesce(ok, F.lit(False)), first)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.text import compose_body, has_text
+from postlens.session import checkpointed
 
 POST_FIELDS = ("id", "title", "selftext")
 
@@ -81,37 +82,69 @@ def _row_digest(df: DataFrame, exclude: Sequence[str]) -> Column:
     return F.sha2(F.concat_ws("\u0000", *cols), 256) if cols else F.lit("")
 
 
+class OrderedRows:
+    """Rows in ascending order of a struct key, written once to the shared folder.
+
+    Any run of positions can be taken from them in order without gathering it
+    in one task: partitions hold consecutive ranges, so a position is found
+    from the partitions' row counts.
+    """
+
+    def __init__(self, df: DataFrame, key: Column):
+        self.columns = df.columns
+        placed = df.withColumn("_key", key).orderBy("_key").drop("_key")
+        self.rows = checkpointed(placed.withColumn("_at", F.monotonically_increasing_id()))
+        counts = self.rows.groupBy(F.shiftright("_at", 33).alias("part")).count().orderBy("part").collect()
+        self.parts = [(r["part"], r["count"]) for r in counts]
+        self.total = sum(c for _, c in self.parts)
+
+    def _place(self, position: int) -> int:
+        """Smallest ``_at`` of the rows from ``position`` on."""
+        for part, count in self.parts:
+            if position < count:
+                return (part << 33) + position
+            position -= count
+        return (1 << 63) - 1
+
+    def take(self, start: int, stop: int) -> DataFrame:
+        """The rows at positions ``start`` to ``stop - 1``, in order."""
+        inside = (F.col("_at") >= self._place(start)) & (F.col("_at") < self._place(stop))
+        return self.rows.where(inside).select(*self.columns)
+
+
 def first_rows(df: DataFrame, n: int, key: Column) -> DataFrame:
-    """The first ``n`` rows of ``df`` in ascending order of ``key`` (a struct).
+    """The first ``n`` rows of ``df`` in ascending order of ``key`` (a struct), sorted.
 
-    When there are more than ``n`` candidates, a sample of the sort keys
+    When there are many more candidates than ``n``, a sample of the sort keys
     places a cut a little past the ``n``-th key, and only rows before the cut
-    reach the final top-``n`` selection; so the last, single-task merge sees
-    about ``n`` rows instead of ``n`` per partition.
+    are sorted.
     """
     n = int(n)
     keyed = df.withColumn("_key", key)
     total = keyed.count()
-    if total <= n:
-        return df
-    fraction = min(1.0, CUT_SAMPLE_ROWS / total)
-    rank = int(n * fraction * 1.05) + 20
-    cut = keyed.select("_key").sample(fraction=fraction, seed=17).orderBy("_key").limit(rank)
-    last = cut.orderBy(F.col("_key").desc()).limit(1).collect()
-    if last and cut.count() >= rank:
-        bound = F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
-                           for v, f in zip(last[0]["_key"], keyed.schema["_key"].dataType.fields)])
-        near = keyed.where(F.col("_key") <= bound)
-        if near.count() >= n:
-            keyed = near
-    return keyed.orderBy("_key").limit(n).drop("_key")
+    if total > 2 * n:
+        fraction = min(1.0, CUT_SAMPLE_ROWS / total)
+        rank = int(n * fraction * 1.05) + 20
+        cut = keyed.select("_key").sample(fraction=fraction, seed=17).orderBy("_key").limit(rank)
+        last = cut.orderBy(F.col("_key").desc()).limit(1).collect()
+        if last and cut.count() >= rank:
+            bound = F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
+                               for v, f in zip(last[0]["_key"], keyed.schema["_key"].dataType.fields)])
+            near = keyed.where(F.col("_key") <= bound)
+            if near.count() >= n:
+                keyed = near
+    return OrderedRows(keyed.drop("_key"), key).take(0, n)
+
+
+def id_order(df: DataFrame) -> Column:
+    """Sort key by id (binary order); a digest of the other columns only
+    breaks ties between different rows of one id, so that runs repeat exactly."""
+    return F.struct(F.col("id").alias("id"), _row_digest(df, ["id"]).alias("d"))
 
 
 def limit_batch(df: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` rows by id ascending (binary order); a digest of the
-    other columns only breaks ties between different rows of one id, so that
-    runs repeat exactly."""
-    return first_rows(df, n, F.struct(F.col("id").alias("id"), _row_digest(df, ["id"]).alias("d")))
+    """The first ``n`` rows by id ascending, sorted."""
+    return first_rows(df, n, id_order(df))
 
 
 def newest_first(df: DataFrame, n: int) -> DataFrame:

@@ -204,15 +204,14 @@ def drain_backlog(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX,
     t = Tables(spark, root)
     work = fresh_dir(spark, "drain")
     topic, output, rejects = f"{work}/topic", f"{work}/output", f"{work}/rejects"
-    rounds = 0
-    limit = max_rounds
-    if limit is None:
-        backlog = skip_processed(read_shard_wildcard(t.posts, prefix), t.scored_ids).count()
-        limit = backlog // max(n, 1) + 2
-    while rounds < limit:
+    rounds, settled = 0, -1
+    while max_rounds is None or rounds < max_rounds:
         done = (t.scored_ids, K.read_output(spark, output, schemas.ANNOTATION),
                 K.read_output(spark, rejects, schemas.REJECTS))
-        taken = J.select_backlog(t.posts, prefix, n, *done, whole_ids=True)
+        before, settled = settled, sum(d.count() for d in done[1:])
+        if settled == before:
+            raise RuntimeError("the annotation stream settled none of the published posts")
+        taken = J.select_backlog(t.posts.where(F.col("id").isNotNull()), prefix, n, *done, whole_ids=True)
         published = publish(encode_messages(taken), topic, J.new_run("replay"))
         rounds += 1
         if published == 0:

@@ -8,7 +8,6 @@ gathered with ``DataFrame.observe`` while writing, so no extra pass is needed.
 
 from __future__ import annotations
 
-import math
 import time
 import uuid
 from dataclasses import dataclass, field
@@ -20,7 +19,7 @@ from postlens import schemas
 from postlens.operators.annotate import annotate, annotation_columns, empty_entities
 from postlens.operators.messages import decode_messages, encode_messages
 from postlens.operators.models import annotate_with_model
-from postlens.operators.posts import (done_ids, limit_batch, newest_first, skip_processed, spread,
+from postlens.operators.posts import (OrderedRows, done_ids, id_order, limit_batch, newest_first, skip_processed, spread,
                                       with_body)
 from postlens.operators.scored import language_supported, score_latest_versions, score_rows
 from postlens.session import checkpointed
@@ -114,13 +113,23 @@ def backfill_sentiment(spark: SparkSession, posts: DataFrame, scored_ids: DataFr
     ``retry_rejects``) in ``prior_rejects``; the first ``n`` by id are taken.
     A missing output table counts as empty, and the month is never truncated.
     """
-    run = run or new_run(f"backfill-{shard}")
+    candidates = _backfill_candidates(spark, posts, scored_ids, prior_rejects, output, rejects, shard, retry_rejects)
+    return _backfill_rows(spark, limit_batch(candidates, n), lexicon, negators, stopwords, output, rejects, shard, run)
+
+
+def _backfill_candidates(spark: SparkSession, posts: DataFrame, scored_ids: DataFrame, prior_rejects: DataFrame,
+                         output: str, rejects: str, shard: str, retry_rejects: bool = False) -> DataFrame:
+    """The month's posts that no output, reject or earlier record has."""
     done = [scored_ids, K.read_output(spark, output, schemas.ANNOTATION, ("shard", "run"))]
-    recorded = K.read_output(spark, rejects, schemas.REJECTS, ("shard", "run"))
     if not retry_rejects:
-        done += [prior_rejects, recorded]
-    candidates = skip_processed(read_shard(posts, shard), *done)
-    taken = limit_batch(candidates.select("id", "title", "selftext"), n)
+        done += [prior_rejects, K.read_output(spark, rejects, schemas.REJECTS, ("shard", "run"))]
+    return skip_processed(read_shard(posts, shard), *done).select("id", "title", "selftext")
+
+
+def _backfill_rows(spark: SparkSession, taken: DataFrame, lexicon: DataFrame, negators: DataFrame,
+                   stopwords: DataFrame, output: str, rejects: str, shard: str, run: str | None = None) -> JobResult:
+    """Scores ``taken`` and appends the results to the month under one run."""
+    run = run or new_run(f"backfill-{shard}")
     ok, rej = _scored_month_rows(taken, lexicon, negators, stopwords)
     n_out = _write_counted(ok, f"out-{run}", lambda d: K.append_month(d, output, shard, run, schemas.ANNOTATION))
     n_rej = _write_counted(rej, f"rej-{run}", lambda d: K.append_month(d, rejects, shard, run, schemas.REJECTS))
@@ -135,18 +144,17 @@ def backfill_until_done(spark: SparkSession, posts: DataFrame, scored_ids: DataF
                         n: int = BACKFILL_CAP, max_runs: int | None = None) -> JobResult:
     """Repeat the capped backfill until a run selects nothing.
 
-    Each run excludes what earlier runs wrote or rejected, so the runs
-    together score every candidate exactly once; at most
-    ``ceil(candidates / n) + 1`` runs happen.
+    The candidates are put in order once and each run takes the next ``n``, so
+    an id whose rows fall into two runs loses none, and the result does not
+    depend on ``n``.  There are ``ceil(candidates / n)`` runs and a last empty
+    one; ``max_runs`` stops earlier.
     """
-    runs = []
-    limit = max_runs
-    if limit is None:
-        cands = skip_processed(read_shard(posts, shard), scored_ids, prior_rejects).count()
-        limit = math.ceil(cands / max(n, 1)) + 1
-    for _ in range(limit):
-        r = backfill_sentiment(spark, posts, scored_ids, prior_rejects, lexicon, negators, stopwords,
-                               output, rejects, shard, n)
+    candidates = _backfill_candidates(spark, posts, scored_ids, prior_rejects, output, rejects, shard)
+    ordered = OrderedRows(candidates, id_order(candidates))
+    n, runs = max(int(n), 1), []
+    while max_runs is None or len(runs) < max_runs:
+        taken = ordered.take(len(runs) * n, (len(runs) + 1) * n)
+        r = _backfill_rows(spark, taken, lexicon, negators, stopwords, output, rejects, shard)
         runs.append(r.run)
         if r.counts["selected"] == 0:
             break

@@ -32,13 +32,15 @@ def scored_posts(t: Tables) -> DataFrame:
                                  lang=None, fallback="en")
 
 
-def post_entities(t: Tables, lang: str = "en") -> DataFrame:
+def post_entities(t: Tables, lang: str = "en", sentiment: bool = False) -> DataFrame:
     """Entities of current versions with ``month`` of the post:
-    (id, month, name, mentions, first, salience, score, magnitude, wikipedia, mid)."""
+    (id, month, name, mentions, first, salience, score, magnitude, wikipedia, mid).
+    Without ``sentiment`` the word lists are not read and scores stay 0."""
     cur = current_posts(t.posts.drop(ROW_KEY))
     docs = cur.where(~F.col("empty")).select("id", F.lit(lang).alias("lang"), "body",
                                              month_of("created_utc").alias("month"))
-    return entity_table(docs, ["id"], t.lexicon, t.negators, t.gazetteer, carry=["month"])
+    lists = (t.lexicon, t.negators) if sentiment else (None, None)
+    return entity_table(docs, ["id"], *lists, t.gazetteer, carry=["month"])
 
 
 def _share(cond) -> F.Column:
@@ -85,7 +87,7 @@ def top_entities_by_month(spark: SparkSession, root: str, k: int = 20) -> DataFr
 
 def entity_sentiment_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Salience-weighted opinion of each entity per month."""
-    e = post_entities(Tables(spark, root))
+    e = post_entities(Tables(spark, root), sentiment=True)
     return e.groupBy("name", "month").agg(
         F.count(F.lit(1)).alias("posts"),
         (F.sum(F.col("salience") * F.col("score")) / F.sum("salience")).alias("weighted_score"),

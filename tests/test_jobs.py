@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens import schemas
-from postlens.operators.posts import skip_processed
+from postlens.operators.posts import newest_first, skip_processed
 from postlens.plans import jobs as J
 from postlens.plans import job_runs
 from postlens.plans.common import Tables
@@ -116,3 +116,29 @@ def test_replaying_an_upsert_batch_changes_nothing(spark, small, fresh):
     again = merge_batch(current_table(spark, log), posts.where(F.col("shard") == "2017_01"),
                         t.lexicon, t.negators, "en")
     assert again.count() == 0
+
+
+def repeated_posts(spark):
+    """Twelve ids made up for this test, each with one to four rows."""
+    rows = [(f"p{i:02d}", "2017_04", 1_490_000_000 + i, f"title {k % 2}", "a good day")
+            for i in range(12) for k in range(1 + i % 4)]
+    return spark.createDataFrame(rows, "id string, shard string, created_utc long, title string, selftext string")
+
+
+@pytest.mark.parametrize("n", [7, 100_000])
+def test_capped_backfills_lose_no_row_of_a_repeated_id(spark, small, tmp_path, n):
+    t = Tables(spark, small)
+    posts = repeated_posts(spark)
+    none = t.scored_ids.limit(0)
+    r = J.backfill_until_done(spark, posts, none, t.prior_rejects.limit(0), t.lexicon, t.negators, t.stopwords,
+                                 str(tmp_path / "out"), str(tmp_path / "rejects"), n=n)
+    assert r.output.count() == posts.count()
+    assert r.counts["runs"] == -(-posts.count() // n) + 1
+
+
+def test_selections_are_sorted_at_any_cap(spark):
+    posts = repeated_posts(spark).repartition(5)
+    want = sorted((-r.created_utc, r.id) for r in posts.collect())
+    for n in (1, 7, 30, 1000):
+        got = [(-r.created_utc, r.id) for r in newest_first(posts.drop("shard"), n).collect()]
+        assert got == want[:n]

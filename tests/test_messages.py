@@ -25,6 +25,9 @@ CASES = [
     (b'{"id":"a"}{"id":"b"}', (None, None, None, "malformed_json")),
     (b'"just a string"', (None, None, None, "malformed_json")),
     (b'a\xff', (None, None, None, "invalid_utf8")),
+    (b"{'id':'a'}", (None, None, None, "malformed_json")),
+    (b'{"id":NaN}', (None, None, None, "malformed_json")),
+    (b'{"id":"a","postlens_end_of_payload":2}', ("a", None, None, None)),
     (b' {"id":"a"}\n', ("a", None, None, None)),
 ]
 
