@@ -118,6 +118,24 @@ def entity_cooccurrence(spark: SparkSession, root: str, min_posts: int = 3) -> D
                       .alias("jaccard"))
 
 
+def entity_pair_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """How opinion about an entity changes when another is mentioned in the same post.
+
+    One row per ordered pair found together; what holds for the posts without
+    the other entity follows from the entity's totals, so they are not joined.
+    """
+    e = post_entities(Tables(spark, root), sentiment=True).select("id", "name", "score")
+    total = e.groupBy("name").agg(F.count(F.lit(1)).alias("posts"), F.sum("score").alias("sum"))
+    pairs = e.join(e.select("id", F.col("name").alias("other")), "id").where(F.col("name") != F.col("other"))
+    both = pairs.groupBy("name", "other").agg(F.count(F.lit(1)).alias("posts_with"), F.sum("score").alias("sum_with"))
+    rest = F.col("posts") - F.col("posts_with")
+    out = both.join(total, "name").select(
+        "name", "other", "posts_with", rest.alias("posts_without"),
+        (F.col("sum_with") / F.col("posts_with")).alias("score_with"),
+        F.when(rest > 0, (F.col("sum") - F.col("sum_with")) / rest).alias("score_without"))
+    return out.withColumn("change", F.col("score_with") - F.col("score_without"))
+
+
 def most_negative_posts_per_community(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` most negative posts of each community."""
     s = scored_posts(Tables(spark, root)).where(F.col("score") < 0)
