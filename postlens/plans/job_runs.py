@@ -16,7 +16,7 @@ from postlens.operators.annotate import annotation_columns
 from postlens.operators.language import detect_language
 from postlens.operators.learning import learn_valences
 from postlens.operators.messages import encode_messages
-from postlens.operators.models import annotate_with_model as run_model
+from postlens.operators.models import ModelCalls, annotate_with_model as run_model
 from postlens.operators.polarity import lexicon_model_factory, train_thresholds
 from postlens.operators.posts import current_posts, latest_post_version, skip_processed
 from postlens.operators.ratings import consensus
@@ -135,6 +135,34 @@ def annotate_with_model(spark: SparkSession, root: str, max_attempts: int = 3) -
     return run_model(t.posts.select("id", "title", "selftext"), factory, max_attempts=max_attempts)
 
 
+class UnsteadyModel:
+    """Stands in for a remote service: it is busy twice before each answer and
+    never answers a long text.  ``attempts`` tells when a caller gives up."""
+
+    def __init__(self, model, attempts: int, longest: int = 1000):
+        self.model, self.attempts, self.longest = model, attempts, longest
+        self.tries = 0
+
+    def __call__(self, pid, title, selftext, lang):
+        self.tries += 1
+        busy = self.tries <= 2 or len("\n\n".join(p for p in (title, selftext) if p is not None)) > self.longest
+        if not busy or self.tries == self.attempts:
+            self.tries = 0
+        if busy:
+            raise TimeoutError("busy")
+        return self.model(pid, title, selftext, lang)
+
+
+def backfill_with_model(spark: SparkSession, root: str, attempts: int = 40, sentinel: bool = True) -> DataFrame:
+    """Unscored posts of all months scored by an unsteady model, with 9999 where it never answers."""
+    t = Tables(spark, root)
+    scorer = lexicon_model_factory(spark, t.lexicon, t.negators)
+    model = ModelCalls(lambda: UnsteadyModel(scorer(), attempts), attempts)
+    r = J.backfill_with_model(spark, t.posts, t.scored_ids, t.prior_rejects, t.lexicon, t.stopwords, model,
+                              fresh_dir(spark, "sentiment"), fresh_dir(spark, "rejects"), sentinel)
+    return r.output.select("id", "shard", "score", "magnitude")
+
+
 def _training_set(t: Tables) -> DataFrame:
     """Consensus-labelled current posts: (id, label, score, train)."""
     labels = consensus(t.post_ratings).where(F.col("label").isNotNull()).select("id", "label")

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from postlens import schemas
 from postlens.operators.annotate import annotate, annotation_columns, empty_entities
+from postlens.operators.language import detect_language, with_support
 from postlens.operators.messages import decode_messages, encode_messages
-from postlens.operators.models import annotate_with_model
+from postlens.operators.models import ModelCalls, annotate_with_model
 from postlens.operators.posts import (OrderedRows, done_ids, id_order, limit_batch, newest_first, skip_processed, spread,
                                       with_body)
-from postlens.operators.scored import language_supported, score_latest_versions, score_rows
+from postlens.operators.scored import SENTINEL, language_supported, score_latest_versions, score_rows
 from postlens.session import checkpointed
 from postlens.sinks import tables as K
 from postlens.sinks.topic import publish
@@ -259,22 +260,66 @@ def retry_rejected(spark: SparkSession, posts: DataFrame, prior_rejects: DataFra
     return JobResult(run, written.unionByName(failed), None, {"scored": n_out, "rejected": n_rej})
 
 
-def annotate_posts_with_model(spark: SparkSession, posts: DataFrame, model_factory, output: str,
-                              rejects: str, max_attempts: int = 1, delay: float = 0.0,
-                              retry_on: tuple = (Exception,), run: str | None = None) -> JobResult:
-    """Annotate posts with a caller's model and append results and rejects.
+def modelled_rows(rows: DataFrame, model: ModelCalls) -> tuple[DataFrame, DataFrame]:
+    """Annotations by a caller's model, and rejects: blank bodies and failures.
 
-    The model's output is checkpointed to the shared folder before it is
-    split, so each post is sent to the model once (per attempt) even though
-    two tables are written from it.
+    The answers are checkpointed to the shared folder before they are split,
+    so writing two tables from them asks the model once.
     """
+    b = with_body(rows.select("id", "title", "selftext"))
+    empty = _rejects(b.where(F.col("empty")).withColumn("error", F.lit(schemas.EMPTY_BODY)))
+    answers = checkpointed(annotate_with_model(b.where(~F.col("empty")), model.factory, model.attempts, model.delay,
+                                               model.retry_on))
+    failed = _rejects(answers.where(F.col("error").isNotNull()))
+    return annotation_columns(answers.where(F.col("error").isNull())), empty.unionByName(failed)
+
+
+def annotate_posts_with_model(spark: SparkSession, posts: DataFrame, model: ModelCalls, output: str,
+                              rejects: str, run: str | None = None) -> JobResult:
+    """Annotate posts with a caller's model and append results and rejects."""
     run = run or new_run("model")
-    scored = checkpointed(annotate_with_model(posts.select("id", "title", "selftext"), model_factory,
-                                              max_attempts, delay, retry_on))
-    ok = annotation_columns(scored.where(F.col("error").isNull()))
-    rej = _rejects(scored.where(F.col("error").isNotNull()))
+    ok, rej = modelled_rows(posts, model)
     n_out = _write_counted(ok, f"out-{run}", lambda d: K.append_run(d, output, run, schemas.ANNOTATION))
     n_rej = _write_counted(rej, f"rej-{run}", lambda d: K.append_run(d, rejects, run, schemas.REJECTS))
     out = K.read_output(spark, output, schemas.ANNOTATION).where(F.col("run") == run)
     rj = K.read_output(spark, rejects, schemas.REJECTS).where(F.col("run") == run)
     return JobResult(run, out, rj, {"annotated": n_out, "rejected": n_rej})
+
+
+def backfill_with_model(spark: SparkSession, posts: DataFrame, scored_ids: DataFrame, prior_rejects: DataFrame,
+                        lexicon: DataFrame, stopwords: DataFrame, model: ModelCalls, output: str, rejects: str,
+                        sentinel: bool = False, run: str | None = None) -> JobResult:
+    """Score the unscored posts of all months with a caller's model.
+
+    Candidates are the rows whose id is in no earlier output, reject or
+    record.  The model gets the id, title, body and detected language; blank
+    bodies and languages that the lexicon lacks are rejected without asking.
+    A post that the model never answers is rejected as ``model_error`` or,
+    with ``sentinel``, written with score and magnitude 9999.  Either way
+    later runs skip it.  Every row is appended to its own month.
+    """
+    run = run or new_run("backfill-model")
+    months = ("shard", "run")
+    done = [scored_ids, prior_rejects, K.read_output(spark, output, schemas.ANNOTATION, months),
+            K.read_output(spark, rejects, schemas.REJECTS, months)]
+    b = with_body(skip_processed(with_row_key(posts), *done).select(ROW_KEY, "id", "shard", "title", "selftext"))
+    ok = b.where(~F.col("empty"))
+    # The text moves once, by row: a model's answer costs far more than that, and its calls are spread evenly.
+    ok = ok.join(with_support(detect_language(ok, [ROW_KEY], stopwords, "en"), lexicon), ROW_KEY)
+    answers = checkpointed(annotate_with_model(ok.where("supported"), model.factory, model.attempts, model.delay,
+                                               model.retry_on, extra=["lang"], carry=["shard"]))
+    failed = F.col("error").isNotNull()
+    if sentinel:
+        missed = failed & (F.col("error") == schemas.MODEL_ERROR)
+        answers = answers.withColumns({c: F.when(missed, F.lit(SENTINEL)).otherwise(F.col(c)) for c in ("score", "magnitude")})
+        answers = answers.withColumn("error", F.when(~missed, F.col("error")))
+    unasked = b.where(F.col("empty")).select("id", "shard", F.lit(schemas.EMPTY_BODY).alias("error")).unionByName(
+        ok.where("not supported").select("id", "shard", F.lit(schemas.UNSUPPORTED_LANGUAGE).alias("error")))
+    rej = unasked.unionByName(answers.where(failed).select("id", "shard", "error"))
+    rej = rej.select("id", "error", F.lit(None).cast("binary").alias("payload"), "shard")
+    out = answers.where(~failed).select("id", "score", "magnitude", "entity", "shard")
+    n_out = _write_counted(out, f"out-{run}", lambda d: K.append_months(d, output, run, schemas.ANNOTATION))
+    n_rej = _write_counted(rej, f"rej-{run}", lambda d: K.append_months(d, rejects, run, schemas.REJECTS))
+    written = K.read_output(spark, output, schemas.ANNOTATION, months).where(F.col("run") == run)
+    rj = K.read_output(spark, rejects, schemas.REJECTS, months).where(F.col("run") == run)
+    return JobResult(run, written, rj, {"scored": n_out, "rejected": n_rej})

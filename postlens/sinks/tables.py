@@ -66,6 +66,12 @@ def append_month(df: DataFrame, root: str, shard: str, run: str, schema: T.Struc
     append_run(df, month_path(root, shard), run, schema)
 
 
+def append_months(df: DataFrame, root: str, run: str, schema: T.StructType) -> None:
+    """Append ``df`` as run ``run`` of the month that each row names in ``shard``."""
+    check_schema(df.drop("shard"), schema)
+    df.withColumn("run", F.lit(run)).write.mode("append").partitionBy("shard", "run").parquet(root)
+
+
 def replace_month(df: DataFrame, root: str, shard: str, run: str, schema: T.StructType) -> None:
     """Replace month ``shard`` with ``df`` as its only run; other months keep
     their rows.  Empty input still empties the month."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from postlens.operators.models import PostRejected, annotate_with_model
+from postlens.operators.models import ModelCalls, PostRejected, annotate_with_model
 from postlens.operators.polarity import train_thresholds
 from postlens.operators.report import entity_report
 from postlens.plans import job_runs
@@ -81,7 +81,7 @@ def test_model_job_writes_results_and_rejects(spark, fresh):
     from postlens.plans.jobs import annotate_posts_with_model
 
     posts = spark.createDataFrame([(str(i), "t", None) for i in range(12)], "id string, title string, selftext string")
-    r = annotate_posts_with_model(spark, posts, FlakyModel, f"{fresh}/o", f"{fresh}/r", max_attempts=3)
+    r = annotate_posts_with_model(spark, posts, ModelCalls(FlakyModel, 3), f"{fresh}/o", f"{fresh}/r")
     assert r.counts == {"annotated": 9, "rejected": 3}
     assert sorted(x["id"] for x in r.rejects.collect()) == ["11", "3", "7"]
     assert {x["error"] for x in r.rejects.collect()} == {"model_error"}
