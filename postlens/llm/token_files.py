@@ -32,8 +32,9 @@ from postlens.llm.tables import stored
 NO_KEY = -(2**63)
 REMEMBERED = 1 << 19
 TOGETHER = 1 << 20  # characters whose new words are encoded in one call
-_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-_LETTERS = re.compile(r"([a-z]+)([!-@\[-`{-~].*)", re.DOTALL)
+# The tokenizer lower-cases, and treats tabs and line ends as spaces.
+_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\r", b"abcdefghijklmnopqrstuvwxyz   ")
+_LETTERS = re.compile(r"([a-zà-öø-ÿ]+)([!-@\[-`{-~].*)?", re.DOTALL)
 
 
 class WordEncoder:
@@ -47,6 +48,9 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The serialised ids of each text."""
@@ -64,15 +68,29 @@ class WordEncoder:
             self.known.clear()
         new = set().union(*split).difference(self.known)
         # The tokenizer always cuts between a letter and a following symbol or digit.
-        parts = {word: _LETTERS.match(word) for word in new}
-        pieces = {piece for word, m in parts.items() for piece in (m.groups() if m else (word,))}.difference(self.known)
-        pieces = list(pieces)
+        parts = {word: m.groups() for word in new if (m := _LETTERS.fullmatch(word))}
+        self._learn_letters(list({letters for letters, _ in parts.values()}.difference(self.known)))
+        self._learn(list(({rest for _, rest in parts.values() if rest} | new.difference(parts)).difference(self.known)))
+        for word, (letters, rest) in parts.items():
+            if rest:
+                self.known[word] = self.known[letters] + self.known[rest]
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def _learn(self, pieces: list[str]) -> None:
         for piece, coded in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
             self.known[piece] = np.array(coded.ids, self.kind).tobytes()
-        for word, m in parts.items():
-            if m:
-                self.known[word] = self.known[m[1]] + self.known[m[2]]
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def _learn_letters(self, pieces: list[str]) -> None:
+        """Encodes words of letters many at a time; the last token of each is marked as a word's end."""
+        for at in range(0, len(pieces), 1000):
+            some = pieces[at:at + 1000]
+            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, self.kind)
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) != len(some):  # a vocabulary without such marks
+                self._learn(some)
+                continue
+            data, ends = ids.tobytes(), (ends * self.kind.itemsize).tolist()
+            self.known.update(zip(some, [data[a:b] for a, b in zip([0, *ends], ends)]))
 
 
 @lru_cache(maxsize=1)
