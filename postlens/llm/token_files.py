@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,67 +31,47 @@ from tokenizers import Tokenizer
 from postlens.llm.tables import stored
 
 NO_KEY = -(2**63)
-REMEMBERED = 1 << 19
-TOGETHER = 1 << 20  # characters whose new words are encoded in one call
+REMEMBERED, LONGEST = 1 << 19, 64  # words, and characters of a word
 # The tokenizer lower-cases, and treats tabs and line ends as spaces.
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\r", b"abcdefghijklmnopqrstuvwxyz   ")
-_LETTERS = re.compile(r"([a-zà-öø-ÿ]+)([!-@\[-`{-~].*)?", re.DOTALL)
+_ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_LETTERS = re.compile(f"([a-z{_ACCENTED}]+)([!-@\\[-`{{-~].*)?", re.DOTALL)
 
 
-class WordEncoder:
-    """Encodes texts with a lower-casing tokenizer that never joins words across a space.
+class WordEncoder(dict):
+    """Serialised ids of words, by a lower-casing byte-level tokenizer that never joins words across a space.
 
-    Words are encoded once and remembered, because words repeat far more often than texts.
+    Words are encoded when first asked for and remembered, because they repeat far more often than texts.
     """
 
     def __init__(self, vocabulary: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        self.merges = self.tokenizer.model
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-        vocabulary = self.tokenizer.get_vocab()
-        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The serialised ids of each text."""
-        out, split, size = [], [], 0
-        for t in texts:
-            split.append(t.encode().translate(_LOWER).decode().split(" "))
-            size += len(t)
-            if size > TOGETHER:
-                out += self._join(split)
-                split, size = [], 0
-        return out + self._join(split)
-
-    def _join(self, split: list[list[str]]) -> list[bytes]:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = set().union(*split).difference(self.known)
-        # The tokenizer always cuts between a letter and a following symbol or digit.
-        parts = {word: m.groups() for word in new if (m := _LETTERS.fullmatch(word))}
-        self._learn_letters(list({letters for letters, _ in parts.values()}.difference(self.known)))
-        self._learn(list(({rest for _, rest in parts.values() if rest} | new.difference(parts)).difference(self.known)))
-        for word, (letters, rest) in parts.items():
-            if rest:
-                self.known[word] = self.known[letters] + self.known[rest]
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    def _learn(self, pieces: list[str]) -> None:
-        for piece, coded in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
-            self.known[piece] = np.array(coded.ids, self.kind).tobytes()
-
-    def _learn_letters(self, pieces: list[str]) -> None:
-        """Encodes words of letters many at a time; the last token of each is marked as a word's end."""
-        for at in range(0, len(pieces), 1000):
-            some = pieces[at:at + 1000]
-            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, self.kind)
-            ends = np.flatnonzero(self.closes[ids]) + 1
-            if len(ends) != len(some):  # a vocabulary without such marks
-                self._learn(some)
-                continue
-            data, ends = ids.tobytes(), (ends * self.kind.itemsize).tolist()
-            self.known.update(zip(some, [data[a:b] for a, b in zip([0, *ends], ends)]))
+        self.bytewise = str.maketrans({c: self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in _ACCENTED})
+
+    def encode(self, text: str) -> bytes:
+        """The serialised ids of a text."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.encode().translate(_LOWER).decode().split(" ")))
+
+    def __missing__(self, word: str) -> bytes:
+        letters = _LETTERS.fullmatch(word)
+        if letters and letters[2]:  # the tokenizer always cuts between a letter and a following symbol or digit
+            coded = self[letters[1]] + self[letters[2]]
+        elif letters:  # one piece, which needs no normalising or splitting
+            coded = self._serialised([token.id for token in self.merges.tokenize(word.translate(self.bytewise))])
+        else:
+            coded = self._serialised(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        if len(word) <= LONGEST:
+            self[word] = coded
+        return coded
+
+    def _serialised(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.kind.char}", *ids)
 
 
 @lru_cache(maxsize=1)
@@ -124,7 +105,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end: int, k
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(words.value)
         last = np.array([end], encoder.kind).tobytes()
-        return pa.array([ids + last for ids in encoder.encode([t or "" for t in texts.to_pylist()])], pa.binary())
+        return pa.array([encoder.encode(t or "") + last for t in texts.to_pylist()], pa.binary())
 
     few = docs.select("key").distinct().orderBy(F.xxhash64("key"), "key").limit(sample)
     samples = docs.join(F.broadcast(few), "key", "left_semi").select("key", F.arrow_udf(encode, "binary")("text").alias("ids"))
