@@ -159,12 +159,13 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     than the cluster has cores.
 
     A large table scans into many more partitions than cores and is left
-    alone (no shuffle), as is anything already shuffled.  A small table, such
-    as a single row group, would otherwise be analysed by one task;
-    spreading it by its row key also lets the later per-key aggregations
-    reuse that partitioning.
+    alone (no shuffle), as is anything that holds a shuffle or broadcast:
+    adaptive execution plans those at run time, and asking for their partitions
+    would run them.  A small table, such as a single row group, would otherwise
+    be analysed by one task; spreading it by its row key also lets the later
+    per-key aggregations reuse that partitioning.
     """
-    if "Exchange" in df._jdf.queryExecution().sparkPlan().toString():
+    if df._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan":
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:

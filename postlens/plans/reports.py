@@ -20,6 +20,7 @@ from postlens.operators.lookups import bounded_broadcast, lexicon_terms, stopwor
 from postlens.operators.posts import current_posts, latest_post_version, spread, with_body
 from postlens.operators.scored import score_latest_versions
 from postlens.plans.common import Tables
+from postlens.session import checkpointed
 from postlens.sources.posts import ROW_KEY
 
 # Score above which a post counts as positive, and below minus which negative.
@@ -61,7 +62,8 @@ def daily_sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
     """Daily posts and mean score, every day from the first to the last, with a
     seven-day moving average over the posts of the day and the six before."""
     s = scored_posts(Tables(spark, root)).withColumn("day", day_of("created_utc"))
-    daily = s.groupBy("day").agg(F.count(F.lit(1)).alias("posts"), F.sum("score").alias("total"))
+    # Used three times below: a row per day, stored so that the posts are scored once.
+    daily = checkpointed(s.groupBy("day").agg(F.count(F.lit(1)).alias("posts"), F.sum("score").alias("total")))
     span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     full = days.join(daily, "day", "left").select(
@@ -103,7 +105,7 @@ def entity_cooccurrence(spark: SparkSession, root: str, min_posts: int = 3) -> D
     partial aggregation.  A post's pairs are bounded by the entities its own
     text names, so no group grows with the size of the data.
     """
-    e = post_entities(Tables(spark, root)).select("id", "name")
+    e = checkpointed(post_entities(Tables(spark, root)).select("id", "name"))
     counts = e.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
     frequent = e.join(counts.where(F.col("n") >= min_posts), "name")
     a = frequent.select("id", F.col("name").alias("a"), F.col("n").alias("a_posts"))
@@ -125,6 +127,7 @@ def entity_pair_sentiment(spark: SparkSession, root: str) -> DataFrame:
     the other entity follows from the entity's totals, so they are not joined.
     """
     e = post_entities(Tables(spark, root), sentiment=True).select("id", "name", "score")
+    e = checkpointed(e)
     total = e.groupBy("name").agg(F.count(F.lit(1)).alias("posts"), F.sum("score").alias("sum"))
     pairs = e.join(e.select("id", F.col("name").alias("other")), "id").where(F.col("name") != F.col("other"))
     both = pairs.groupBy("name", "other").agg(F.count(F.lit(1)).alias("posts_with"), F.sum("score").alias("sum_with"))

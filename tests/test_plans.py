@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from postlens.operators.posts import latest_post_version, spread
 from postlens.plans import analysis, reading
+from postlens.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -31,3 +33,12 @@ def test_entity_pipeline_has_no_python_or_cartesian(spark, medium):
     plan = _plan(analysis.entity_sentiment(spark, medium))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_spreading_latest_versions_runs_no_job(spark, medium):
+    spark.sparkContext.setJobGroup("spread latest versions", "")
+    try:
+        spread(latest_post_version(read_table(spark, medium, "posts")), "id")
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("spread latest versions")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
