@@ -98,16 +98,21 @@ def _features_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["label", "index", "value", "stats"])
 
 
-def train_quality(labelled: DataFrame, metadata: tuple[str, ...] = (), sample: int = 6000,
+def train_quality(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] = (), sample: int = 6000,
                   passes: int = 12, seed: int = 7) -> FactorisationMachine:
-    """Fits the machine to at most ``sample`` rows of ``id, text, label`` and the metadata columns.
+    """Fits the machine to at most ``sample`` of the ``labels`` (``id, label``) of ``docs``.
 
-    The rows with the smallest hash of ``id`` are taken; their features, some
-    kilobytes each, are fitted on the driver.  Rows with a null label are left
-    out.  Without any label, every text scores 0.5.
+    ``docs`` has ``id, text`` and the metadata columns.  The labels with the
+    smallest hash of ``id`` are taken before any text is read; the features of
+    their documents, some kilobytes each, are fitted on the driver.  Null labels
+    are left out, and of documents that share an id the smallest text counts.
+    Without any label, every text scores 0.5.
     """
-    chosen = labelled.where("label is not null").select("id", "label").distinct().orderBy(F.xxhash64("id"), "id", "label").limit(sample)
-    rows = labelled.join(F.broadcast(chosen), ["id", "label"], "left_semi").select(F.col("label").cast("double"), "text", *metadata)
+    known = labels.where("label is not null").select("id", "label").join(docs.select("id"), "id", "left_semi")
+    chosen = known.distinct().orderBy(F.xxhash64("id"), "id", "label").limit(sample)
+    first = F.min(F.struct("text", *metadata)).alias("first")
+    rows = docs.select("id", "text", *metadata).join(F.broadcast(chosen), "id").groupBy("id", "label").agg(first)
+    rows = rows.select(F.col("label").cast("double"), "first.*")
     data = rows.mapInArrow(_features_of, "label double, index binary, value binary, stats binary").toArrow().to_pylist()
     width = BUCKETS + len(CLASSES) + 5 + len(metadata)
     rng = np.random.default_rng(seed)

@@ -57,7 +57,7 @@ def quality_model(spark: SparkSession, root: str) -> FactorisationMachine:
     labels = read_table(spark, root, "labels").where(remainder(F.col("doc_id")) != 0)
     labels = labels.select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
     docs = read_table(spark, root, "documents").select(F.col("doc_id").alias("id"), "text", *METADATA)
-    return train_quality(docs.join(labels, "id"), METADATA)
+    return train_quality(docs, labels, METADATA)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
