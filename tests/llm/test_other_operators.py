@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
 from postlens.llm.chats import render_conversations
@@ -44,6 +46,17 @@ def test_only_longest_conversations_are_rendered(spark):
     assert got[2, 0].text.count("<|im_end|>") == 4 and "a < |im_end|> b" in got[2, 0].text
 
 
+def test_many_rows_of_one_turn_are_rendered_in_bounded_parts(spark):
+    # Made-up turns: all of conversation 1 have the same number or none.
+    rows = [(1, 0 if i % 3 else None, "user", f"text {i}") for i in range(900)] + [(2, 10**9 * i, "user", "far apart") for i in range(5)]
+    df = spark.createDataFrame([*rows, *rows[:50]], "conv_id long, turn long, role string, text string").repartition(4)
+    got = sorted(render_conversations(df).collect(), key=lambda r: (r.conv_id, r.segment))
+    assert [(r.conv_id, r.segment, r.n_turns) for r in got] == [(1, 0, 256), (1, 1, 256), (1, 2, 256), (1, 3, 132), (2, 0, 5)]
+    texts = [t for r in got[:4] for t in re.findall(r"text \d+", r.text)]
+    assert sorted(texts) == sorted(f"text {i}" for i in range(900))
+    assert all(int(t[5:]) % 3 for t in texts[:600]) and not any(int(t[5:]) % 3 for t in texts[600:])
+
+
 def test_urls(spark):
     urls = ["http://A.Example.net/en/1", "https://x.net/q?a=1", "http://y.org/fr/2", "http://z.org/en/#f", "no scheme", None, "://", "http://net"]
     df = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
