@@ -2,7 +2,9 @@
 
 The trees see lexical features only: length, depth, digit share, character
 entropy, parameter counts, and how common and how often blocked a host's last
-label is.  They learn from the urls that the rules decide.
+label is.  They learn from the urls that the rules decide.  A last label whose
+decided urls all have one verdict tells the trees nothing about itself, as they
+would otherwise repeat the rules' verdict for all its other urls.
 """
 
 from __future__ import annotations
@@ -73,11 +75,15 @@ def judge_urls(pages: DataFrame, key: str = "page_id", url: str = "url", rules:
     rows = stored(rows.withColumns({k: F.coalesce(v.cast("double"), F.lit(0.0)) for k, v in numbers.items()}), "urls")
 
     blocked = (F.col("ruled") == "block").cast("double")
+    share = F.avg(blocked)
+    mixed = (share > 0) & (share < 1)
     suffixes = rows.groupBy("suffix").agg(
-        F.log1p(F.count(F.lit(1))).alias("suffix_count"), ((F.coalesce(F.sum(blocked), F.lit(0.0)) + 1) / (F.count("ruled") + 2)).alias("suffix_blocked"))
+        F.when(mixed, F.log1p(F.count(F.lit(1)))).otherwise(0.0).alias("suffix_count"),
+        F.when(mixed, (F.sum(blocked) + 1) / (F.count("ruled") + 2)).otherwise(0.5).alias("suffix_blocked"))
     inputs = [*numbers, "suffix_count", "suffix_blocked"]
     rows = rows.join(stored(suffixes, "suffixes"), "suffix")
-    ruled = rows.where("ruled is not null").orderBy(F.xxhash64("url"), "url").limit(sample).select(*inputs, blocked.alias("blocked"))
+    ruled = rows.where("ruled is not null")
+    ruled = ruled.orderBy(F.xxhash64("url"), "url").limit(sample).select(*inputs, blocked.alias("blocked"))
     ruled = stored(ruled, "labelled-urls")
     kinds = [r.blocked for r in ruled.select("blocked").distinct().collect()]
     if len(kinds) == 2:

@@ -65,3 +65,16 @@ def test_urls(spark):
     assert [got[i].verdict for i in range(3)] == ["allow", "block", "allow"]
     assert (got[0].host, got[0].path, got[5].host, got[7].host, got[3].path) == ("a.example.net", "/en/1", "", "net", "/en/")
     assert {r.verdict for r in got.values()} <= {"allow", "block"}
+
+
+def test_urls_without_a_rule_are_not_judged_by_their_suffix(spark):
+    # Made-up urls: most blocked ones are full of digits, but every ruled .com url is blocked and every ruled .org url allowed.
+    name = lambda letters: "".join(rng.choice(list(letters), rng.integers(8, 30)))
+    url = lambda suffix, folder, digits: f"http://{name('abcdefghij')}.example.{suffix}/{folder}/{name('0123456789' if digits else 'klmnopqrst')}"
+    urls = [url("com", "de", i % 10 > 0) for i in range(300)] + [url("org", "fr", i % 10 == 0) for i in range(300)]
+    urls += [url(suffix, "xx", i % 2) for suffix in ("com", "org") for i in range(100)]
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    free = [r for r in judge_urls(df).collect() if r.rule is None]
+    for suffix in ("com", "org"):
+        blocked = [r.verdict == "block" for r in free if r.host.endswith(suffix)]
+        assert len(blocked) == 100 and 0.3 < np.mean(blocked) < 0.7
