@@ -60,8 +60,8 @@ def judge_urls(pages: DataFrame, key: str = "page_id", url: str = "url", rules:
 
     ``rule`` is the longest fitting one or null; its verdict holds.  Other urls
     are blocked when the trees give a probability (``score``) above one half.
-    The trees are fitted to at most ``sample`` of the urls that rules decide,
-    those with the smallest hash of the url.  Where the rules decide none or
+    The trees are fitted to at most ``sample`` different urls that rules decide,
+    those with the smallest hash.  Where the rules decide none or
     all one way, that verdict, or else ``allow``, holds for all others, with a
     null score.
     """
@@ -83,7 +83,8 @@ def judge_urls(pages: DataFrame, key: str = "page_id", url: str = "url", rules:
     inputs = [*numbers, "suffix_count", "suffix_blocked"]
     rows = rows.join(stored(suffixes, "suffixes"), "suffix")
     ruled = rows.where("ruled is not null")
-    ruled = ruled.orderBy(F.xxhash64("url"), "url").limit(sample).select(*inputs, blocked.alias("blocked"))
+    few = ruled.select("url").distinct().orderBy(F.xxhash64("url"), "url").limit(sample)
+    ruled = ruled.join(F.broadcast(few), "url", "left_semi").dropDuplicates(["url"]).select(*inputs, blocked.alias("blocked"))
     ruled = stored(ruled, "labelled-urls")
     kinds = [r.blocked for r in ruled.select("blocked").distinct().collect()]
     if len(kinds) == 2:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from postlens.llm.chats import render_conversations
 from postlens.llm.embeddings import similar_vectors
@@ -78,3 +79,11 @@ def test_urls_without_a_rule_are_not_judged_by_their_suffix(spark):
     for suffix in ("com", "org"):
         blocked = [r.verdict == "block" for r in free if r.host.endswith(suffix)]
         assert len(blocked) == 100 and 0.3 < np.mean(blocked) < 0.7
+
+
+def test_repeated_urls_do_not_fill_the_training_sample(spark):
+    urls = [f"http://a{i}.net/{i}" for i in range(20)] + [f"http://a{i}.org/fr/{i}" for i in range(20)]
+    df = spark.createDataFrame([(u,) for u in urls], "url string")
+    first = df.orderBy(F.xxhash64("url")).first().url
+    pages = spark.createDataFrame(list(enumerate([*urls, *[first] * 50, "http://free.com/"])), "page_id long, url string")
+    assert judge_urls(pages, sample=20).where("rule is null").first().score is not None
