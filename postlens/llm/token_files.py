@@ -137,7 +137,8 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end: int, k
                     sizes.append(len(frame.as_buffer()))
                 keys.append(batch.column("key").fill_null(NO_KEY).to_numpy())
                 tokens.append(batch.column("tokens").to_numpy())
-            for part in (np.concatenate([*keys, []]), np.cumsum(sizes), np.concatenate([*tokens, []])):
+            none = np.zeros(0, np.int64)  # an untyped empty list would turn large keys into rounded floats
+            for part in (np.concatenate([*keys, none]), np.cumsum(sizes), np.concatenate([*tokens, none])):
                 out.write(part.astype("<i8").tobytes())
             out.write(digest.encode() + np.array([len(sizes), item], "<i8").tobytes())
         system.move(own, name)
