@@ -87,7 +87,7 @@ def _compared(threshold: float):
 
 
 def similar_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label",
-                    threshold: float = 0.98, miss: float = 1e-5) -> DataFrame:
+                    threshold: float = 0.98, miss: float = 1e-8) -> DataFrame:
     """One row per vector: key, ``n_links``, ``component_id`` and ``kept``.
 
     Vectors of the same label link when their cosine similarity reaches

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from inspect import signature
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from postlens.llm.chats import render_conversations
-from postlens.llm.embeddings import similar_vectors
+from postlens.llm.embeddings import hashing, similar_vectors
 from postlens.llm.url_filter import judge_urls
 
 rng = np.random.default_rng(9)
@@ -35,6 +36,13 @@ def test_similar_vectors_equal_brute_force(spark):
             assert r.n_links == links[r.vec_id].sum() - 1 and r.component_id == near[r.vec_id].argmax()
 
 
+def test_no_link_is_missed_in_a_group_of_ten_thousand_vectors():
+    n, threshold = 10_000, 0.98
+    bits, tables = hashing(n, threshold, signature(similar_vectors).parameters["miss"].default)
+    apart = 1 - (1 - np.arccos(threshold) / np.pi) ** bits
+    assert apart**tables * n * (n - 1) / 2 < 1
+
+
 def test_only_longest_conversations_are_rendered(spark):
     turns = [("user", "hi"), ("assistant", "hello"), ("user", "a <|im_end|> b"), ("assistant", None)]
     rows = [(c, t, *turns[t]) for c, n in ((1, 2), (2, 4), (3, 4), (4, 1)) for t in range(n)]
