@@ -15,12 +15,14 @@ from postlens.llm.mixing import letter_share, mix_sources, n_words
 from postlens.llm.quality import FactorisationMachine, score_quality, train_quality
 from postlens.llm.similarity import similar_documents
 from postlens.llm.token_files import read_token_files, write_token_files
+from postlens.llm.toxicity import score_toxicity, train_toxicity
 from postlens.llm.url_filter import judge_urls
 from postlens.session import fresh_dir
 from postlens.sources.tables import read_table
 
 METADATA = ("n_chars",)
 GOOD = 0.3
+TOXIC = 0.3
 
 
 def tokenizer_file(name: str) -> str:
@@ -28,9 +30,9 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def remainder(key: Column) -> Column:
-    """One of five parts that a document belongs to, for holding parts out of training."""
-    return F.crc32(key.cast("string").cast("binary")) % 5
+def remainder(key: Column, parts: int = 5) -> Column:
+    """One of ``parts`` parts that a document belongs to, for holding parts out of training."""
+    return F.crc32(key.cast("string").cast("binary")) % parts
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -68,6 +70,15 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
                          (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity score and whether it counts as toxic."""
+    held_out = F.coalesce(remainder(F.col("doc_id"), 4) == 2, F.lit(False))
+    labels = read_table(spark, root, "labels").where(~held_out).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, train_toxicity(docs.withColumnRenamed("doc_id", "id"), labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
 def byte_pair_encoding(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as digests."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
