@@ -72,11 +72,11 @@ def features(text: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np
         value = count / np.repeat(norm, np.diff(starts))
         number = np.bincount(row, minlength=n)
         size = np.diff(offsets)
-        owner = np.repeat(np.arange(n), size)
-        classes = np.bincount(owner * 16 + _CLASS[data], minlength=n * 16).reshape(n, 16)
+        kind = _CLASS[data]
+        classes = np.stack([np.diff(np.searchsorted(np.flatnonzero(kind == k), offsets)) for k in range(len(CLASSES) + 1)], axis=1)
         solid = np.maximum(size - classes[:, len(CLASSES)], 1)
         again = np.bincount(row[1:][(h[1:] == h[:-1]) & (row[1:] == row[:-1])], minlength=n)
-        lines = np.bincount(owner[data == 10], minlength=n)
+        lines = np.diff(np.searchsorted(np.flatnonzero(data == 10), offsets))
         shares = np.sqrt(np.column_stack([classes[:, :len(CLASSES)] / solid[:, None], again / np.maximum(number, 1), lines / np.maximum(number, 1)]))
         stats = np.column_stack([shares, np.log1p(number), np.log1p(solid / np.maximum(number, 1)), np.diff(starts) / np.maximum(number, 1)])
         yield rows, starts, (code % np.uint64(BUCKETS)).astype(np.int64), value, stats

@@ -19,7 +19,7 @@ SPACES = (9, 10, 11, 12, 13, 32)
 BASE = 0x9E3779B97F4A7C15
 SHINGLE = 5
 WINDOW = 1 << 17  # bytes hashed at a time, so that the work arrays stay in cache
-CHUNK = 4 << 20  # bytes of text handed out at a time
+CHUNK = 512 << 10  # bytes of text handed out at a time; work arrays take some 60 bytes for each
 
 _LOWER = np.arange(1, 257, dtype=np.uint64)
 _LOWER[65:91] += 32
