@@ -37,7 +37,7 @@ TITLE_WEIGHT = 2
 BODY_WEIGHT = 1
 
 
-def _kept(cands: Column) -> Column:
+def unnested(cands: Column) -> Column:
     """Candidates of one sentence that lie in no longer candidate and overlap
     no longer candidate starting earlier."""
     return F.filter(cands, lambda x: ~F.exists(
@@ -51,7 +51,7 @@ def _weight(sentence: Column) -> Column:
 def kept_mentions(docs: DataFrame, keys: Sequence[str], gazetteer: DataFrame) -> DataFrame:
     """Kept mentions as rows: (keys, sentence, pos, n, name)."""
     c = analysed_sentences(docs, keys, None, None, gazetteer)
-    return c.select(*keys, "sentence", F.explode(_kept(F.col("cands"))).alias("x")) \
+    return c.select(*keys, "sentence", F.explode(unnested(F.col("cands"))).alias("x")) \
         .select(*keys, "sentence", "x.pos", "x.n", "x.name")
 
 
@@ -107,7 +107,7 @@ def post_analysis(sentences: DataFrame, keys: Sequence[str], carry: Sequence[str
     grouping and the post's totals are then computed without another
     shuffle.
     """
-    kept = _kept(F.col("cands"))
+    kept = unnested(F.col("cands"))
     names = F.array_distinct(F.transform(kept, lambda x: F.struct(
         x["name"].alias("name"), x["wikipedia"].alias("wikipedia"), x["mid"].alias("mid"))))
     per_name = F.transform(names, lambda e: F.struct(

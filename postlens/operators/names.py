@@ -2,9 +2,9 @@
 
 Within each sentence, tokens whose first character is an upper-case letter
 form maximal runs (found with the gaps-and-islands pattern: position minus
-row number is constant along a run).  A run that opens its sentence or
-overlaps a gazetteer mention is not a name; a run longer than three tokens is
-cut into pieces of three from its start.
+row number is constant along a run).  A run is cut into pieces of three tokens
+from its start, and each piece is judged by itself: it is a name unless it
+opens its sentence or shares a token with a gazetteer mention.
 """
 
 from __future__ import annotations
@@ -34,12 +34,10 @@ def unlinked_name_occurrences(docs: DataFrame, mentions: DataFrame) -> DataFrame
     caps = caps.join(covered, ["id", "sentence", "pos"], "left")
     w = Window.partitionBy("id", "sentence").orderBy("pos")
     caps = caps.withColumn("run", F.col("pos") - F.row_number().over(w))
-    runs = caps.groupBy("id", "sentence", "run").agg(
+    start = F.min("pos").over(Window.partitionBy("id", "sentence", "run"))
+    caps = caps.withColumn("piece", F.floor((F.col("pos") - start) / MAX_NAME_TOKENS))
+    pieces = caps.groupBy("id", "sentence", "run", "piece").agg(
         F.min("pos").alias("start"), F.max(F.coalesce("covered", F.lit(False))).alias("overlaps"),
         F.sort_array(F.collect_list(F.struct("pos", "tok"))).alias("toks"))
-    runs = runs.where((F.col("start") > 0) & ~F.col("overlaps"))
-    pieces = runs.select("id", "sentence", "start", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.expr(f"(size(toks) - 1) div {MAX_NAME_TOKENS}")),
-        lambda k: F.array_join(F.transform(F.slice("toks", k * MAX_NAME_TOKENS + 1, MAX_NAME_TOKENS),
-                                           lambda x: x["tok"]), " "))).alias("piece", "name"))
-    return pieces.select("id", "sentence", (F.col("start") + F.col("piece") * MAX_NAME_TOKENS).alias("start"), "name")
+    return pieces.where((F.col("start") > 0) & ~F.col("overlaps")) \
+        .select("id", "sentence", "start", F.array_join("toks.tok", " ").alias("name"))

@@ -31,6 +31,15 @@ def _latest_order(*extra: Column) -> Column:
     return F.struct(F.bitwise_not(F.col("retrieved_on")).alias("r"), *extra)
 
 
+def version_order() -> Column:
+    """Ordering struct whose minimum is the version of a post that counts:
+    the newest crawl, then more comments, more votes, the smallest selftext
+    (nulls last), the smallest month and the smallest title (nulls last)."""
+    return _latest_order(F.bitwise_not("num_comments").alias("c"), F.bitwise_not("ups").alias("u"),
+                         F.col("selftext").isNull().alias("sn"), F.col("selftext").alias("s"),
+                         F.col("shard").alias("m"), F.col("title").isNull().alias("tn"), F.col("title").alias("t"))
+
+
 def latest_post_version(posts: DataFrame) -> DataFrame:
     """One row per id: the newest crawl, with ``versions`` counting its rows.
 

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.operators.posts import version_order
+
 
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """One rating per (id, rater): the latest ``rated_at``; equal times with
@@ -54,3 +56,24 @@ def rater_agreement(ratings: DataFrame) -> DataFrame:
         F.count(F.when(F.col("ref") == F.col("polarity"), 1)).alias("agreed"))
     return agg.select("rater", "ratings", "compared",
                       F.when(F.col("compared") > 0, F.col("agreed") / F.col("compared")).alias("agreement"))
+
+
+def versions_when_rated(ratings: DataFrame, posts: DataFrame) -> DataFrame:
+    """Every distinct rating with the version of its post that was current then.
+
+    Adds ``retrieved_on, title, selftext`` of that version and ``changed``:
+    whether the post's title or text is another one today.  The four are null
+    for ratings before the first crawl and for ids without a post.  Only the
+    versions of rated posts are joined, and all of a rating's are reduced in
+    one aggregation.
+    """
+    rating = ["id", "rater", "rated_at", "polarity"]
+    seen = posts.join(ratings.select("id").distinct(), "id", "left_semi") \
+        .select("id", "retrieved_on", "title", "selftext", version_order().alias("place")).distinct()
+    text = F.struct("title", "selftext")
+    then = F.when(F.col("retrieved_on") <= F.unix_seconds("rated_at"), F.col("place"))
+    found = ratings.select(*rating).distinct().join(seen, "id", "left").groupBy(*rating).agg(
+        F.min_by(F.struct("retrieved_on", "title", "selftext"), then).alias("then"), F.min_by(text, "place").alias("now"))
+    same = F.struct("then.title", "then.selftext").eqNullSafe(F.col("now"))
+    return found.select(*rating, "then.retrieved_on", "then.title", "then.selftext",
+                        F.when(F.col("then").isNotNull(), ~same).alias("changed"))

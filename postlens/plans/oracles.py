@@ -490,21 +490,14 @@ latest AS (
   SELECT row_number() OVER () AS rid, *, {BODY} AS body FROM (
     SELECT * FROM posts WHERE id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC, num_comments DESC,
-                               ups DESC, selftext ASC NULLS LAST) = 1))
+                               ups DESC, selftext ASC NULLS LAST, shard, title ASC NULLS LAST) = 1))
 """
 
 UPSERT_POST_SENTIMENT = f"""
 WITH {LATEST_ROWS},
 docs AS (SELECT rid, 'en' AS lang, body FROM latest WHERE {HAS_WORD.format('body')}),
 {SENTENCE_SCORES}
--- Months merge in name order and an equal crawl with an equal body does not
--- replace the stored row, so the kept month is the first one holding the newest crawl.
-, first_month AS (
-  SELECT p.id, min(p.shard) AS shard FROM posts p
-  JOIN (SELECT id, max(retrieved_on) AS r FROM posts GROUP BY id) m ON m.id = p.id AND m.r = p.retrieved_on
-  GROUP BY p.id)
-SELECT l.id, f.shard, l.retrieved_on, d.score, d.magnitude
-FROM latest l JOIN first_month f ON f.id = l.id LEFT JOIN doc_scores d ON d.rid = l.rid
+SELECT l.id, l.shard, l.retrieved_on, d.score, d.magnitude FROM latest l LEFT JOIN doc_scores d ON d.rid = l.rid
 """
 
 RETRY_REJECTED_POSTS = f"""

@@ -1,14 +1,14 @@
 """A keyed table of current sentiment per post id, maintained by upserts.
 
 Months are merged in name order, each as one batch.  Within a batch an id
-takes its latest version; the batch inserts new ids and replaces a stored id
-when its crawl is newer (an equal crawl replaces only when the body differs).
-Only inserted or replaced posts are scored.
+takes the version that counts; the batch inserts new ids and replaces a stored
+id when its own version comes first in the same order, so the order of the
+batches does not matter.  Only inserted or replaced posts are scored.
 
 The table is kept as a log of changes partitioned by batch: a batch writes
 only its own changed rows, into its own partition (so a replayed batch
 overwrites exactly what it wrote before and changes nothing), and the
-current table is the latest change of each id.  No batch rewrites the rows
+current table is each id's first change in the order of versions.  No batch rewrites the rows
 of another, and nothing overwrites what it reads.
 """
 
@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.functions.text import content_key
-from postlens.operators.posts import latest_post_version, with_body
+from postlens.operators.posts import version_order, with_body
 from postlens.operators.sentiment import score_docs
 from postlens.sinks import tables as K
 from postlens.sources.posts import ROW_KEY
@@ -28,35 +27,38 @@ TABLE = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("shard", T.StringType()),
     T.StructField("retrieved_on", T.LongType()),
-    T.StructField("digest", T.BinaryType()),
+    T.StructField("num_comments", T.LongType()),
+    T.StructField("ups", T.LongType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("selftext", T.StringType()),
     T.StructField("score", T.DoubleType()),
     T.StructField("magnitude", T.DoubleType()),
 ])
 
 
-def current_table(spark: SparkSession, log: str, before: str | None = None) -> DataFrame:
-    """The keyed table: the latest change of each id, over the batches
-    written so far (or only those named before ``before``)."""
+def _first_version(rows: DataFrame) -> DataFrame:
+    """One row per id: the version that counts."""
+    best = rows.groupBy("id").agg(F.min_by(F.struct(*rows.columns), version_order()).alias("row"))
+    return best.select("row.*")
+
+
+def current_table(spark: SparkSession, log: str, besides: str | None = None) -> DataFrame:
+    """The keyed table over all batches written so far (or all but ``besides``)."""
     changes = K.read_output(spark, log, TABLE)
-    if before is not None:
-        changes = changes.where(F.col("run") < F.lit(before))
-    latest = changes.groupBy("id").agg(F.max_by(F.struct(*TABLE.fieldNames()), "run").alias("row"))
-    return latest.select(*[F.col("row." + c).alias(c) for c in TABLE.fieldNames()])
+    if besides is not None:
+        changes = changes.where(F.col("run") != F.lit(besides))
+    return _first_version(changes.drop("run"))
 
 
 def merge_batch(table: DataFrame, batch: DataFrame, lexicon: DataFrame, negators: DataFrame,
                 lang: str) -> DataFrame:
     """The rows a batch inserts or replaces in the keyed table, scored."""
-    latest = with_body(latest_post_version(batch)).withColumn("digest", content_key("body"))
-    old = table.select("id", F.col("retrieved_on").alias("old_r"), F.col("digest").alias("old_d"))
-    cand = latest.join(old, "id", "left")
-    newer = F.col("old_r").isNull() | (F.col("retrieved_on") > F.col("old_r")) \
-        | ((F.col("retrieved_on") == F.col("old_r")) & (F.col("digest") != F.col("old_d")))
-    changed = cand.where(newer)
+    stored = table.select("id", version_order().alias("old"))
+    versions = _first_version(batch.where(F.col("id").isNotNull())).withColumn("new", version_order())
+    changed = with_body(versions.join(stored, "id", "left").where("old is null or new < old"))
     docs = changed.where(~F.col("empty")).select("id", F.lit(lang).alias("lang"), "body")
     scores = score_docs(docs, ["id"], lexicon, negators)
-    fresh = changed.select("id", "shard", "retrieved_on", "digest").join(scores, "id", "left")
-    return fresh.select(*TABLE.fieldNames())
+    return changed.join(scores, "id", "left").select(*TABLE.fieldNames())
 
 
 def upsert_months(spark: SparkSession, posts: DataFrame, lexicon: DataFrame, negators: DataFrame,
@@ -69,7 +71,7 @@ def upsert_months(spark: SparkSession, posts: DataFrame, lexicon: DataFrame, neg
     log = f"{location}/changes"
     for i, month in enumerate(months):
         run = f"batch-{i:06d}"
-        state = current_table(spark, log, before=run)
+        state = current_table(spark, log, besides=run)
         changes = merge_batch(state, posts.where(F.col("shard") == month), lexicon, negators, lang)
         K.overwrite_run(changes, log, run, TABLE)
     return current_table(spark, log).select("id", "shard", "retrieved_on", "score", "magnitude")

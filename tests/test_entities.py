@@ -79,6 +79,6 @@ def test_unlinked_names(spark):
     docs = _docs(posts)
     got = sorted((r["start"], r["name"]) for r in
                  unlinked_name_occurrences(docs, kept_mentions(docs, ["id"], gaz)).collect())
-    # a run opening its sentence and a run touching a gazetteer mention are not names;
-    # a five-token run is cut into pieces of three from its start
-    assert got == [(1, "Kim"), (8, "Blue Lake Park"), (11, "Area Now")]
+    # runs are cut into pieces of three from their start; a piece that opens its sentence or
+    # touches a gazetteer mention is no name, the others are
+    assert got == [(1, "Kim"), (3, "Fox"), (8, "Blue Lake Park"), (11, "Area Now")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from fixtures import lookups
 from pyspark.sql import functions as F
 
 from postlens import schemas
@@ -10,7 +11,7 @@ from postlens.operators.posts import newest_first, skip_processed
 from postlens.plans import jobs as J
 from postlens.plans import job_runs
 from postlens.plans.common import Tables
-from postlens.plans.upsert import TABLE, current_table, merge_batch
+from postlens.plans.upsert import TABLE, current_table, merge_batch, upsert_months
 from postlens.sinks import tables as K
 from postlens.sources.posts import read_shard
 
@@ -78,11 +79,22 @@ def test_replay_publishes_what_decodes_back(spark, small):
     assert _sorted(parsed, ("id", "title", "selftext")) == _sorted(backlog, ("id", "title", "selftext"))
 
 
-def test_upsert_equals_scores_of_latest_versions(spark, small):
-    table = job_runs.upsert_post_sentiment(spark, small)
-    t = Tables(spark, small)
-    assert table.count() == t.posts.select("id").distinct().count()
-    assert table.groupBy("id").count().where("count > 1").count() == 0
+def test_upsert_does_not_depend_on_the_order_of_batches(spark, fresh):
+    lexicon, negators, _ = lookups(spark)
+    columns = "id string, shard string, retrieved_on long, num_comments long, ups long, title string, selftext string"
+    # Made-up versions: more comments, more votes, and the smaller text win at equal crawls, and then the earlier month.
+    versions = [("a", 5, 1, 1, "t", "bad"), ("a", 5, 9, 1, "t", "good"), ("b", 5, 1, 1, "t", "great"), ("b", 5, 1, 3, "t", "bad"),
+                ("c", 5, 1, 1, "t", "good"), ("c", 5, 1, 1, "t", "bad"), ("d", 6, 0, 0, "t", "good"), ("d", 5, 9, 9, "t", "bad"),
+                ("e", 5, 1, 1, "t", "good"), ("e", 5, 1, 1, "t", "good")]
+    found = []
+    for turn, months in enumerate((("2017_01", "2017_02"), ("2017_02", "2017_01"))):
+        rows = [(i, months[k % 2], *rest) for k, (i, *rest) in enumerate(versions)]
+        table = upsert_months(spark, spark.createDataFrame(rows, columns), lexicon, negators, f"{fresh}/{turn}")
+        found.append({r["id"]: r for r in table.collect()})
+        won = {i: found[turn][i]["score"] for i in "abcde"}
+        assert won["a"] > 0 > won["b"] and won["c"] < 0 < won["d"] and won["e"] > 0
+        assert found[turn]["e"]["shard"] == "2017_01"
+    assert {i: r["score"] for i, r in found[0].items()} == {i: r["score"] for i, r in found[1].items()}
 
 
 @pytest.mark.parametrize("name", ["retry_rejected_posts", "train_polarity_classifier"])
@@ -105,11 +117,11 @@ def test_replaying_an_upsert_batch_changes_nothing(spark, small, fresh):
     posts = t.posts.drop("_row")
     log = f"{fresh}/changes"
     for i, month in enumerate(["2016_12", "2017_01"]):
-        state = current_table(spark, log, before=f"batch-{i:06d}")
+        state = current_table(spark, log, besides=f"batch-{i:06d}")
         K.overwrite_run(merge_batch(state, posts.where(F.col("shard") == month), t.lexicon, t.negators, "en"),
                          log, f"batch-{i:06d}", TABLE)
     before = _sorted(current_table(spark, log), ("id", "shard", "retrieved_on", "score"))
-    state = current_table(spark, log, before="batch-000001")
+    state = current_table(spark, log, besides="batch-000001")
     K.overwrite_run(merge_batch(state, posts.where(F.col("shard") == "2017_01"), t.lexicon, t.negators, "en"),
                      log, "batch-000001", TABLE)
     assert _sorted(current_table(spark, log), ("id", "shard", "retrieved_on", "score")) == before
