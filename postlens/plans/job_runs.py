@@ -18,6 +18,7 @@ from postlens.operators.learning import learn_valences
 from postlens.operators.messages import encode_messages
 from postlens.operators.models import ModelCalls, annotate_with_model as run_model
 from postlens.operators.polarity import lexicon_model_factory, train_thresholds
+from postlens.operators.post_model import annotation_model_factory
 from postlens.operators.posts import current_posts, latest_post_version, skip_processed
 from postlens.operators.ratings import consensus
 from postlens.operators.scored import score_latest_versions
@@ -30,7 +31,8 @@ from postlens.sinks.topic import publish
 from postlens.sources.messages import read_messages
 from postlens.sources.posts import ROW_KEY, read_shard, read_shard_wildcard
 from postlens.streaming.common import run_to_completion
-from postlens.streaming.jobs import start_annotation_stream
+from postlens.sources.tables import table_path
+from postlens.streaming.jobs import annotate_source, start_annotation_stream
 
 LOG = logging.getLogger(__name__)
 DEFAULT_SHARD = J.DEFAULT_SHARD
@@ -163,6 +165,31 @@ def backfill_with_model(spark: SparkSession, root: str, attempts: int = 40, sent
     return r.output.select("id", "shard", "score", "magnitude")
 
 
+class BoundedModel:
+    """A model that fails on texts of more than ``longest`` characters."""
+
+    def __init__(self, model, longest: int | None):
+        self.model, self.longest = model, longest
+
+    def __call__(self, pid, title, selftext):
+        if self.longest is not None and len("\n\n".join(p for p in (title, selftext) if p is not None)) > self.longest:
+            raise ValueError("text too long")
+        return self.model(pid, title, selftext)
+
+
+def annotate_any_source(spark: SparkSession, root: str, longest: int | None = 1000) -> DataFrame:
+    """All posts, as a query, and then the message stream annotated by one model into one table."""
+    t, work = Tables(spark, root), fresh_dir(spark, "any-source")
+    factory = annotation_model_factory(spark, t.lexicon, t.negators, t.gazetteer)
+    model = ModelCalls(lambda: BoundedModel(factory(), longest))
+    places = f"{work}/output", f"{work}/rejects", f"{work}/checkpoint"
+    annotate_source(spark, model, *places, query="SELECT id, title, selftext FROM posts", tables={"posts": t.posts})
+    annotate_source(spark, model, *places, topic=table_path(root, "post_messages"))
+    out = K.read_output(spark, places[0], schemas.ANNOTATION)
+    source = F.when(F.col("run").startswith("stream-"), "stream").otherwise("query")
+    return out.select(source.alias("source"), *schemas.ANNOTATION.names)
+
+
 def _training_set(t: Tables) -> DataFrame:
     """Consensus-labelled current posts: (id, label, score, train)."""
     labels = consensus(t.post_ratings).where(F.col("label").isNotNull()).select("id", "label")
