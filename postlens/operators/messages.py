@@ -7,8 +7,8 @@ truncated payloads, trailing text, several values, ``null``, arrays and
 scalars all fail to produce ``[<object>, marker]`` and are rejected as
 ``malformed_json``.  The
 object must carry a non-null ``id`` (key names are case-sensitive), else
-``missing_id``.  Scalars become their JSON text and nested values their JSON
-text; other keys are ignored.
+``missing_id``.  Scalars become their JSON text (a number as it is written,
+``1.10`` or ``1e3``) and nested values their JSON text; other keys are ignored.
 """
 
 from __future__ import annotations
@@ -41,6 +41,18 @@ def _parse(text: Column) -> Column:
     return F.when(F.coalesce(ok, F.lit(False)), first)
 
 
+def _as_written(text: Column, key: str, value: Column) -> Column:
+    """``value`` of ``key``, with a number's own digits instead of the parser's.
+
+    Quotes inside strings are escaped, so a quoted key before a colon and a
+    digit is a key; of several, nested ones included, the last with the same
+    number counts.
+    """
+    written = F.regexp_extract_all(text, F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), 1)
+    same = F.filter(written, lambda w: w.try_cast("double") == value.try_cast("double"))
+    return F.when(value.rlike("^-?[0-9][0-9.eE+-]*$"), F.coalesce(F.get(same, F.size(same) - 1), value)).otherwise(value)
+
+
 def decode_messages(messages: DataFrame, value: str = "value") -> DataFrame:
     """Adds ``id, title, selftext, error`` and ``payload`` to each message row.
 
@@ -54,9 +66,9 @@ def decode_messages(messages: DataFrame, value: str = "value") -> DataFrame:
         .when(F.col("_post.id").isNull(), F.lit(schemas.MISSING_ID))
     d = d.withColumn("error", err)
     ok = F.col("error").isNull()
-    out = d.withColumn("id", F.when(ok, F.col("_post.id"))) \
-        .withColumn("title", F.when(ok, F.col("_post.title"))) \
-        .withColumn("selftext", F.when(ok, F.col("_post.selftext"))) \
+    out = d.withColumn("id", F.when(ok, _as_written(F.col("_text"), "id", F.col("_post.id")))) \
+        .withColumn("title", F.when(ok, _as_written(F.col("_text"), "title", F.col("_post.title")))) \
+        .withColumn("selftext", F.when(ok, _as_written(F.col("_text"), "selftext", F.col("_post.selftext")))) \
         .withColumn("payload", F.when(~ok, F.col(value).cast("binary")))
     return out.drop("_text", "_post")
 

@@ -61,3 +61,15 @@ def test_round_trip(spark, posts):
         sorted(((i, t, s, None) for i, t, s in posts), key=repr)
     for r in encode_messages(df).collect():
         assert '"title":null' not in r["value"] and '"selftext":null' not in r["value"]
+
+
+def test_numbers_keep_their_text(spark):
+    # Made-up payloads: numbers at the top, in nested values and inside strings.
+    values = ['{"id": 1.10, "title": 1e3, "selftext": -0.50}', '{"id":7,"title":"1.10","selftext":"\\"title\\": 1.100"}',
+              '{"x": {"id": 2.00}, "id": 12345678901234567890, "title": 2.0, "selftext": {"title": 3.10}}', '{"id": "007", "title": true}']
+    df = spark.createDataFrame([(i, bytearray(v.encode())) for i, v in enumerate(values)], "msg_id long, value binary")
+    got = [(r["id"], r["title"], r["selftext"]) for r in decode_messages(df).orderBy("msg_id").collect()]
+    assert got[0] == ("1.10", "1e3", "-0.50")
+    assert got[1] == ("7", "1.10", '"title": 1.100')
+    assert got[2][:2] == ("12345678901234567890", "2.0")
+    assert got[3] == ("007", "true", None)
