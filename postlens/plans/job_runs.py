@@ -101,12 +101,12 @@ def replay_backlog(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX,
 
 def replay_newest_backlog(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX,
                           n: int = J.REPLAY_CAP) -> DataFrame:
-    """The newest unscored posts published, with the creation time of each."""
+    """The newest unscored posts published to a new topic, read back with the creation time of each."""
     t = Tables(spark, root)
     topic = fresh_dir(spark, "topic")
     J.replay_backlog(spark, t.posts, t.scored_ids, topic, prefix, n, newest=True)
-    taken = J.select_backlog(t.posts, prefix, n, t.scored_ids, newest=True)
-    return encode_messages(taken).select("value", "created_utc")
+    published = spark.read.schema("value binary, created_utc long").parquet(topic)
+    return published.select(F.col("value").cast("string").alias("value"), "created_utc")
 
 
 def publish_messages(spark: SparkSession, root: str, shard: str = DEFAULT_SHARD) -> DataFrame:

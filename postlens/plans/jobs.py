@@ -228,7 +228,7 @@ def replay_backlog(spark: SparkSession, posts: DataFrame, scored_ids: DataFrame,
     """Publish up to ``n`` unscored posts of the prefix shards as JSON messages."""
     run = run or new_run("replay")
     taken = select_backlog(posts, prefix, n, scored_ids, *extra_done, newest=newest)
-    published = publish(encode_messages(taken), topic, run)
+    published = publish(encode_messages(taken), topic, run, ("created_utc",) if newest else ())
     return JobResult(run, None, None, {"published": published})
 
 

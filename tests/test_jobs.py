@@ -79,6 +79,14 @@ def test_replay_publishes_what_decodes_back(spark, small):
     assert _sorted(parsed, ("id", "title", "selftext")) == _sorted(backlog, ("id", "title", "selftext"))
 
 
+def test_newest_backlog_is_read_from_the_topic(spark, small):
+    t = Tables(spark, small)
+    backlog = skip_processed(t.posts.where(F.col("shard").startswith("2017")), t.scored_ids)
+    newest = sorted(((-r["created_utc"], r["id"]) for r in backlog.select("id", "created_utc").collect()))[:40]
+    got = job_runs.replay_newest_backlog(spark, small, n=40)
+    assert sorted((-r["created_utc"], r["id"]) for r in got.select("created_utc", F.get_json_object("value", "$.id").alias("id")).collect()) == newest
+
+
 def test_upsert_does_not_depend_on_the_order_of_batches(spark, fresh):
     lexicon, negators, _ = lookups(spark)
     columns = "id string, shard string, retrieved_on long, num_comments long, ups long, title string, selftext string"
