@@ -72,6 +72,12 @@ def append_months(df: DataFrame, root: str, run: str, schema: T.StructType) -> N
     df.withColumn("run", F.lit(run)).write.mode("append").partitionBy("shard", "run").parquet(root)
 
 
+def append_days(df: DataFrame, root: str, run: str, schema: T.StructType) -> None:
+    """Append ``df`` as run ``run`` of the day that each row names in ``day``."""
+    check_schema(df.drop("day"), schema)
+    df.withColumn("run", F.lit(run)).write.mode("append").partitionBy("day", "run").parquet(root)
+
+
 def replace_month(df: DataFrame, root: str, shard: str, run: str, schema: T.StructType) -> None:
     """Replace month ``shard`` with ``df`` as its only run; other months keep
     their rows.  Empty input still empties the month."""
