@@ -48,23 +48,31 @@ def latest_post_version(posts: DataFrame) -> DataFrame:
     partial results, so an id crawled very many times never gathers all its
     rows in one task.
     """
-    cols = posts.columns
     order = _latest_order(F.bitwise_not(F.col("num_comments")).alias("c"),
-                          F.bitwise_not(F.col("ups")).alias("u"),
-                          F.col("selftext").isNull().alias("sn"), F.col("selftext").alias("s"))
-    agg = posts.where(F.col("id").isNotNull()).groupBy("id").agg(
-        F.min_by(F.struct(*cols), order).alias("row"), F.count(F.lit(1)).alias("versions"))
-    return agg.select(*[F.col("row." + c).alias(c) for c in cols], "versions")
+                          F.bitwise_not(F.col("ups")).alias("u"), F.col("selftext").isNull().alias("sn"))
+    return _first_rows_by_id(posts, order, "selftext", F.count(F.lit(1)).alias("versions"))
+
+
+def _first_rows_by_id(rows: DataFrame, order: Column, text: str, *counts: Column) -> DataFrame:
+    """Each id's first row by ``order``, then by ``text`` and the other columns.
+
+    The smallest struct of order and row is taken, so that a row is shuffled
+    with one copy of its text.
+    """
+    rest = [c for c in rows.columns if c not in ("id", text)]
+    whole = F.struct(order.alias("order"), F.col(text), *rest)
+    first = rows.where(F.col("id").isNotNull()).groupBy("id").agg(F.min(whole).alias("row"), *counts)
+    return first.select(*[F.col(c) if c == "id" else F.col("row." + c).alias(c) for c in rows.columns],
+                        *first.columns[2:])
 
 
 def current_posts(posts: DataFrame) -> DataFrame:
     """One row per id for text analysis: the newest crawl, ties to the
-    smallest body (title and selftext joined); carries ``body`` and ``empty``."""
-    b = with_body(posts.where(F.col("id").isNotNull()))
-    cols = b.columns
-    order = _latest_order(F.col("body").isNull().alias("bn"), F.col("body").alias("b"))
-    agg = b.groupBy("id").agg(F.min_by(F.struct(*cols), order).alias("row"))
-    return agg.select(*[F.col("row." + c).alias(c) for c in cols])
+    smallest body; ``body`` is title and selftext joined and replaces them,
+    ``empty`` tells a blank one."""
+    b = posts.withColumn("body", compose_body("title", "selftext")).drop("title", "selftext")
+    first = _first_rows_by_id(b, _latest_order(F.col("body").isNull().alias("bn")), "body")
+    return first.withColumn("empty", ~has_text("body"))
 
 
 def done_ids(done: DataFrame, id_col: str = "id") -> DataFrame:

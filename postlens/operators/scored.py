@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from postlens import schemas
 from postlens.operators.language import detect_language, with_support
-from postlens.operators.posts import current_posts, latest_post_version, spread, with_body
+from postlens.operators.posts import latest_post_version, spread, with_body
 from postlens.operators.sentiment import score_docs, score_docs_detected
 from postlens.sources.posts import ROW_KEY, with_row_key
 
@@ -96,18 +96,12 @@ def score_latest_versions(posts: DataFrame, lexicon: DataFrame, negators: DataFr
 
     Rejected ids are left out unless ``keep_rejected``.
     """
-    v = latest_post_version(posts)
-    carry = [c for c in VERSION_COLUMNS if c in v.columns]
+    carry = [c for c in VERSION_COLUMNS if c in posts.columns]
+    v = latest_post_version(posts.select("id", *carry, "title", "selftext"))
     out = score_rows(v, ["id"], lexicon, negators, stopwords, lang, fallback, carry)
     return out if keep_rejected else out.where(F.col("error").isNull())
 
 
-def current_text(posts: DataFrame) -> DataFrame:
-    """One row per id for entity work (newest crawl, ties to the smallest
-    body), with ``body`` and ``created_utc``; blank bodies kept."""
-    return current_posts(posts)
-
-
 # Score and magnitude written for a post whose model failed, so that later
 # backfills, which skip ids already in the output, do not select it again.
 SENTINEL = 9999.0

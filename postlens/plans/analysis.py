@@ -31,7 +31,7 @@ def document_sentiment(spark: SparkSession, root: str, lang: str = "en") -> Data
 
 
 def _current_docs(t: Tables, lang: str) -> DataFrame:
-    cur = current_posts(t.posts.drop(ROW_KEY))
+    cur = current_posts(t.posts.select("id", "title", "selftext", "retrieved_on", "created_utc"))
     return cur.where(~F.col("empty")).select("id", F.lit(lang).alias("lang"), "body", "created_utc")
 
 

@@ -234,7 +234,7 @@ def learn_lexicon_valences(spark: SparkSession, root: str, lang: str = "en",
     """Proposed valences for terms the lexicon lacks, learned from ratings."""
     t = Tables(spark, root)
     labels = consensus(t.post_ratings).where(F.col("label").isNotNull()).select("id", "label")
-    cur = current_posts(t.posts.drop(ROW_KEY)).where(~F.col("empty")).join(labels, "id")
+    cur = current_posts(t.posts.select("id", "title", "selftext", "retrieved_on")).where(~F.col("empty")).join(labels, "id")
     langs = detect_language(cur, ["id"], t.stopwords, "und", carry=["label", "body"])
     return learn_valences(langs, t.lexicon, t.stopwords, lang, min_posts)
 

@@ -37,7 +37,7 @@ def post_entities(t: Tables, lang: str = "en", sentiment: bool = False) -> DataF
     """Entities of current versions with ``month`` of the post:
     (id, month, name, mentions, first, salience, score, magnitude, wikipedia, mid).
     Without ``sentiment`` the word lists are not read and scores stay 0."""
-    cur = current_posts(t.posts.drop(ROW_KEY))
+    cur = current_posts(t.posts.select("id", "title", "selftext", "retrieved_on", "created_utc"))
     docs = cur.where(~F.col("empty")).select("id", F.lit(lang).alias("lang"), "body",
                                              month_of("created_utc").alias("month"))
     lists = (t.lexicon, t.negators) if sentiment else (None, None)
@@ -239,7 +239,7 @@ def approx_heavy_entities(spark: SparkSession, root: str, phi: float = 0.005) ->
     and meets any error bound.
     """
     t = Tables(spark, root)
-    n_posts = current_posts(t.posts.drop(ROW_KEY)).count()
+    n_posts = t.posts.where(F.col("id").isNotNull()).select("id").distinct().count()
     e = post_entities(t).groupBy("name").agg(F.count(F.lit(1)).alias("posts"))
     return e.where(F.col("posts") >= F.lit(phi * n_posts)).select("name", "posts")
 
