@@ -151,6 +151,45 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end: int, k
     return stored(ordered.mapInArrow(write, "part long, file string, documents long, tokens long"), "token-parts")
 
 
+def _dictionary(system: fs.FileSystem, path: str) -> tuple[str, zstandard.ZstdDecompressor]:
+    with system.open_input_file(f"{path}/dictionary") as file:
+        content = file.read()
+    return hashlib.sha256(content).hexdigest(), zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
+
+
+def _index(file: pa.NativeFile, name: str, digest: str) -> tuple[np.ndarray, int]:
+    """Keys, ends and numbers of ids of the documents in an open part file, and the bytes of an id."""
+    footer = file.read_at(80, file.size() - 80)
+    n, item = np.frombuffer(footer[64:], "<i8")
+    if footer[:64].decode() != digest:
+        raise ValueError(f"{name} was written with another dictionary")
+    return np.frombuffer(file.read_at(24 * n, file.size() - 80 - 24 * n), "<i8").reshape(3, n), item
+
+
+def read_documents(spark: SparkSession, folder: str, parts: DataFrame, keys: list[int]) -> DataFrame:
+    """``key, ids`` of the documents with the given ``keys``, from the part files listed in ``parts``.
+
+    Of each file only the index and the frames of these documents are read.
+    A key that no document has gives no row; a repeated one gives all its rows.
+    """
+    wanted = np.array(keys, np.int64)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = fs.FileSystem.from_uri(folder)
+        digest, unpacker = _dictionary(system, path)
+        for batch in batches:
+            for name in batch.column("file").to_pylist():
+                with system.open_input_file(f"{path}/{name}") as file:
+                    (key, ends, _), item = _index(file, name, digest)
+                    begins = np.concatenate([[0], ends[:-1]])
+                    for at in np.flatnonzero(np.isin(key, wanted)):
+                        frame = file.read_at(int(ends[at] - begins[at]), int(begins[at]))
+                        ids = np.frombuffer(unpacker.decompress(frame), f"<u{item}").astype("<u4").tobytes()
+                        yield pa.RecordBatch.from_pydict({"key": [int(key[at])], "ids": [ids]})
+
+    return parts.select("file").mapInArrow(read, "key long, ids binary")
+
+
 def read_token_files(spark: SparkSession, folder: str, parts: DataFrame) -> DataFrame:
     """``key, start, ids`` of every document of the part files listed in ``parts``.
 
@@ -162,17 +201,12 @@ def read_token_files(spark: SparkSession, folder: str, parts: DataFrame) -> Data
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = fs.FileSystem.from_uri(folder)
-        with system.open_input_file(f"{path}/dictionary") as file:
-            content = file.read()
-        unpacker = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
+        digest, unpacker = _dictionary(system, path)
         for batch in batches:
             for name, start in zip(batch.column("file").to_pylist(), batch.column("start").to_pylist()):
                 with system.open_input_file(f"{path}/{name}") as file:
-                    footer = file.read_at(80, file.size() - 80)
-                    n, item = np.frombuffer(footer[64:], "<i8")
-                    if footer[:64].decode() != hashlib.sha256(content).hexdigest():
-                        raise ValueError(f"{name} was written with another dictionary")
-                    index = np.frombuffer(file.read_at(24 * n, file.size() - 80 - 24 * n), "<i8").reshape(3, n)
+                    index, item = _index(file, name, digest)
+                    n = index.shape[1]
                     ends = np.concatenate([[0], index[1]])
                     begins = start + np.concatenate([[0], np.cumsum(index[2])])
                     for lo in range(0, n, 1000):
