@@ -78,7 +78,7 @@ def test_one_job_for_a_query_or_a_topic(spark, fresh):
     out = spark.read.parquet(output)
     assert Counter(out.select("id", "score").collect())[("1", 3.0)] == out.count()
     batch = out.where(F.col("run").startswith("model")).count()
-    assert batch == 2 and out.count() - batch in (1, 2)  # equal messages may share an id
+    assert batch == 2 and out.count() - batch == 2
     errors = Counter(r["error"] for r in spark.read.parquet(rejects).collect())
     assert errors == {"model_error": 2, "empty_body": 2}
     with pytest.raises(ValueError):
