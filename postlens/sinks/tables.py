@@ -57,6 +57,12 @@ def overwrite_run(df: DataFrame, root: str, run: str, schema: T.StructType) -> N
         .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(root)
 
 
+def replace_partitions(df: DataFrame, root: str, schema: T.StructType, partitions: Sequence[str]) -> None:
+    """Write ``df``, replacing the partitions that its rows name; all others keep their rows."""
+    check_schema(df.drop(*partitions), schema)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(root)
+
+
 def month_path(root: str, shard: str) -> str:
     return f"{root.rstrip('/')}/shard={shard}"
 
