@@ -129,28 +129,29 @@ class OrderedRows:
         return self.rows.where(inside).select(*self.columns)
 
 
-def first_rows(df: DataFrame, n: int, key: Column) -> DataFrame:
-    """The first ``n`` rows of ``df`` in ascending order of ``key`` (a struct), sorted.
+def first_rows(df: DataFrame, n: int, order: Sequence[Column], tie: Column) -> DataFrame:
+    """The first ``n`` rows of ``df`` in ascending order of the columns ``order``, then ``tie``, sorted.
 
-    When there are many more candidates than ``n``, a sample of the sort keys
-    places a cut a little past the ``n``-th key, and only rows before the cut
-    are sorted.
+    The order of all candidates is computed and stored once, without the
+    columns that it doesn't need, such as texts.  When there are many more
+    candidates than ``n``, a sample of it places a cut a little past the
+    ``n``-th row, and only rows before the cut are read whole and sorted.
     """
-    n = int(n)
-    keyed = df.withColumn("_key", key)
-    total = keyed.count()
+    n, key = int(n), F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
+    keys = checkpointed(df.select(key.alias("key")))
+    total = keys.count()
     if total > 2 * n:
         fraction = min(1.0, CUT_SAMPLE_ROWS / total)
         rank = int(n * fraction * 1.05) + 20
-        cut = keyed.select("_key").sample(fraction=fraction, seed=17).orderBy("_key").limit(rank)
-        last = cut.orderBy(F.col("_key").desc()).limit(1).collect()
-        if last and cut.count() >= rank:
+        cut = keys.sample(fraction=fraction, seed=17).orderBy("key").limit(rank).agg(F.max("key").alias("key"), F.count("key").alias("n"))
+        last = cut.first()
+        if last["n"] >= rank:
             bound = F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
-                               for v, f in zip(last[0]["_key"], keyed.schema["_key"].dataType.fields)])
-            near = keyed.where(F.col("_key") <= bound)
-            if near.count() >= n:
-                keyed = near
-    return OrderedRows(keyed.drop("_key"), key).take(0, n)
+                               for v, f in zip(last["key"], keys.schema["key"].dataType.fields)])
+            if keys.where(F.col("key") <= bound).count() >= n:
+                # The first column by itself can be compared in the scan.
+                df = df.where((order[0].isNull() | (order[0] <= bound["k0"])) & (key <= bound))
+    return OrderedRows(df, F.struct(key.alias("key"), tie.alias("tie"))).take(0, n)
 
 
 def id_order(df: DataFrame) -> Column:
@@ -161,14 +162,12 @@ def id_order(df: DataFrame) -> Column:
 
 def limit_batch(df: DataFrame, n: int) -> DataFrame:
     """The first ``n`` rows by id ascending, sorted."""
-    return first_rows(df, n, id_order(df))
+    return first_rows(df, n, [F.col("id")], _row_digest(df, ["id"]))
 
 
 def newest_first(df: DataFrame, n: int) -> DataFrame:
     """The ``n`` newest rows by ``created_utc``, then id ascending."""
-    key = F.struct(F.bitwise_not("created_utc").alias("t"), F.col("id").alias("id"),
-                   _row_digest(df, ["id", "created_utc"]).alias("d"))
-    return first_rows(df, n, key)
+    return first_rows(df, n, [F.bitwise_not("created_utc"), F.col("id")], _row_digest(df, ["id", "created_utc"]))
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:

@@ -17,7 +17,7 @@ from postlens.operators.language import detect_language
 from postlens.operators.learning import learn_valences
 from postlens.operators.messages import encode_messages
 from postlens.operators.models import ModelCalls, annotate_with_model as run_model
-from postlens.operators.polarity import lexicon_model_factory, train_thresholds
+from postlens.operators.polarity import PolarityModel, lexicon_model_factory, train_thresholds
 from postlens.operators.post_model import annotation_model_factory
 from postlens.operators.posts import current_posts, latest_post_version, skip_processed
 from postlens.operators.ratings import consensus
@@ -200,28 +200,38 @@ def _training_set(t: Tables) -> DataFrame:
     return rows.withColumn("train", split)
 
 
+def save_polarity_model(t: Tables, location: str) -> DataFrame:
+    """Train the polarity model on 80% of the rated posts and save it; returns the held-out posts.
+
+    ``PolarityModel.load`` reads it back for the jobs that apply it.
+    """
+    data = checkpointed(_training_set(t))
+    train_thresholds(data.where(F.col("train"))).to_frame(t.spark).write.mode("errorifexists").parquet(location)
+    return data.where(~F.col("train"))
+
+
 def train_polarity_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Train the polarity model on 80% of the rated posts, save it next to the
-    session's other outputs, log its held-out accuracy, and return its
-    predictions on the held-out 20%."""
-    t = Tables(spark, root)
-    data = checkpointed(_training_set(t))
-    model = train_thresholds(data.where(F.col("train")))
+    session's other outputs, log its held-out accuracy, and return the saved
+    model's predictions on the held-out 20%."""
     location = fresh_dir(spark, "polarity-model")
-    model.to_frame(spark).write.mode("errorifexists").parquet(location)
-    test = data.where(~F.col("train")).select(
-        "id", F.col("label").cast("int").alias("label"), model.predict("score").alias("predicted"))
+    held_out = save_polarity_model(Tables(spark, root), location)
+    model = PolarityModel.load(spark, location)
+    test = held_out.select("id", F.col("label").cast("int").alias("label"), model.predict("score").alias("predicted"))
     accuracy = test.agg(F.avg((F.col("label") == F.col("predicted")).cast("double"))).first()[0]
     LOG.info("polarity model saved to %s; thresholds %s/%s; held-out accuracy %s",
              location, model.negative, model.positive, accuracy)
     return test
 
 
-def score_with_trained_model(spark: SparkSession, root: str) -> DataFrame:
-    """Current posts scored through the model hook, with the trained polarity."""
+def score_with_trained_model(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Current posts scored through the model hook, with the polarity of the
+    model saved at ``location`` (by default, one trained now)."""
     t = Tables(spark, root)
-    data = _training_set(t)
-    model = train_thresholds(data.where(F.col("train")))
+    if location is None:
+        location = fresh_dir(spark, "polarity-model")
+        save_polarity_model(t, location)
+    model = PolarityModel.load(spark, location)
     factory = lexicon_model_factory(spark, t.lexicon, t.negators, t.stopwords, lang=None, fallback="en")
     current = latest_post_version(t.posts.drop(ROW_KEY))
     out = run_model(current, factory, max_attempts=1)

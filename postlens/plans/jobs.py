@@ -200,7 +200,7 @@ def select_backlog(posts: DataFrame, prefix: str, n: int, *done: DataFrame, newe
     if total <= n or not edge:
         return taken
     last = edge[0]["id"]
-    kept = limit_batch(rows.select("id", "title", "selftext"), n).where(F.col("id") != last)
+    kept = taken.where(F.col("id") != last)
     if kept.limit(1).count() == 0:
         return rows.select("id", "title", "selftext").where(F.col("id") == last)
     return kept

@@ -85,3 +85,13 @@ def test_model_job_writes_results_and_rejects(spark, fresh):
     assert r.counts == {"annotated": 9, "rejected": 3}
     assert sorted(x["id"] for x in r.rejects.collect()) == ["11", "3", "7"]
     assert {x["error"] for x in r.rejects.collect()} == {"model_error"}
+
+
+def test_saved_polarity_model_is_applied(spark, small, fresh):
+    from postlens.operators.polarity import PolarityModel
+    from postlens.plans.job_runs import score_with_trained_model
+
+    PolarityModel(None, 0.0, 2.0).to_frame(spark).write.parquet(f"{fresh}/model")  # nothing scores above 2
+    scored = score_with_trained_model(spark, small, f"{fresh}/model").where("error is null").collect()
+    assert {r["polarity"] for r in scored} == {-1, 0}
+    assert all(r["polarity"] == (-1 if r["score"] < 0 else 0) for r in scored)

@@ -68,3 +68,13 @@ def test_post_source_needs_a_query_or_a_topic(spark, small):
     assert not batch.isStreaming and batch.columns == ["id", "title", "selftext"]
     stream = read_post_source(spark, "  ", topic=table_path(small, "post_messages"))
     assert stream.isStreaming and "error" in stream.columns
+
+
+def test_caps_far_below_the_number_of_candidates(spark):
+    ids = [None, "", *[f"{i * 7919 % 997:03d}" for i in range(1500)]]  # ids from the 998th on repeat
+    rows = [(pid, i % 50, f"t{i}") for i, pid in enumerate(ids)]
+    df = spark.createDataFrame(rows, "id string, created_utc long, title string").repartition(5)
+    by_id = sorted((pid is not None, pid or "") for pid in ids)
+    assert [r["id"] for r in limit_batch(df, 40).collect()] == [pid if known else None for known, pid in by_id[:40]]
+    newest = sorted((-t, pid is not None, pid or "") for pid, t, _ in rows)[:40]
+    assert [(-r["created_utc"], r["id"] or "") for r in newest_first(df, 40).collect()] == [(t, pid) for t, _, pid in newest]
