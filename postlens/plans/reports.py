@@ -263,11 +263,12 @@ def lexicon_coverage(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     """Per language: the share of tokens the lexicon covers and the ``k``
     commonest tokens that are neither lexicon terms nor stop words."""
     t = Tables(spark, root)
-    b = with_body(spread(t.posts.select(ROW_KEY, "title", "selftext"), ROW_KEY)).where(~F.col("empty"))
+    b = with_body(spread(t.posts.select(ROW_KEY, "title", "selftext"), ROW_KEY)).where(~F.col("empty")).select(ROW_KEY, "body")
     langs = detect_language(b, [ROW_KEY], t.stopwords, "und")
-    per_row = b.select(ROW_KEY, F.explode(tokens("body")).alias("term")) \
-        .groupBy(ROW_KEY, "term").agg(F.count(F.lit(1)).alias("c"))
-    per_lang = per_row.join(langs, ROW_KEY).groupBy("lang", "term").agg(F.sum("c").alias("occurrences"))
+    # The language joins the text, which is smaller than its tokens, and the tokens are counted where they meet.
+    # The counts are used twice below: a row per word, stored so that the text is read once.
+    words = b.join(langs, ROW_KEY).select("lang", F.explode(tokens("body")).alias("term"))
+    per_lang = checkpointed(words.groupBy("lang", "term").agg(F.count(F.lit(1)).alias("occurrences")))
     lex = bounded_broadcast(lexicon_terms(t.lexicon).select("lang", "term", F.lit(True).alias("in_lex")), t.lexicon)
     sw = bounded_broadcast(stopword_terms(t.stopwords).withColumn("in_sw", F.lit(True)), t.stopwords)
     j = per_lang.join(lex, ["lang", "term"], "left").join(sw, ["lang", "term"], "left")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from postlens.operators.posts import latest_post_version, spread
-from postlens.plans import analysis, reading
+from postlens.plans import analysis, reading, reports
 from postlens.sources.tables import read_table
 
 
@@ -42,3 +44,12 @@ def test_spreading_latest_versions_runs_no_job(spark, medium):
         assert not spark.sparkContext.statusTracker().getJobIdsForGroup("spread latest versions")
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_words_are_counted_by_language_without_a_count_for_each_post(spark, medium, monkeypatch):
+    counted = []
+    monkeypatch.setattr(reports, "checkpointed", lambda df: counted.append(df) or df)
+    reports.lexicon_coverage(spark, medium)
+    plan = _plan(counted[0])
+    assert "hashpartitioning(lang" in plan
+    assert not re.search(r"hashpartitioning\(_row#\d+[^)]*term#", plan)
