@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postlens import schemas
 from postlens.operators.annotate import empty_entities
@@ -55,3 +58,11 @@ def test_replace_month_leaves_other_months(spark, fresh):
     K.replace_month(_rows(spark, []), out, "2017_04", "r3", schemas.ANNOTATION)
     read = K.read_output(spark, out, schemas.ANNOTATION, ("shard", "run"))
     assert sorted(r["id"] for r in read.collect()) == ["a"]
+
+
+def test_a_day_is_written_by_one_task_while_it_is_small(spark, fresh):
+    schema = T.StructType([T.StructField("n", T.LongType())])
+    rows = spark.range(0, 400, 1, 8).select(F.col("id").alias("n"), F.concat(F.lit("2017-04-0"), F.col("id") % 4 + 1).alias("day"))
+    K.append_days(rows, f"{fresh}/days", "r1", schema)
+    assert len(glob.glob(f"{fresh}/days/day=*/run=r1/*.parquet")) == 4
+    assert K.read_output(spark, f"{fresh}/days", schema, ("day", "run")).select("n").distinct().count() == 400
