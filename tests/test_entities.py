@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fixtures import GAZETTEER_SCHEMA, lookups, worked_posts
 from postlens.operators.annotate import annotate, entity_table
-from postlens.operators.entities import kept_mentions
+from postlens.operators.entities import analysed_sentences, kept_mentions
 from postlens.operators.names import unlinked_name_occurrences
 from postlens.operators.posts import with_body
 
@@ -82,3 +82,12 @@ def test_unlinked_names(spark):
     # runs are cut into pieces of three from their start; a piece that opens its sentence or
     # touches a gazetteer mention is no name, the others are
     assert got == [(1, "Kim"), (3, "Fox"), (8, "Blue Lake Park"), (11, "Area Now")]
+
+
+def test_only_sentences_with_a_find_are_aggregated(spark):
+    lex, neg, gaz = lookups(spark)
+    texts = [("plain", "en", "one two\nthree four\nfive six"), ("named", "en", "one two\nthree four\nseen at acme")]
+    docs = spark.createDataFrame(texts, "id string, lang string, body string")
+    rows = analysed_sentences(docs, ["id"], lex, neg, gaz).collect()
+    assert sorted((r["id"], r["sentence"], len(r["cands"])) for r in rows) == [("named", 0, 0), ("named", 2, 1), ("plain", 0, 0)]
+    assert {r["id"]: len(r["entity"]) for r in annotate(docs, ["id"], lex, neg, gaz).collect()} == {"plain": 0, "named": 1}
