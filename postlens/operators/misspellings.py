@@ -2,10 +2,16 @@
 
 One edit leaves one half of a name as it was: its front half still opens the
 written text, or its back half still ends it.  The gazetteer's names are
-therefore indexed by both halves, every run of one to three tokens looks up
-the halves it could have, and the edit distance is computed for the few pairs
-that share one.  The runs meet the index where the text is read; only sentences
-with a find are shuffled.
+therefore indexed by both halves, a run of one to three tokens looks up the
+halves it could have, and the edit distance is computed for the few pairs that
+share one.  The runs meet the index where the text is read; only sentences with
+a find are shuffled.
+
+Most runs need no look-up.  Single tokens are compared once for each distinct
+token, not for each place where it stands.  Of a longer run, one edit leaves the
+first token or the last one whole, with the space beside it, unless it is the
+space between two tokens that changes.  So a longer run counts only if its first
+token opens a name or its last one closes a name.
 """
 
 from __future__ import annotations
@@ -34,6 +40,37 @@ def _alias_index(gazetteer: DataFrame, min_length: int) -> DataFrame:
     return bounded_broadcast(alias_table(gazetteer).select("alias", F.explode(keys).alias("key")))
 
 
+def _name_ends(gazetteer: DataFrame, min_length: int) -> DataFrame:
+    """``term, role`` of the terms that a run of several tokens near a name can begin or end with.
+
+    These are the first and the last word of names (``opens``, ``closes``).
+    Where an edit turns a name into two tokens, one of them is at least half of
+    the name (``front``, ``back``).
+    """
+    alias, n = F.col("alias"), F.length("alias")
+    none = F.array().cast("array<string>")
+    word = lambda at: F.when(F.contains(alias, F.lit(" ")), F.array(F.substring_index(alias, " ", at))).otherwise(none)
+    parts = lambda cut: F.when((n >= min_length) & (n >= 2), F.transform(
+        F.sequence(F.greatest(F.floor(n / 2).cast("int"), F.lit(1)), n - 1), lambda k: cut(alias, k))).otherwise(none)
+    names = alias_table(gazetteer).select("alias")
+    roles = {"opens": word(1), "closes": word(-1), "front": parts(F.left), "back": parts(F.right)}
+    each = F.array(*[F.struct(F.lit(role).alias("role"), terms.alias("terms")) for role, terms in roles.items()])
+    return names.select(F.inline(each)).select(F.explode("terms").alias("term"), "role")
+
+
+def _runs(toks: DataFrame, roles: DataFrame) -> DataFrame:
+    """``id, sentence, pos, n, text`` of the runs that can be near a name, some of them twice."""
+    pos, size = F.col("pos"), F.size("toks")
+    run = lambda start, n: F.struct(start.alias("pos"), n.alias("n"), F.array_join(F.slice("toks", start + 1, n), " ").alias("text"))
+    lengths = lambda room: F.sequence(F.lit(2), F.least(F.lit(MAX_ALIAS_TOKENS), room))
+    runs = F.when(F.col("role") == "alone", F.array(run(pos, F.lit(1)))) \
+        .when((F.col("role") == "opens") & (size - pos >= 2), F.transform(lengths(size - pos), lambda n: run(pos, n))) \
+        .when((F.col("role") == "closes") & (pos >= 1), F.transform(lengths(pos + 1), lambda n: run(pos - n + 1, n))) \
+        .when((F.col("role") == "front") & (size - pos >= 2), F.array(run(pos, F.lit(2)))) \
+        .when((F.col("role") == "back") & (pos >= 1), F.array(run(pos - 1, F.lit(2))))
+    return toks.join(roles, "term").select("id", "sentence", F.explode(runs).alias("run")).select("id", "sentence", "run.*")
+
+
 def _near(texts: DataFrame, index: DataFrame, text: str, min_length: int) -> DataFrame:
     """Rows of ``texts`` with each ``alias`` that equals ``text`` or is one edit away from it.
 
@@ -72,10 +109,9 @@ def misspelt_entities(docs: DataFrame, gazetteer: DataFrame, min_length: int = 5
     """
     index = _alias_index(gazetteer, min_length)
     tok = token_rows(docs.select("id", "lang", "body"), ["id"])
-    longest = F.least(F.lit(MAX_ALIAS_TOKENS), F.size("toks") - F.col("pos"))
-    runs = F.transform(F.sequence(F.lit(1), longest), lambda n: F.struct(
-        n.alias("n"), F.array_join(F.slice("toks", F.col("pos") + 1, n), " ").alias("text")))
-    runs = tok.select("id", "sentence", "pos", F.explode(runs).alias("run")).select("id", "sentence", "pos", "run.*")
+    alone = _near(tok.select("term").distinct(), index, "term", min_length).select("term", F.lit("alone").alias("role"))
+    roles = checkpointed(alone.unionByName(_name_ends(gazetteer, min_length)).distinct())
+    runs = _runs(tok, bounded_broadcast(roles))
     found = _near(runs, index, "text", min_length)
 
     run = F.struct("pos", "n", "text")

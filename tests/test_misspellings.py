@@ -7,7 +7,8 @@ from collections import defaultdict
 
 from fixtures import GAZETTEER_SCHEMA
 
-from postlens.operators.misspellings import misspelt_entities
+from postlens.operators.misspellings import _name_ends, _runs, misspelt_entities
+from postlens.operators.sentiment import token_rows
 
 
 def one_edit(a, b):
@@ -73,3 +74,10 @@ def test_case_accents_and_common_words(spark):
                             spark.createDataFrame(gazetteer, GAZETTEER_SCHEMA))
     # "globe" is in as many posts as "globex"; "acme" is too short to be searched for
     assert sorted(tuple(r) for r in got.collect()) == [("cafe noir", "café noir", "Café Noir", 1, 1), ("globexx", "globex", "Globex", 1, 1)]
+
+
+def test_runs_that_cannot_be_near_a_name_are_not_looked_up(spark):
+    names = spark.createDataFrame([("green harbour", "Green Harbour", 0.5, {}), ("newport", "Newport", 0.5, {})], GAZETTEER_SCHEMA)
+    docs = spark.createDataFrame([("p", "en", "we saw green harbuor near new port today")], "id string, lang string, body string")
+    runs = _runs(token_rows(docs, ["id"]), _name_ends(names, 5))
+    assert {r["text"] for r in runs.collect()} == {"green harbuor", "green harbuor near", "new port"}
