@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from fixtures import lookups
+from postlens.operators.annotate import annotate
 from postlens.operators.posts import latest_post_version, spread
 from postlens.plans import analysis, reading, reports
 from postlens.sources.tables import read_table
@@ -37,6 +39,13 @@ def test_entity_pipeline_has_no_python_or_cartesian(spark, medium):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
+def test_finds_of_a_post_meet_before_they_are_grouped(spark):
+    posts = spark.createDataFrame([("p1", "en", "seen at acme"), ("p2", "en", "good news")], "id string, lang string, body string")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_id = re.findall(r"hashpartitioning\(id#\d+[^)]*, (\d+)\), (\w+)", _plan(annotate(posts, ["id"], *lookups(spark))))
+    assert by_id == [(str(parts), "REPARTITION_BY_NUM")]
+
+
 def test_spreading_latest_versions_runs_no_job(spark, medium):
     spark.sparkContext.setJobGroup("spread latest versions", "")
     try:
