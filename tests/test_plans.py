@@ -41,9 +41,11 @@ def test_entity_pipeline_has_no_python_or_cartesian(spark, medium):
 
 def test_finds_of_a_post_meet_before_they_are_grouped(spark):
     posts = spark.createDataFrame([("p1", "en", "seen at acme"), ("p2", "en", "good news")], "id string, lang string, body string")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_id = re.findall(r"hashpartitioning\(id#\d+[^)]*, (\d+)\), (\w+)", _plan(annotate(posts, ["id"], *lookups(spark))))
-    assert by_id == [(str(parts), "REPARTITION_BY_NUM")]
+    grouped = posts.groupBy("id", "lang").agg({"body": "min"}).withColumnRenamed("min(body)", "body")
+    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for docs, before in ((posts, 0), (grouped, 1)):
+        by_id = re.findall(r"hashpartitioning\(id#\d+[^)]*, (\d+)\), (\w+)", _plan(annotate(docs, ["id"], *lookups(spark))))
+        assert by_id[0] == (str(parts), "REPARTITION_BY_NUM") and len(by_id) == 1 + before
 
 
 def test_spreading_latest_versions_runs_no_job(spark, medium):
