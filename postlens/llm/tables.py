@@ -2,19 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from postlens.session import fresh_dir
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+@contextmanager
+def scratch(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder below the cluster's shared folder, removed at the end with all that was written to it.
+
+    Meanwhile shuffle files go as soon as the query that made them has ended.
+    """
+    path, setting = fresh_dir(spark, label), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield path
+    finally:
+        spark.conf.set(setting, before)
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def stored(df: DataFrame, label: str, folder: str | None = None) -> DataFrame:
     """``df`` written as Parquet below the cluster's shared folder and read back.
 
     Cuts the lineage: a lost executor re-reads the files, and several readers
     share one computation.  The files stay until the shared folder is cleaned,
-    because the returned rows are read lazily.
+    because the returned rows are read lazily, or go with ``folder`` if they are
+    written there.
     """
-    path = fresh_dir(df.sparkSession, label)
+    path = f"{folder}/{label}" if folder else fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

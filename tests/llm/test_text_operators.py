@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,9 +13,10 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from postlens.llm import language_model
 from postlens.llm.byte_pairs import PATTERN, BytePairs, encode_documents
 from postlens.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
-from postlens.llm.language_model import score_texts, train_language_model
+from postlens.llm.language_model import pair_keys, score_texts, train_language_model
 from postlens.llm.mixing import mix_sources, mixed_documents, n_words
 from postlens.llm.quality import score_quality, train_quality
 from postlens.llm.similarity import drop_similar_documents, similar_documents
@@ -148,6 +150,35 @@ def test_language_model_is_a_distribution_and_beats_word_counts(spark):
     assert all(r.n_tokens == 51 and r.n_known == 51 for r in scores)
 
 
+def test_language_model_learns_what_follows_every_word(spark):
+    names = [f"w{k}" for k in range(60)]
+    rows = spark.createDataFrame([(i, " ".join(names[(7 * i + k) % 60] for k in range(30))) for i in range(300)], "doc_id long, text string")
+    model = train_language_model(rows.where("doc_id < 200"))
+    assert all(r.score > -0.2 * r.n_tokens for r in score_texts(rows.where("doc_id >= 200"), model).collect())
+
+    found = model.words.collect()
+    word, logs, fresh = np.array([r.word for r in found]).view(np.uint64), np.array([r.logs for r in found]), np.array([r.fresh for r in found])
+    gain = {r.key: r.gain for r in model.pairs.collect()}
+    for context, share in zip(word, fresh):
+        after = [gain.get(k, 0) for k in pair_keys(np.full(len(word), context), word).view(np.int64).tolist()]
+        assert np.isclose((10.0 ** (logs + share + after)).sum() + 10.0 ** (model.unknown + share), 1, atol=1e-4)
+
+
+def test_base_scores_equal_word_counts_of_common_and_rare_words(spark, docs, monkeypatch):
+    learned = [w for t in [*TEXTS[1::2], TEXTS[3]] for w in [*words(t), None]]  # the table holds row 3 twice
+    count = Counter(learned)
+    model = train_language_model(docs.where("doc_id % 2 = 1"))
+    assert (model.n_tokens, model.vocabulary) == (len(learned), len(count))
+    common = score_texts(docs, model).orderBy("doc_id").collect()
+    for r in common:
+        text = [*words(TEXTS[r.doc_id]), None]
+        base = sum(np.log10((count[w] + 0.5) / (len(learned) + 0.5 * (len(count) + 1))) for w in text)
+        assert (r.n_tokens, r.n_known) == (len(text), sum(w in count for w in text))
+        assert np.isclose(r.base_score, base)
+    monkeypatch.setattr(language_model, "HEAD", 0)
+    assert np.allclose(score_texts(docs, model).orderBy("doc_id").collect(), common)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert mark_exact_duplicates(none).count() == similar_documents(none).count() == 0
