@@ -8,9 +8,12 @@ The tables that the customers of a word open are sampled by Gibbs sweeps over
 all pairs of words; a pair seen once always has one table.  In a sweep, the
 tables of a pair depend on the others only through the tables of its context and
 those of its word in the parent, as the sweep before left them, so Spark joins
-these to the pairs, and all pairs are drawn at once.  Numbers of tables are
-averaged over the sweeps after a burn-in.  Every random number is a hash of the
-pair and the sweep, so a sweep can be repeated anywhere with the same result.
+these to the pairs, and all pairs are drawn at once.  Those of the commonest
+words are sent to every task, so that only pairs with a rare word are shuffled.
+A word seen once always has one table everywhere and needs no sweeps.  Numbers of
+tables are averaged over the sweeps after a burn-in.  Every random number is a
+hash of the pair and the sweep, so a sweep can be repeated anywhere with the same
+result.
 
 A trained model lists what each word and each pair adds to the log probability
 of a text.  Every word of a text, and its end, is once a word and once a
@@ -20,11 +23,12 @@ context, so what a word adds in both roles is one number.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -33,10 +37,11 @@ from postlens.llm.words import mix, text_chunks, words
 
 SWEEPS, BURN_IN = 5, 2
 STRENGTH = 1.0
-HEAD = 1 << 20  # commonest words and pairs, which are broadcast; the others are joined
+HEAD = 1 << 20  # commonest words, or words and pairs, which are broadcast; the others are joined
 SLOTS = 21  # bits of a key that name its place among the broadcast ones
-SHARES = 4  # shares of the keys that are joined one after the other, which keeps temporary files small
+SHARES = 8  # shares of the keys that are joined one after the other, which keeps temporary files small
 SMALL = 32  # customers of one word up to which the tables are drawn from exact weights
+PACK = 10000  # pairs in a row of packed ones
 BLOCK = 1 << 22  # words whose pairs are counted together before they are shuffled
 END = np.uint64(0xE4D0F7E87000) << np.uint64(4)
 _ONE = np.uint64(1)
@@ -156,6 +161,7 @@ class Root:
     discount: float
     pair_discount: float
     vocabulary: int
+    once: int  # words seen once, each with one customer and one table
     customers: float
     tables: float
 
@@ -168,21 +174,97 @@ class Root:
         return (customers - self.discount * tables + self.new()) / (STRENGTH + self.customers)
 
 
-def _seated(root: Root, sweep: int):
-    """Draws the tables of every pair anew."""
+def _least_common(counted: DataFrame) -> int:
+    """The count ``n`` from which on there are at most ``HEAD`` rows."""
+    rest, least = HEAD, 2**63 - 1
+    for r in counted.groupBy("n").count().orderBy(F.desc("n")).collect():
+        rest -= r["count"]
+        if rest < 0:
+            break
+        least = r.n
+    return least
+
+
+class Common:
+    """Numbers of the commonest words, to be sent to every task."""
+
+    def __init__(self, numbers: DataFrame):
+        rows = numbers.toArrow()
+        word = np.asarray(rows["word"]).view(np.uint64)
+        order = np.argsort(word)
+        self.words = np.append(word[order], np.uint64(2**64 - 1))  # the last is no word: keys of words are even
+        self.numbers = {c: np.append(np.asarray(rows[c])[order], 0) for c in rows.column_names if c != "word"}
+
+    def find(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each word among the numbers, and whether it is there."""
+        at = np.searchsorted(self.words, word)
+        return at, self.words[at] == word
+
+
+def _pulls(root: Root, t: np.ndarray, outside: np.ndarray, inside: np.ndarray, top: np.ndarray) -> np.ndarray:
+    """Weight of one more table of each pair, given its tables and the numbers of both words."""
+    others = inside - t
+    return (STRENGTH + root.pair_discount * (outside - t)) * root.probability(others, np.minimum(top, others))
+
+
+def _of_common(common: Broadcast, rare: bool):
+    """Pairs of two common words, packed with one table each, or the others as they are."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, word = (batch.column(c).to_numpy() for c in ("context", "word"))
+            both = common.value.find(context.view(np.uint64))[1] & common.value.find(word.view(np.uint64))[1]
+            if rare:
+                yield batch.filter(pa.array(~both))
+            else:
+                context, word, n = (x[both] for x in (context, word, batch.column("n").to_numpy()))
+                yield _packed(np.stack([context, word, n, np.ones_like(n), np.zeros_like(n)]))
+    return run
+
+
+def _packed(pairs: np.ndarray) -> pa.RecordBatch:
+    """Rows that hold the context, word, n, t and total of ``PACK`` pairs each; single values would cost more than the draws."""
+    rows = [pairs[:, k:k + PACK].tobytes() for k in range(0, pairs.shape[1], PACK)]
+    return pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["pairs"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for k in range(0, len(batch), 16):
+            yield np.concatenate([np.frombuffer(row.as_buffer(), np.int64).reshape(5, -1) for row in batch.column(0)[k:k + 16]], axis=1)
+
+
+def _seated(root: Root, sweep: int, common: Broadcast):
+    """Draws the tables of packed pairs anew."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = common.value.numbers
+        for pairs in _unpacked(batches):
+            context, word = pairs[:2].view(np.uint64)
+            before, at = common.value.find(context)[0], common.value.find(word)[0]
+            pull = _pulls(root, pairs[3], numbers["outside"][before], numbers["inside"][at], numbers["top"][at])
+            pairs[3] = draw_tables(pairs[2], pull, root.pair_discount, pair_keys(context, word), 2 * sweep)
+            pairs[4] += pairs[3] * (sweep >= BURN_IN)
+            yield _packed(pairs)
+    return run
+
+
+def _seated_rare(root: Root, sweep: int):
+    """Draws the tables of joined pairs anew."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, t, total, outside, inside, top = (batch.column(c).to_numpy().astype(np.int64) for c in ("n", "t", "total", "outside", "inside", "top"))
-            key = pair_keys(*(batch.column(c).to_numpy().view(np.uint64) for c in ("context", "word")))
-            others = inside - t
-            pull = (STRENGTH + root.pair_discount * (outside - t)) * root.probability(others, np.minimum(top, others))
-            t = draw_tables(n, pull, root.pair_discount, key, 2 * sweep)
+            context, word = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "word"))
+            n, t, total, outside, inside, top = (batch.column(c).to_numpy() for c in ("n", "t", "total", "outside", "inside", "top"))
+            t = draw_tables(n, _pulls(root, t, outside, inside, top), root.pair_discount, pair_keys(context, word), 2 * sweep)
             total = total + t * (sweep >= BURN_IN)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("context"), batch.column("word"), batch.column("n"), pa.array(t), pa.array(total)], names=["context", "word", "n", "t", "total"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("context", "word", "n")), pa.array(t), pa.array(total)], names=["context", "word", "n", "t", "total"])
     return run
 
 
+def _several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Context, word and t of packed pairs with several tables."""
+    for pairs in _unpacked(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs[[0, 1, 3]][:, pairs[3] > 1]], names=["context", "word", "t"])
+
+
 def _topped(root: Root, sweep: int):
     """Draws the tables of every word in the parent anew."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,19 +283,28 @@ class LanguageModel:
     ``words`` has for each word its count, ``logs``, the log10 probability of the
     word in the parent, and ``fresh``, the log10 share that the parent has in
     what follows the word.  ``pairs`` has for each pair seen its count and
-    ``gain``, what it adds to the sum of both.
+    ``gain``, what it adds to the sum of both; those of two common words are
+    packed by the share of their keys.
     """
 
     words: DataFrame
-    pairs: DataFrame
+    packed: DataFrame
+    rare: DataFrame
     unknown: float
     n_tokens: int
     vocabulary: int
 
-    def entries(self) -> DataFrame:
-        """Keys of words and pairs with their counts and what each adds to the score of a text."""
+    @property
+    def pairs(self) -> DataFrame:
+        return self.packed.select("key", "n", "gain").mapInArrow(_gains, self.rare.schema).unionAll(self.rare)
+
+    def entries(self, share: int | None = None) -> DataFrame:
+        """Keys of words and pairs, all or one of ``SHARES``, with their counts and what each adds to the score of a text."""
         single = self.words.select(F.col("word").alias("key"), "n", (F.col("logs") + F.col("fresh")).alias("log"))
-        return single.unionAll(self.pairs.select("key", "n", F.col("gain").cast("double").alias("log")))
+        part = self if share is None else replace(self, packed=self.packed.where(F.col("share") == share), rare=self.rare.where(_share("key", share)))
+        if share is not None:
+            single = single.where(_share("key", share))
+        return single.unionAll(part.pairs.select("key", "n", F.col("gain").cast("double").alias("log")))
 
 
 def _share(key: str, share: int) -> Column:
@@ -222,8 +313,13 @@ def _share(key: str, share: int) -> Column:
     return F.col(key).between(share * step - 2**63, (share + 1) * step - 2**63 - 1)
 
 
-def _sampled(pairs: DataFrame, counts: DataFrame, root: Root, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Pairs seen repeatedly and words, with their tables summed over the sweeps after the burn-in."""
+def _shares(key: np.ndarray) -> np.ndarray:
+    """The share of each key."""
+    return ((key ^ np.uint64(1 << 63)) // np.uint64(2**64 // SHARES)).astype(np.int32)
+
+
+def _sampled(pairs: DataFrame, counts: DataFrame, root: Root, least: int, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Packed pairs of common words, other pairs and words, all seen repeatedly, with their tables summed over the sweeps after the burn-in."""
     spark = pairs.sparkSession
 
     def kept(df: DataFrame, name: str, sweep: int) -> DataFrame:
@@ -231,32 +327,87 @@ def _sampled(pairs: DataFrame, counts: DataFrame, root: Root, folder: str) -> tu
         df.write.mode("overwrite").parquet(path)
         return spark.read.schema(df.schema).parquet(path)
 
-    seats = pairs.where("n > 1").select("context", "word", "n", F.lit(1).cast("long").alias("t"), F.lit(0).cast("long").alias("total"))
-    seen = counts.select("word", "n", F.col("inside").alias("followed"), F.col("outside").alias("follows"))
-    none = F.lit(0).cast("long")
-    state = counts.select("*", F.lit(1).cast("long").alias("top"), *(none.alias(f"{c}_total") for c in ("inside", "outside", "top")))
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    state = counts.where("n > 1").select(
+        "*", F.col("inside").alias("followed"), F.col("outside").alias("follows"), one.alias("top"), *(none.alias(f"{c}_total") for c in ("inside", "outside", "top")))
+    all_common = state.where(F.col("n") < least).isEmpty()
+    seats = pairs.where("n > 1").select("context", "word", "n")
+    schema = "context long, word long, n long, t long, total long"
+    far = spark.createDataFrame([], schema)
     for sweep in range(SWEEPS):
-        known = seats.join(state.select(F.col("word").alias("context"), "outside"), "context").join(state.select("word", "inside", "top"), "word")
-        seats = kept(known.mapInArrow(_seated(root, sweep), seats.schema), "seats", sweep)
-        more = seats.where("t > 1").withColumn("more", F.col("t") - 1)
+        common = spark.sparkContext.broadcast(Common(state.where(F.col("n") >= least).select("word", "outside", "inside", "top")))
+        if not sweep:
+            near = stored(seats.mapInArrow(_of_common(common, False), "pairs binary"), "common-pairs", folder)
+            if not all_common:
+                far = seats.mapInArrow(_of_common(common, True), seats.schema).select("*", one.alias("t"), none.alias("total"))
+                far = stored(far, "rare-pairs", folder)
+        near = kept(near.mapInArrow(_seated(root, sweep, common), near.schema), "seats", sweep)
+        more = near.mapInArrow(_several, "context long, word long, t long")
+        if not all_common:
+            far = far.join(state.select(F.col("word").alias("context"), "outside"), "context").join(state.select("word", "inside", "top"), "word")
+            far = kept(far.mapInArrow(_seated_rare(root, sweep), schema), "rare-seats", sweep)
+            more = more.unionAll(far.where("t > 1").select("context", "word", "t"))
+        common.destroy()
+        more = more.withColumn("more", F.col("t") - 1)
         more = more.select("word", F.col("more").alias("in"), none.alias("out")).unionAll(more.select("context", none, "more"))
         more = more.groupBy("word").agg(F.sum("in").alias("in"), F.sum("out").alias("out"))
-        totals = state.select("word", "inside_total", "outside_total", "top_total")
-        state = seen.join(more, "word", "left").join(totals, "word").select(
-            "word", "n", (F.col("followed") + F.coalesce("in", none)).alias("inside"), (F.col("follows") + F.coalesce("out", none)).alias("outside"),
-            none.alias("top"), "inside_total", "outside_total", "top_total")
+        state = state.join(more, "word", "left").withColumns(
+            {"inside": F.col("followed") + F.coalesce("in", none), "outside": F.col("follows") + F.coalesce("out", none)}).select(state.columns)
         state = state.mapInArrow(_topped(root, sweep), state.schema)
         if sweep >= BURN_IN:
             state = state.withColumns({f"{c}_total": F.col(f"{c}_total") + F.col(c) for c in ("inside", "outside", "top")})
         state = kept(state, "words", sweep)
         r = state.agg(F.sum("inside").alias("inside"), F.sum("top").alias("top")).first()
-        root.customers, root.tables = r.inside or 0, r.top or 0
-    return seats, state
+        root.customers, root.tables = root.once + (r.inside or 0), root.once + (r.top or 0)
+    return near, far, state
+
+
+def _owned(batches: Iterator[pa.RecordBatch], discount: float) -> Iterator[pa.RecordBatch]:
+    """Packed pairs with their customers less ``discount`` for each table."""
+    for context, word, n, _, total in _unpacked(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (context, word, n, (n - discount * total).astype(np.float32))], names=["context", "word", "n", "own"])
+
+
+def _gained(common: Broadcast):
+    """Keys, counts and gains of pairs, packed by share; a pair with a word that is not in ``common`` is left as it is."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = common.value.numbers
+        for batch in batches:
+            context, word = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "word"))
+            n, own = batch.column("n").to_numpy(), batch.column("own").to_numpy()
+            (before, found), (at, also) = common.value.find(context), common.value.find(word)
+            gain = np.log10(1 + own / 10.0 ** (numbers["pull"][before] + numbers["logs"][at])).astype(np.float32)
+            key = pair_keys(context, word)
+            share = np.where(found & also, _shares(key), -1)
+            rows = [(k, *(x[share == k].tobytes() for x in (key, n, gain))) for k in range(SHARES)]
+            rows.append((-1, *(x[share < 0].tobytes() for x in (np.stack([context, word], axis=1), n, own))))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))], names=["share", "key", "n", "gain"])
+    return run
+
+
+def _joined(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Keys, counts and gains of packed rows."""
+    for k in range(0, len(batch), 64):
+        yield tuple(np.frombuffer(b"".join(batch.column(c)[k:k + 64].to_pylist()), t) for c, t in (("key", np.int64), ("n", np.int64), ("gain", np.float32)))
+
+
+def _gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for columns in _joined(batch):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "n", "gain"])
+
+
+def _left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs that ``_gained`` left as they were."""
+    for batch in batches:
+        for both, n, own in _joined(batch):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (both[::2], both[1::2], n, own)], names=["context", "word", "n", "own"])
 
 
 def train_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
     """Fits the model to every whole text; null texts count as empty."""
-    with scratch(docs.sparkSession, "language-model") as folder:
+    spark = docs.sparkSession
+    with scratch(spark, "language-model") as folder:
         pairs = docs.select(F.col(text).alias("text")).mapInArrow(_counted, "context long, word long, n long")
         pairs = pairs.repartition("context", "word").groupBy("context", "word").agg(F.sum("n").alias("n"))
         pairs = stored(pairs.sortWithinPartitions("context"), "pairs", folder)
@@ -266,31 +417,36 @@ def train_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
 
         few = lambda c: [F.count_if(F.col(c) == 1).alias("once"), F.count_if(F.col(c) == 2).alias("twice")]
         of_pairs = pairs.agg(*few("n")).first()
-        of_words = counts.agg(F.count("n").alias("words"), F.sum("n").alias("n"), F.sum("inside").alias("inside"), *few("inside")).first()
-        root = Root(_discount(of_words.once, of_words.twice), _discount(of_pairs.once, of_pairs.twice), of_words.words, of_words.inside or 0, of_words.words)
-        seats, state = _sampled(pairs, counts, root, folder)
+        of_words = counts.agg(
+            F.count("n").alias("words"), F.sum("n").alias("n"), F.sum("inside").alias("inside"), F.count_if(F.col("n") == 1).alias("single"), *few("inside")).first()
+        root = Root(
+            _discount(of_words.once, of_words.twice), _discount(of_pairs.once, of_pairs.twice), of_words.words, of_words.single, of_words.inside or 0, of_words.words)
+        least = max(_least_common(counts), 2)
+        near, far, state = _sampled(pairs, counts, root, least, folder)
 
         sweeps = SWEEPS - BURN_IN
-        mean = lambda c: F.col(f"{c}_total") / sweeps
-        r = state.agg(F.sum(mean("inside")).alias("inside"), F.sum(mean("top")).alias("top")).first()
-        root.customers, root.tables = r.inside or 0, r.top or 0
-        pull = STRENGTH + root.pair_discount * mean("outside")
-        model = state.select("word", "n", F.log10(root.probability(mean("inside"), mean("top"))).alias("logs"), F.log10(pull / (STRENGTH + F.col("n"))).alias("fresh"))
+        means = state.select("word", "n", *((F.col(f"{c}_total") / sweeps).alias(c) for c in ("inside", "outside", "top")))
+        r = means.agg(F.sum("inside").alias("inside"), F.sum("top").alias("top")).first()
+        root.customers, root.tables = root.once + (r.inside or 0), root.once + (r.top or 0)
+        means = means.unionAll(counts.where("n = 1").select("word", "n", *[F.lit(1.0)] * 3))
+        pull = STRENGTH + root.pair_discount * F.col("outside")
+        model = means.select("word", "n", F.log10(root.probability(F.col("inside"), F.col("top"))).alias("logs"), F.log10(pull / (STRENGTH + F.col("n"))).alias("fresh"))
         model = stored(model, "word-probabilities")
 
-        tables = pairs.where("n = 1").select("context", "word", "n", F.lit(1.0).alias("t")).unionAll(seats.select("context", "word", "n", F.col("total") / sweeps))
-        tables = tables.select("context", "word", _pair_key().alias("key"), "n", (F.col("n") - root.pair_discount * F.col("t")).cast("float").alias("own"))
-        before = model.select(F.col("word").alias("context"), (F.col("fresh") + F.log10(STRENGTH + F.col("n"))).alias("pull"))
-        gains = []
-        for share in range(SHARES):
-            known = tables.where(_share("key", share)).join(before, "context").drop("context").join(model.select("word", "logs"), "word")
-            gain = F.log10(1 + F.col("own") / F.pow(F.lit(10.0), F.col("pull") + F.col("logs")))
-            gains.append(stored(known.select("key", "n", gain.cast("float").alias("gain")), "pair-probabilities"))
+        tables = pairs.where("n = 1").select("context", "word", "n", F.lit(1.0).alias("t")).unionAll(far.select("context", "word", "n", F.col("total") / sweeps))
+        tables = tables.select("context", "word", "n", (F.col("n") - root.pair_discount * F.col("t")).cast("float").alias("own"))
+        numbers = model.select("word", "n", "logs", (F.col("fresh") + F.log10(STRENGTH + F.col("n"))).alias("pull"))
+        common = spark.sparkContext.broadcast(Common(numbers.where(F.col("n") >= least).drop("n")))
+        gained, schema = _gained(common), "share int, key binary, n binary, gain binary"
+        gains = tables.mapInArrow(gained, schema).unionAll(near.mapInArrow(lambda batches: gained(_owned(batches, root.pair_discount / sweeps)), schema))
+        gains = stored(gains, "pair-probabilities", by="share")
+        common.destroy()
+        rare = gains.where("share < 0").select("key", "n", "gain").mapInArrow(_left, "context long, word long, n long, own float")
+        rare = rare.join(numbers.select(F.col("word").alias("context"), "pull"), "context").join(numbers.select("word", "logs"), "word")
+        gain = F.log10(1 + F.col("own") / F.pow(F.lit(10.0), F.col("pull") + F.col("logs")))
+        rare = stored(rare.select(_pair_key().alias("key"), "n", gain.cast("float").alias("gain")), "rare-pair-probabilities")
         unknown = np.log10(min(root.probability(0, 0), 1))
-    found = gains[0]
-    for more in gains[1:]:
-        found = found.unionAll(more)
-    return LanguageModel(model, found, float(unknown), int(of_words.n or 0), of_words.words)
+    return LanguageModel(model, gains.where("share >= 0"), rare, float(unknown), int(of_words.n or 0), of_words.words)
 
 
 def _head(model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -299,14 +455,7 @@ def _head(model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     Of keys that share a slot the commonest stays; the others are joined like rare ones.
     """
     entries = model.entries()
-    level = F.floor(F.log2("n") * 8)
-    rest, least = HEAD, None
-    for r in entries.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
-        rest -= r["count"]
-        if rest < 0:
-            break
-        least = r.level
-    rows = entries.where(level >= least if least is not None else F.lit(False)).toArrow()
+    rows = entries.where(F.col("n") >= _least_common(entries)).toArrow()
     n = np.asarray(rows["n"])
     order = np.argsort(n, kind="stable")
     key = np.asarray(rows["key"]).view(np.uint64)[order]
@@ -334,7 +483,6 @@ def score_texts(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, bases, logs = head.value
-        step = np.uint64(2**64 // SHARES)
         for batch in batches:
             for rows, data, offsets in text_chunks(batch.column("text")):
                 n = rows.stop - rows.start
@@ -351,7 +499,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text
                 on, code = (np.concatenate(x) for x in zip(*lists))
                 order = np.argsort(on, kind="stable")
                 on, code = on[order], code[order]
-                share = (code ^ np.uint64(1 << 63)) // step
+                share = _shares(code)
                 rest = []
                 for k in range(SHARES):
                     mine = share == k
@@ -368,11 +516,10 @@ def score_texts(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text
     with scratch(docs.sparkSession, "scores") as folder:
         partial = stored(rows.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "partial", folder)
         sums = stored(partial.drop(*rests), "scores")
-        entries = model.entries()
         single = F.col("key").bitwiseAND(F.lit(1)) == 0
         rare = []
         for share, name in enumerate(rests):
-            found = partial.select("row", F.explode(name).alias("key")).join(entries.where(_share("key", share)), "key", "left")
+            found = partial.select("row", F.explode(name).alias("key")).join(model.entries(share), "key", "left")
             rare.append(stored(found.groupBy("row").agg(
                 F.count_if(single & F.col("n").isNotNull()).alias("more"),
                 F.sum(F.when(single, F.log10(F.coalesce("n", F.lit(0)) + 0.5))).alias("more_base"),
