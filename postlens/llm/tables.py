@@ -27,16 +27,16 @@ def scratch(spark: SparkSession, label: str) -> Iterator[str]:
         folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def stored(df: DataFrame, label: str, folder: str | None = None, by: str | None = None) -> DataFrame:
+def stored(df: DataFrame, label: str, folder: str | None = None) -> DataFrame:
     """``df`` written as Parquet below the cluster's shared folder and read back.
 
     Cuts the lineage: a lost executor re-reads the files, and several readers
     share one computation.  The files stay until the shared folder is cleaned,
     because the returned rows are read lazily, or go with ``folder`` if they are
-    written there.  Rows with equal ``by`` can be read without the others.
+    written there.
     """
     path = f"{folder}/{label}" if folder else fresh_dir(df.sparkSession, label)
-    df.write.parquet(path, partitionBy=by)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
